@@ -20,12 +20,16 @@ from pyspark.sql.types import StructType
 from spendcast.sources.tables import table_location
 
 
-def replace_table(df: DataFrame, name: str, *, path: str | None = None) -> DataFrame:
+def replace_table(df: DataFrame, name: str, *, path: str | None = None,
+                  partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` as table ``name``, replacing earlier contents; return the table."""
     spark = df.sparkSession
     location = path or table_location(spark, name)
-    df.write.mode("overwrite").option("path", location).saveAsTable(name)
-    return spark.table(name)
+    writer = df.write.mode("overwrite").option("path", location)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.saveAsTable(name)
+    return spark.table(name).select(*df.columns)
 
 
 def ensure_table(spark: SparkSession, name: str, schema: StructType, *, path: str | None = None) -> str:
