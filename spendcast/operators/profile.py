@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spendcast.sources.tables import ensure_rdd_checkpoint_dir
+
 HISTOGRAM_BUCKETS = 1 << 14
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -92,21 +94,15 @@ def exact_quantiles(freq: DataFrame, ranges: dict[int, tuple[float, float, int]]
             running += c
     if not wanted:
         return {}
-    keys = spark.createDataFrame([(p, b) for p, b in wanted], "pos int, bucket int")
-    inside = numeric.join(F.broadcast(keys), ["pos", "bucket"])
+    targets = spark.createDataFrame(
+        [(p, b, rank, local) for (p, b), items in wanted.items() for rank, local in items],
+        "pos int, bucket int, rank long, local long")
+    inside = numeric.join(F.broadcast(targets.select("pos", "bucket").distinct()), ["pos", "bucket"])
     w = Window.partitionBy("pos", "bucket").orderBy("x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = inside.withColumn("upto", F.sum("cnt").over(w)).select("pos", "bucket", "x", "cnt", "upto").collect()
-    by_cell: dict[tuple[int, int], list[tuple[float, int, int]]] = {}
-    for r in cum:
-        by_cell.setdefault((r["pos"], r["bucket"]), []).append((r["x"], r["cnt"], r["upto"]))
-    value_at: dict[tuple[int, int], float] = {}
-    for cell, targets in wanted.items():
-        rows = sorted(by_cell[cell])
-        for rank, local in targets:
-            for x, cnt, upto in rows:
-                if local < upto:
-                    value_at[(cell[0], rank)] = x
-                    break
+    cum = inside.withColumn("upto", F.sum("cnt").over(w)).withColumn("start", F.col("upto") - F.col("cnt"))
+    hits = cum.join(F.broadcast(targets), ["pos", "bucket"]).where(
+        (F.col("local") >= F.col("start")) & (F.col("local") < F.col("upto")))
+    value_at = {(r["pos"], r["rank"]): r["x"] for r in hits.select("pos", "rank", "x").collect()}
     out: dict[int, dict[float, float]] = {}
     for pos, (_, _, n) in ranges.items():
         out[pos] = {}
@@ -140,7 +136,9 @@ def profile(df: DataFrame) -> DataFrame:
     wide = df.agg(*aggs).collect()[0]
     distinct_rows = df.groupBy(*cols).count().agg(F.count(F.lit(1)).alias("d")).collect()[0]["d"]
     n_rows = wide["n_rows"]
-    freq = value_frequencies(df)
+    # Read three times below: written once to the shared checkpoint folder, lineage cut.
+    ensure_rdd_checkpoint_dir(spark)
+    freq = value_frequencies(df).checkpoint()
     per_column = freq.groupBy("pos").agg(
         F.count(F.lit(1)).alias("n_distinct"),
         F.min_by("value", F.struct(-F.col("cnt"), F.col("value"))).alias("top"),

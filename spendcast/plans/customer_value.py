@@ -74,9 +74,10 @@ def customer_feature_rows(spark: SparkSession, source_dir: str,
     if lines is None:
         lines = sales_lines(spark, source_dir, ["customer_sk", "sales_price"], channels)
     totals = line_totals(lines)
+    # Rows sharing a customer key are exact copies, so a hash distinct keeps one per customer.
     customers = read_table(spark, source_dir, "customer_dim").select(
         "c_customer_sk", "c_current_hdemo_sk", "c_current_addr_sk", "c_customer_id", "c_birth_year"
-    ).dropDuplicates(["c_customer_sk"])
+    ).distinct()
     addresses = read_table(spark, source_dir, "customer_address").select("ca_address_sk", "ca_zip")
     demographics = read_table(spark, source_dir, "customer_demographics").select(
         "cd_demo_sk", "cd_gender", "cd_marital_status", "cd_credit_rating", "cd_education_status",
