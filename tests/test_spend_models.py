@@ -152,3 +152,76 @@ def test_what_if_shapes(spark, sf001):
     leads = sm.leads_what_if(spark, sf001, n=50)
     assert leads.where("is_predicted").count() == 500
     assert leads.where("is_predicted AND (month != 10 OR season != 'fall')").count() == 0
+
+
+def _numpy_predict(model, row, season_value):
+    value = model.intercept + sum(model.coefficients[c] * float(row[c]) for c in model.coefficients)
+    return value + model.effects.get(season_value, 0.0)
+
+
+def test_history_scores_by_brute_force(spark, sf001):
+    trained = sm.train_spend_model(spark, sf001, sm.REVENUE_MODEL)
+    model = trained.model
+    months = {(r.year, r.month): r for r in trained.months.collect()}
+    out = sm.score_revenue_history(spark, sf001).collect()
+    assert len(out) == len(months)
+    for r in out:
+        m = months[(r.year, r.month)]
+        want = abs(_numpy_predict(model, m, m.season))
+        assert r.predicted == pytest.approx(want, rel=1e-9)
+        assert r.residual == pytest.approx(m.revenue - want, rel=1e-6, abs=1e-6)
+        assert r.split == m.split
+
+
+def test_fold_r2_by_brute_force(spark, sf001):
+    trained = sm.train_spend_model(spark, sf001, sm.REVENUE_MODEL)
+    rows = [r for r in trained.months.collect() if r.fold > 0]
+    scores = {k: r2 for k, _, r2 in trained.fold_scores()}
+    for k in range(1, 11):
+        fit_rows = [r for r in rows if r.fold != k]
+        cats = sorted({r.season for r in fit_rows})
+        b0, coef, effects = brute_force(fit_rows, sm.REVENUE_CHANNELS, "revenue", cats)
+        held = [r for r in rows if r.fold == k]
+        y = np.array([r.revenue for r in held])
+        pred = np.array([b0 + sum(coef[j] * r[c] for j, c in enumerate(sm.REVENUE_CHANNELS))
+                         + effects.get(r.season, 0.0) for r in held])
+        want = 1 - ((y - pred) ** 2).sum() / ((y - y.mean()) ** 2).sum()
+        assert scores[k] == pytest.approx(want, rel=1e-6, abs=1e-9)
+
+
+def test_leads_budget_scores_by_brute_force(spark, sf001):
+    model = sm.train_spend_model(spark, sf001, sm.LEADS_MODEL).model
+    out = sm.score_leads_budgets(spark, sf001, n=300).collect()
+    assert len(out) == 300 and len({r.scenario_id for r in out}) == 300
+    for r in out:
+        assert r.predicted_leads == pytest.approx(abs(_numpy_predict(model, r, r.season)), rel=1e-9)
+
+
+def test_revenue_what_if_values(spark, sf001):
+    model = sm.train_spend_model(spark, sf001, sm.REVENUE_MODEL).model
+    rows = sm.revenue_what_if(spark, sf001).collect()
+    history = [r for r in rows if not r.is_predicted]
+    last = max(history, key=lambda r: r.date).revenue
+    budgets = {r.scenario_id: r for r in spark.read.parquet(f"{sf001}/budget_allocations.parquet").collect()}
+    _, want_hist = duck_rows(sf001, """
+        WITH s AS (SELECT year(date) AS y, month(date) AS m, channel, SUM(total_cost) AS c FROM campaign_spend
+                   WHERE date >= DATE '2021-04-01' AND date < DATE '2022-04-01'
+                     AND channel IN ('search_engine', 'social_media', 'video', 'email') GROUP BY 1, 2, 3),
+             r AS (SELECT year AS y, month AS m, SUM(revenue) AS rev FROM monthly_revenue GROUP BY 1, 2)
+        SELECT make_date(CAST(s.y AS INTEGER), CAST(s.m AS INTEGER), 1), s.channel, CAST(s.c AS DOUBLE), r.rev
+        FROM s JOIN r ON s.y = r.y AND s.m = r.m""")
+    got_hist = sorted((r.date, r.channel, r.total_cost, r.revenue) for r in history)
+    assert got_hist == sorted((d, c, t, v) for d, c, t, v in want_hist)
+    for r in rows:
+        if not r.is_predicted:
+            assert r.pct_change is None and r.scenario_id is None
+            continue
+        b = budgets[r.scenario_id]
+        amounts = [b[c] for c in sm.REVENUE_CHANNELS]
+        if any(a is None for a in amounts):
+            assert r.revenue is None
+            continue
+        want = abs(_numpy_predict(model, b, "spring"))
+        assert r.revenue == pytest.approx(want, rel=1e-9)
+        assert r.total_cost == float(b[r.channel])
+        assert r.pct_change == pytest.approx(100 * (want - last) / last, rel=1e-9)
