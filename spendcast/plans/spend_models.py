@@ -308,6 +308,20 @@ def budget_scenarios(spark: SparkSession, n: int, seed: int, channels: Sequence[
     return with_season.withColumns(amounts).select("scenario_id", "season", *channels)
 
 
+# Four-channel revenue budget ranges per season: [low, high) for every channel.
+REVENUE_BUDGET_RANGES = {
+    "winter": (100000, 200000),
+    "spring": (200000, 400000),
+    "summer": (300000, 475000),
+    "fall": (275000, 400000),
+}
+
+
+def revenue_budget_scenarios(spark: SparkSession, n: int = 100_000, seed: int = 7) -> DataFrame:
+    """Four-channel revenue budgets with the seasonal ranges above."""
+    return budget_scenarios(spark, n, seed, REVENUE_CHANNELS, REVENUE_BUDGET_RANGES)
+
+
 def leads_budget_scenarios(spark: SparkSession, n: int = 100_000, seed: int = 7) -> DataFrame:
     """Ten-channel lead budgets with the seasonal ranges above."""
     return budget_scenarios(spark, n, seed, LEADS_MODEL.channels, LEADS_BUDGET_RANGES)

@@ -94,6 +94,27 @@ def ingest_monthly_revenue(spark: SparkSession, source_dir: str, *,
     return load_typed_table(read_table(spark, source_dir, "monthly_revenue"), table, MONTHLY_REVENUE_DDL)
 
 
+def read_csv_folder(spark: SparkSession, folder: str, ddl: str) -> DataFrame:
+    """CSV files of a folder, columns taken by position with the declared types; one header line skipped.
+
+    A malformed line fails the read (``FAILFAST``) rather than turning into NULLs.
+    """
+    schema = T.StructType.fromDDL(ddl)
+    plain = T.StructType([T.StructField(f.name, T.StringType() if isinstance(f.dataType, (T.VarcharType, T.CharType))
+                                        else f.dataType, True) for f in schema.fields])
+    return spark.read.csv(folder, schema=plain, header=True, enforceSchema=True, mode="FAILFAST")
+
+
+def load_csv_folder(spark: SparkSession, folder: str, table: str, ddl: str, *, replace: bool = False) -> DataFrame:
+    """Load a folder of CSV files into a typed table, appending (or replacing, all or nothing)."""
+    rows = read_csv_folder(spark, folder, ddl)
+    if replace or not spark.catalog.tableExists(table):
+        return load_typed_table(rows, table, ddl)
+    check_load(rows, ddl)
+    rows.select(*spark.table(table).columns).write.insertInto(table)
+    return spark.table(table)
+
+
 def stamp_rows(df: DataFrame) -> tuple[DataFrame, _dt.datetime]:
     """Add who, when, where and engine version; one stamp for the whole run."""
     spark = df.sparkSession
