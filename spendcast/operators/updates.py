@@ -11,10 +11,23 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from spendcast.functions.columns import lookup, seeded_uniform_int
 
 
+def update_column(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Recompute column ``name`` from the row; the column keeps its type.
+
+    Integral columns are rounded half away from zero before the cast, since a plain cast
+    would truncate.
+    """
+    dtype = df.schema[name].dataType
+    if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
+        value = F.round(value, 0)
+    return df.withColumn(name, value.cast(dtype))
+
+
 def scale_by_random_percent(value: Column, key: Column, ranges: Mapping[object, tuple[int, int]], seed: int,
                             purpose: str, row_id: Column, *, integral: bool) -> Column:
     """``value · (1 + a/100)`` with ``a`` a seeded whole number in the key's inclusive range.

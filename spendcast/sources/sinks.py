@@ -45,11 +45,15 @@ def ensure_table(spark: SparkSession, name: str, schema: StructType, *, path: st
 
 
 def append_table(df: DataFrame, name: str, *, path: str | None = None) -> None:
-    """Append ``df`` to table ``name`` by column name, creating the table if missing."""
+    """Append ``df`` to table ``name`` by column name, creating the table if missing.
+
+    Columns are cast to the table's types, so a result whose types differ (an integer
+    prediction for a double column, say) can still be appended.
+    """
     spark = df.sparkSession
     ensure_table(spark, name, df.schema, path=path)
-    target_cols = spark.table(name).columns
-    df.select(*target_cols).write.insertInto(name)
+    target = spark.table(name).schema
+    df.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in target.fields]).write.insertInto(name)
 
 
 def write_upsert_batch(df: DataFrame, root: str, batch_id: int) -> None:

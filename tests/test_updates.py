@@ -17,7 +17,7 @@ def test_ingest_round_trips_and_refuses_long_text(spark, sf001):
     src = spark.read.parquet(f"{sf001}/campaign_spend.parquet")
     assert loaded.exceptAll(src).count() == 0 and src.exceptAll(loaded).count() == 0
     assert "varchar(60)" in spark.sql(f"DESCRIBE TABLE {table}").where("col_name = 'campaign'").collect()[0][1]
-    # Made-up row with a campaign name longer than the declared 61st character.
+    # Made-up row whose campaign name has 61 characters, one over the declared limit.
     bad = src.limit(3).union(src.limit(1).withColumn("campaign", F.lit("x" * 61)))
     with pytest.raises(ingest.LoadError, match="campaign"):
         ingest.load_typed_table(bad, table, ingest.CAMPAIGN_SPEND_DDL)
@@ -107,3 +107,23 @@ def test_feature_store_changes_match_reference_sql(spark, scale):
     source = data_dir(scale)
     cols, rows = duck_rows(source, adjustments.FEATURE_STORE_CHANGES_SQL)
     assert_same_rows(adjustments.feature_store_changes(spark, source), cols, rows)
+
+
+def test_update_column_keeps_type_and_rounds(spark):
+    from spendcast.operators.updates import update_column
+
+    df = spark.createDataFrame([(1, 15, 2.5), (2, -15, None)], "k long, cost bigint, x double")
+    out = update_column(df, "cost", F.col("cost") * 0.9)
+    assert dict(out.dtypes)["cost"] == "bigint"
+    assert [r.cost for r in out.orderBy("k").collect()] == [14, -14]  # 13.5 -> 14, -13.5 -> -14
+
+
+def test_append_casts_to_table_types(spark):
+    from spendcast.sources.sinks import append_table
+
+    first = spark.createDataFrame([(1, 2.5)], "k long, p double")
+    append_table(first, "append_cast_t")
+    append_table(spark.createDataFrame([(2, 7)], "k long, p int"), "append_cast_t")
+    rows = spark.table("append_cast_t").orderBy("k").collect()
+    assert [(r.k, r.p) for r in rows] == [(1, 2.5), (2, 7.0)]
+    assert dict(spark.table("append_cast_t").dtypes)["p"] == "double"
