@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendcast.functions.columns import (
@@ -273,3 +273,48 @@ DISTINCT_CAMPAIGN_SPEND_SQL = "SELECT DISTINCT * FROM campaign_spend"
 def distinct_campaign_spend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Campaign spend with whole-row repeats removed (NULLs equal to NULLs)."""
     return read_table(spark, source_dir, "campaign_spend").distinct()
+
+
+CHANNEL_SPEND_SHARE_SQL = """
+WITH m AS (
+  SELECT CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month, channel,
+         CAST(SUM(total_cost) AS BIGINT) AS total_cost
+  FROM campaign_spend
+  WHERE date IS NOT NULL AND channel IN ('search_engine', 'social_media', 'video', 'email')
+  GROUP BY 1, 2, 3)
+SELECT year, month, channel, total_cost,
+       CASE WHEN SUM(total_cost) OVER (PARTITION BY year, month) <> 0
+            THEN CAST(total_cost AS DOUBLE) / SUM(total_cost) OVER (PARTITION BY year, month) END AS share
+FROM m
+"""
+
+
+def channel_spend_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month and revenue channel: total cost and its share of the month's revenue-channel cost.
+
+    The window runs over month-grained rows (at most four per month), after the aggregate.
+    """
+    spend = read_table(spark, source_dir, "campaign_spend").where(F.col("channel").isin(*REVENUE_CHANNELS))
+    monthly = spend_totals(spend, ["year", "month", "channel"])
+    month_total = F.sum("total_cost").over(Window.partitionBy("year", "month"))
+    return monthly.withColumn(
+        "share", F.when(month_total != 0, F.col("total_cost").cast("double") / month_total))
+
+
+SPORTS_CAMPAIGN_SPEND_BY_YEAR_SQL = f"""
+SELECT CAST(year(date) AS INTEGER) AS year,
+       CASE WHEN campaign IN ({", ".join(f"'{c}'" for c in SPORTS_CAMPAIGNS)}) THEN 1 ELSE 0 END AS is_sports,
+       CAST(SUM(total_cost) AS BIGINT) AS total_cost, COUNT(*) AS rows, COUNT(DISTINCT campaign) AS campaigns
+FROM campaign_spend WHERE date IS NOT NULL GROUP BY 1, 2
+"""
+
+
+def sports_campaign_spend_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per year: cost, rows and distinct campaigns of sports campaigns against all others."""
+    spend = read_table(spark, source_dir, "campaign_spend").where(F.col("date").isNotNull())
+    flagged = spend.select(F.year("date").alias("year"),
+                           membership_flag(F.col("campaign"), SPORTS_CAMPAIGNS).alias("is_sports"),
+                           "campaign", "total_cost")
+    return flagged.groupBy("year", "is_sports").agg(
+        F.sum("total_cost").alias("total_cost"), F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("campaign").alias("campaigns"))

@@ -16,6 +16,8 @@ CASES = [
     (marketing.yearly_spend_of_channels, marketing.YEARLY_SPEND_OF_VIDEO_AND_EMAIL_SQL),
     (marketing.revenue_peak_by_month, marketing.REVENUE_PEAK_BY_MONTH_SQL),
     (marketing.distinct_campaign_spend, marketing.DISTINCT_CAMPAIGN_SPEND_SQL),
+    (marketing.channel_spend_share, marketing.CHANNEL_SPEND_SHARE_SQL),
+    (marketing.sports_campaign_spend_by_year, marketing.SPORTS_CAMPAIGN_SPEND_BY_YEAR_SQL),
     (leads.leads_features, leads.LEADS_FEATURES_SQL),
     (leads.enrich_daily_spend, leads.ENRICH_DAILY_SPEND_SQL),
     (leads.monthly_cost_per_lead, leads.MONTHLY_COST_PER_LEAD_SQL),
