@@ -30,7 +30,8 @@ def _strip_one_cr(line: Column) -> Column:
 
 def clean_lines(pasted: DataFrame) -> DataFrame:
     """Pasted lines with repeated deliveries of a (paste, line) removed and one trailing CR cut."""
-    lines = pasted.dropDuplicates(["paste_id", "line_no"])
+    # Rows sharing (paste_id, line_no) are exact copies, so a hash distinct keeps one.
+    lines = pasted.distinct()
     return lines.withColumn("line", _strip_one_cr(F.col("line")))
 
 

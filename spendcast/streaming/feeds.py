@@ -29,17 +29,23 @@ def table_stream(spark: SparkSession, source_dir: str, table: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """A source table as a stream of appended files (a folder of files, or a single file)."""
     path = table_path(source_dir, table)
-    batch = spark.read.parquet(path)
-    reader = spark.readStream.schema(batch.schema)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = batch.inputFiles()
-    single_file = len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/").split("/")[-1])
-    if single_file:
+    if _is_single_file(spark, path):
+        # A one-file table: watch its folder for files of that name only.
         return reader.option("pathGlobFilter", path.rstrip("/").split("/")[-1]).parquet(source_dir)
     return reader.parquet(path)
 
 
+def _is_single_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is one file rather than a folder (a single metadata call, no listing)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(hadoop_path).isFile()
+
+
 def run_available(query_writer, checkpoint: str) -> None:
     """Process everything available now, then stop; the checkpoint records what was done."""
     query = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
