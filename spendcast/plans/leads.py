@@ -17,8 +17,8 @@ from spendcast.functions.columns import (
     season,
     winter_adjusted,
 )
+from spendcast.functions.sql_text import ratio6_sql
 from spendcast.operators.reshape import pivot_sums
-from spendcast.plans.marketing import _sql_ratio6
 from spendcast.sources.sinks import replace_table
 from spendcast.sources.tables import read_table
 
@@ -94,7 +94,7 @@ SELECT channel, date, dailycost, dailyleads, account_id,
             WHEN month(date) BETWEEN 6 AND 8 THEN 'summer' WHEN month(date) BETWEEN 9 AND 11 THEN 'fall'
        END AS season,
        CASE WHEN channel IN ({", ".join(f"'{c}'" for c in DIGITAL_CHANNELS)}) THEN 1 ELSE 0 END AS is_digital,
-       {_sql_ratio6("dailycost", "dailyleads", True)} AS cost_per_lead
+       {ratio6_sql("dailycost", "dailyleads", True)} AS cost_per_lead
 FROM daily_spend
 """
 
@@ -127,7 +127,7 @@ WITH s AS (
          CAST(SUM(dailycost) AS BIGINT) AS total_cost, CAST(SUM(dailyleads) AS BIGINT) AS total_leads
   FROM daily_spend WHERE date IS NOT NULL AND channel IS NOT NULL GROUP BY 1, 2, 3)
 SELECT year, month, channel, total_cost, total_leads,
-       {_sql_ratio6("total_cost", "total_leads", True)} AS cost_per_lead
+       {ratio6_sql("total_cost", "total_leads", True)} AS cost_per_lead
 FROM s
 """
 

@@ -21,6 +21,7 @@ from spendcast.functions.columns import (
     season,
     winter_adjusted,
 )
+from spendcast.functions.sql_text import ratio6_sql
 from spendcast.operators.reshape import pivot_sums
 from spendcast.sources.sinks import replace_table
 from spendcast.sources.tables import read_table
@@ -152,16 +153,6 @@ def enrich_spend_rows(spend: DataFrame) -> DataFrame:
     )
 
 
-def _sql_ratio6(num: str, den: str, zero_when_divisor_zero: bool = False) -> str:
-    """DuckDB text for num/den rounded half up (away from zero) to 6 places, as DECIMAL(38,6)."""
-    n, d = f"CAST({num} AS HUGEINT)", f"CAST({den} AS HUGEINT)"
-    q = (f"(sign({n}) * sign({d}) * ((abs({n}) * 2000000 + abs({d})) // (2 * abs({d}))))")
-    exact = f"CAST(CAST({q} AS DECIMAL(38,0)) * CAST(0.000001 AS DECIMAL(7,6)) AS DECIMAL(38,6))"
-    zero = (f" WHEN {den} = 0 AND {num} IS NOT NULL THEN CAST(0 AS DECIMAL(38,6))"
-            if zero_when_divisor_zero else "")
-    return f"CASE WHEN {den} <> 0 THEN {exact}{zero} END"
-
-
 ENRICH_CAMPAIGN_SPEND_SQL = f"""
 SELECT campaign, channel, date, total_clicks, total_cost, ads_served, market_id,
        CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
@@ -169,7 +160,7 @@ SELECT campaign, channel, date, total_clicks, total_cost, ads_served, market_id,
             WHEN month(date) BETWEEN 6 AND 8 THEN 'summer' WHEN month(date) BETWEEN 9 AND 11 THEN 'fall'
        END AS season,
        CASE WHEN campaign IN ({", ".join(f"'{c}'" for c in SPORTS_CAMPAIGNS)}) THEN 1 ELSE 0 END AS is_sports,
-       {_sql_ratio6("total_cost", "total_clicks")} AS cost_per_click,
+       {ratio6_sql("total_cost", "total_clicks")} AS cost_per_click,
        CASE WHEN month(date) IN (12, 1, 2) THEN CAST(total_cost * 9 AS DOUBLE) / 10
             WHEN date IS NOT NULL THEN CAST(total_cost AS DOUBLE) END AS adjusted_cost
 FROM campaign_spend
@@ -197,7 +188,7 @@ def channel_stats_by_year(spend: DataFrame) -> DataFrame:
 ANNUAL_CHANNEL_STATS_SQL = f"""
 SELECT CAST(year(date) AS INTEGER) AS year, channel, CAST(SUM(total_cost) AS BIGINT) AS total_cost,
        CAST(AVG(CASE WHEN total_cost IS NOT NULL AND total_clicks > 0
-                     THEN {_sql_ratio6("total_cost", "total_clicks")} END) AS DOUBLE) AS avg_cost_per_click
+                     THEN {ratio6_sql("total_cost", "total_clicks")} END) AS DOUBLE) AS avg_cost_per_click
 FROM campaign_spend WHERE date IS NOT NULL AND channel IS NOT NULL GROUP BY 1, 2
 """
 
