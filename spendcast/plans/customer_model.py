@@ -20,7 +20,7 @@ from spendcast.functions.columns import seeded_unit
 from spendcast.operators.reshape import unpivot_columns
 from spendcast.plans.customer_value import CUSTOMER_FEATURES_SQL, customer_feature_rows
 from spendcast.sources.sinks import replace_table
-from spendcast.sources.tables import ensure_rdd_checkpoint_dir, model_path
+from spendcast.sources.tables import ensure_rdd_checkpoint_dir, model_path, path_exists
 
 NUMERIC_FEATURES = ["c_birth_year", "cd_dep_count"]
 SCALED_NAMES = {"c_birth_year": "birth_year_scaled", "cd_dep_count": "dep_count_scaled"}
@@ -192,11 +192,9 @@ def train_customer_value(spark: SparkSession, source_dir: str, *, test_weight: f
 def load_or_train_customer_model(spark: SparkSession, source_dir: str, path: str | None = None) -> PipelineModel:
     """The saved customer-value pipeline; trained and saved first when none exists."""
     location = path or model_path(spark, "customer_value", source_dir)
-    try:
-        return PipelineModel.load(location)
-    except Exception:
+    if not path_exists(spark, f"{location}/metadata"):
         train_customer_value(spark, source_dir, path=location)
-        return PipelineModel.load(location)
+    return PipelineModel.load(location)
 
 
 SCORED_COLUMNS = ["customer_sk", *MODEL_FEATURES]

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spendcast.sources.tables import table_location
+from spendcast.sources.tables import path_exists, table_location
 
 
 def replace_table(df: DataFrame, name: str, *, path: str | None = None,
@@ -63,6 +63,8 @@ def write_upsert_batch(df: DataFrame, root: str, batch_id: int) -> None:
 
 def read_upserted(spark: SparkSession, root: str, keys: Sequence[str], schema: StructType) -> DataFrame:
     """Newest row per key over all stored batches (keys compare null-safely, as groups do)."""
+    if not path_exists(spark, root):
+        return spark.createDataFrame([], schema)
     full_schema = StructType(list(schema.fields)).add("batch_id", "long")
     log = spark.read.schema(full_schema).parquet(root)
     values = [c for c in schema.fieldNames() if c not in keys]
@@ -72,3 +74,9 @@ def read_upserted(spark: SparkSession, root: str, keys: Sequence[str], schema: S
     return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values]).select(
         *schema.fieldNames()
     )
+
+
+def publish_upserted(spark: SparkSession, root: str, keys: Sequence[str], schema: StructType,
+                     table: str) -> DataFrame:
+    """Resolve the newest row per key and publish it as table ``table`` (replaced each run)."""
+    return replace_table(read_upserted(spark, root, keys, schema), table, path=f"{root.rstrip('/')}_published")

@@ -77,3 +77,18 @@ def model_path(spark: SparkSession, name: str, source_dir: str) -> str:
 def local_path(uri: str) -> str:
     """Plain path of a ``file:`` URI, for the few checks done from the driver."""
     return _strip_scheme(uri)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists (one metadata call on the path's file system)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
+def is_single_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is one file rather than a folder (a single metadata call, no listing)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(hadoop_path).isFile()

@@ -21,8 +21,8 @@ from pyspark.sql.types import StructType
 
 from spendcast.plans.customer_value import SALES_CHANNELS
 from spendcast.plans.leads import with_cost_per_lead
-from spendcast.sources.sinks import read_upserted, write_upsert_batch
-from spendcast.sources.tables import read_table, state_dir, table_path
+from spendcast.sources.sinks import publish_upserted, write_upsert_batch
+from spendcast.sources.tables import is_single_file, read_table, state_dir, table_path
 
 
 def table_stream(spark: SparkSession, source_dir: str, table: str,
@@ -32,20 +32,12 @@ def table_stream(spark: SparkSession, source_dir: str, table: str,
     reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if _is_single_file(spark, path):
+    if is_single_file(spark, path):
         # A one-file table: watch its folder for files of that name only.
         return reader.option("pathGlobFilter", path.rstrip("/").split("/")[-1]).parquet(source_dir)
     return reader.parquet(path)
 
 
-def _is_single_file(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is one file rather than a folder (a single metadata call, no listing)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.getFileStatus(hadoop_path).isFile()
-
-
 def run_available(query_writer, checkpoint: str) -> None:
     """Process everything available now, then stop; the checkpoint records what was done."""
     query = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
@@ -86,15 +78,6 @@ def running_totals(stream: DataFrame, keys: Sequence[str], aggs: Sequence, root:
     run_available(totals.writeStream.outputMode("update").foreachBatch(store), f"{root}/checkpoint")
 
 
-def _published(spark: SparkSession, root: str, keys: Sequence[str], schema: StructType) -> DataFrame:
-    try:
-        return read_upserted(spark, f"{root}/table", keys, schema)
-    except Exception as exc:  # no batch stored yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
-
-
 def sales_stream(spark: SparkSession, source_dir: str, channels: Sequence[str] = ("store", "web", "catalog")) -> DataFrame:
     """The three sales tables as one stream of (channel, customer_sk, sales_price)."""
     parts = []
@@ -120,14 +103,15 @@ FROM lines WHERE customer_sk IS NOT NULL GROUP BY 1
 """
 
 
-def stream_customer_sales_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_customer_sales_totals(spark: SparkSession, source_dir: str, *,
+                                 table: str = "customer_sales_totals") -> DataFrame:
     """Total sales and lines per customer, kept current as sales rows arrive in three channels."""
     root = state_dir(spark, "stream_customer_sales_totals", source_dir)
     lines = sales_stream(spark, source_dir).where(F.col("customer_sk").isNotNull())
     running_totals(lines, ["customer_sk"], [F.sum("sales_price").cast("decimal(38,2)").alias("total_sales"),
                                             F.count(F.lit(1)).alias("lines")], root)
     schema = _schema([("customer_sk", "long"), ("total_sales", "decimal(38,2)"), ("lines", "long")])
-    return _published(spark, root, ["customer_sk"], schema)
+    return publish_upserted(spark, f"{root}/table", ["customer_sk"], schema, table)
 
 
 def _schema(ddl_fields: list[tuple[str, str]]) -> StructType:
@@ -135,17 +119,19 @@ def _schema(ddl_fields: list[tuple[str, str]]) -> StructType:
         {"name": n, "type": t, "nullable": True, "metadata": {}} for n, t in ddl_fields]})
 
 
-def stream_monthly_channel_spend(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_monthly_channel_spend(spark: SparkSession, source_dir: str, *,
+                                 table: str = "monthly_channel_spend_current") -> DataFrame:
     """Monthly spend per channel, kept current as campaign spend rows arrive."""
     root = state_dir(spark, "stream_monthly_channel_spend", source_dir)
     spend = table_stream(spark, source_dir, "campaign_spend").where(F.col("date").isNotNull())
     keyed = spend.select(F.year("date").alias("year"), F.month("date").alias("month"), "channel", "total_cost")
     running_totals(keyed, ["year", "month", "channel"], [F.sum("total_cost").alias("total_cost")], root)
     schema = _schema([("year", "integer"), ("month", "integer"), ("channel", "string"), ("total_cost", "long")])
-    return _published(spark, root, ["year", "month", "channel"], schema)
+    return publish_upserted(spark, f"{root}/table", ["year", "month", "channel"], schema, table)
 
 
-def stream_monthly_cost_per_lead(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_monthly_cost_per_lead(spark: SparkSession, source_dir: str, *,
+                                 table: str = "monthly_cost_per_lead_current") -> DataFrame:
     """Monthly cost, leads and cost per lead per lead channel, kept current as daily rows arrive."""
     root = state_dir(spark, "stream_monthly_cost_per_lead", source_dir)
     daily = table_stream(spark, source_dir, "daily_spend").where(
@@ -156,4 +142,5 @@ def stream_monthly_cost_per_lead(spark: SparkSession, source_dir: str) -> DataFr
                    [F.sum("dailycost").alias("total_cost"), F.sum("dailyleads").alias("total_leads")], root)
     schema = _schema([("year", "integer"), ("month", "integer"), ("channel", "string"),
                       ("total_cost", "long"), ("total_leads", "long")])
-    return with_cost_per_lead(_published(spark, root, ["year", "month", "channel"], schema))
+    published = publish_upserted(spark, f"{root}/table", ["year", "month", "channel"], schema, table)
+    return with_cost_per_lead(published)

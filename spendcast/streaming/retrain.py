@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendcast.plans.spend_models import train_revenue_model
-from spendcast.sources.tables import model_path, state_dir
+from spendcast.sources.tables import model_path, path_exists, state_dir
 from spendcast.streaming.feeds import run_available, table_stream
 
 RUN_LOG_SCHEMA = ("batch_id bigint, new_spend_rows bigint, new_revenue_rows bigint, train_r2 double, "
@@ -42,8 +42,7 @@ def retrain_revenue_on_arrival(spark: SparkSession, source_dir: str, *, folds: i
             f"{root}/runs/batch_id={batch_id}")
 
     run_available(arrivals.writeStream.foreachBatch(retrain), f"{root}/checkpoint")
-    try:
-        log = spark.read.parquet(f"{root}/runs")
-    except Exception:
+    if not path_exists(spark, f"{root}/runs"):
         return spark.createDataFrame([], RUN_LOG_SCHEMA)
+    log = spark.read.parquet(f"{root}/runs")
     return log.select(*[f.split()[0] for f in RUN_LOG_SCHEMA.split(", ")])

@@ -20,8 +20,8 @@ from pyspark.sql import types as T
 from spendcast.operators.updates import merge_update
 from spendcast.plans.customer_model import MODEL_FEATURES, load_or_train_customer_model
 from spendcast.plans.customer_value import FEATURE_COLUMNS, customer_feature_rows
-from spendcast.sources.sinks import read_upserted, write_upsert_batch
-from spendcast.sources.tables import model_path, read_table, source_tag, state_dir, table_location
+from spendcast.sources.sinks import publish_upserted, write_upsert_batch
+from spendcast.sources.tables import model_path, path_exists, source_tag, state_dir, table_location
 from spendcast.streaming.feeds import run_available, sales_stream
 
 STAGE_TABLE = "feature_stage"
@@ -110,15 +110,15 @@ def merge_customer_predictions(spark: SparkSession, source_dir: str, *, path: st
         merged.write.mode("overwrite").parquet(f"{root}/merged/batch_id={batch_id}")
 
     run_available(scored.writeStream.foreachBatch(merge_batch), f"{root}/checkpoint")
-    try:
-        versions = spark.read.parquet(f"{root}/merged")
-    except Exception:
+    if not path_exists(spark, f"{root}/merged"):
         return spark.read.schema(schema).parquet(location)
+    versions = spark.read.parquet(f"{root}/merged")
     latest = versions.agg(F.max("batch_id")).collect()[0][0]
     return versions.where(F.col("batch_id") == latest).drop("batch_id").select(*schema.fieldNames())
 
 
-def stream_rescore_customers(spark: SparkSession, source_dir: str, *, path: str | None = None) -> DataFrame:
+def stream_rescore_customers(spark: SparkSession, source_dir: str, *, path: str | None = None,
+                             table: str = "scored_customer_features") -> DataFrame:
     """Customer features and predictions, refreshed for the customers whose sales arrived."""
     model = load_or_train_customer_model(spark, source_dir, path or model_path(spark, "customer_value", source_dir))
     root = state_dir(spark, "stream_rescore_customers", source_dir)
@@ -135,7 +135,4 @@ def stream_rescore_customers(spark: SparkSession, source_dir: str, *, path: str
     run_available(totals.writeStream.outputMode("update").foreachBatch(refresh), f"{root}/checkpoint")
     schema = T.StructType([*customer_feature_rows(spark, source_dir).schema.fields,
                            T.StructField("prediction", T.DoubleType(), True)])
-    try:
-        return read_upserted(spark, f"{root}/table", ["customer_sk"], schema).select(*out_cols)
-    except Exception:
-        return spark.createDataFrame([], schema)
+    return publish_upserted(spark, f"{root}/table", ["customer_sk"], schema, table).select(*out_cols)
