@@ -6,7 +6,9 @@ new rows by name afterwards.
 
 Upserted tables (streaming results keyed by a business key) are kept as a log of per-batch
 folders ``batch_id=<n>``. A replayed batch overwrites its own folder, so replays change
-nothing; readers resolve the newest row per key with one grouped aggregate.
+nothing. Publishing resolves the newest row per key with one grouped aggregate and writes
+the result as a snapshot ``upto=<last batch>``; the next publish starts from that snapshot
+and reads only newer batches, so the work per publish does not grow with the log.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spendcast.sources.tables import path_exists, table_location
+from spendcast.sources.tables import list_subfolders, path_exists, table_location
 
 
 def replace_table(df: DataFrame, name: str, *, path: str | None = None,
@@ -61,22 +63,49 @@ def write_upsert_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{root}/batch_id={int(batch_id)}")
 
 
+def _newest_per_key(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_row"))
+    return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
+
+
+def _snapshots(spark: SparkSession, base: str) -> list[int]:
+    return sorted(int(n.split("=", 1)[1]) for n in list_subfolders(spark, base) if n.startswith("upto="))
+
+
 def read_upserted(spark: SparkSession, root: str, keys: Sequence[str], schema: StructType) -> DataFrame:
-    """Newest row per key over all stored batches (keys compare null-safely, as groups do)."""
-    if not path_exists(spark, root):
-        return spark.createDataFrame([], schema)
-    full_schema = StructType(list(schema.fields)).add("batch_id", "long")
-    log = spark.read.schema(full_schema).parquet(root)
+    """Newest row per key: the latest snapshot plus every batch stored after it."""
     values = [c for c in schema.fieldNames() if c not in keys]
-    latest = log.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col("batch_id")).alias("_row")
-    )
-    return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values]).select(
-        *schema.fieldNames()
-    )
+    base = f"{root.rstrip('/')}_published"
+    snaps = _snapshots(spark, base)
+    upto = snaps[-1] if snaps else -1
+    parts = []
+    if snaps:
+        parts.append(spark.read.schema(schema).parquet(f"{base}/upto={upto}").withColumn(
+            "batch_id", F.lit(upto).cast("long")))
+    if path_exists(spark, root):
+        full_schema = StructType(list(schema.fields)).add("batch_id", "long")
+        parts.append(spark.read.schema(full_schema).parquet(root).where(F.col("batch_id") > upto))
+    if not parts:
+        return spark.createDataFrame([], schema)
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    return _newest_per_key(rows, keys, values).select(*schema.fieldNames())
 
 
 def publish_upserted(spark: SparkSession, root: str, keys: Sequence[str], schema: StructType,
                      table: str) -> DataFrame:
-    """Resolve the newest row per key and publish it as table ``table`` (replaced each run)."""
-    return replace_table(read_upserted(spark, root, keys, schema), table, path=f"{root.rstrip('/')}_published")
+    """Resolve the newest row per key, store it as a snapshot and publish it as table ``table``."""
+    base = f"{root.rstrip('/')}_published"
+    snaps = _snapshots(spark, base)
+    upto = snaps[-1] if snaps else -1
+    newest_batch = upto
+    if path_exists(spark, root):
+        names = [n for n in list_subfolders(spark, root) if n.startswith("batch_id=")]
+        newest_batch = max([upto, *[int(n.split("=", 1)[1]) for n in names]])
+    location = f"{base}/upto={newest_batch}"
+    if newest_batch > upto or not snaps:
+        read_upserted(spark, root, keys, schema).write.mode("overwrite").parquet(location)
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.catalog.createTable(table, path=location, source="parquet", schema=schema)
+    return spark.table(table).select(*schema.fieldNames())

@@ -127,3 +127,21 @@ def test_append_casts_to_table_types(spark):
     rows = spark.table("append_cast_t").orderBy("k").collect()
     assert [(r.k, r.p) for r in rows] == [(1, 2.5), (2, 7.0)]
     assert dict(spark.table("append_cast_t").dtypes)["p"] == "double"
+
+
+def test_upsert_log_compacts_and_resolves(spark, scratch):
+    from spendcast.sources.sinks import publish_upserted, read_upserted, write_upsert_batch
+
+    root = f"{scratch}/upserts/log"
+    schema = spark.createDataFrame([], "k string, v long").schema
+    write_upsert_batch(spark.createDataFrame([("a", 1), ("b", 1), (None, 1)], schema), root, 0)
+    first = {r.k: r.v for r in publish_upserted(spark, root, ["k"], schema, "upsert_t").collect()}
+    assert first == {"a": 1, "b": 1, None: 1}
+    write_upsert_batch(spark.createDataFrame([("a", 2), (None, 3)], schema), root, 1)
+    write_upsert_batch(spark.createDataFrame([("c", 5)], schema), root, 2)
+    write_upsert_batch(spark.createDataFrame([("c", 6)], schema), root, 2)  # replayed batch
+    second = {r.k: r.v for r in publish_upserted(spark, root, ["k"], schema, "upsert_t").collect()}
+    assert second == {"a": 2, "b": 1, None: 3, "c": 6}
+    again = {r.k: r.v for r in publish_upserted(spark, root, ["k"], schema, "upsert_t").collect()}
+    assert again == second
+    assert {r.k: r.v for r in read_upserted(spark, root, ["k"], schema).collect()} == second
