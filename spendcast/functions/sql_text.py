@@ -1,4 +1,4 @@
-"""SQL text fragments used by the reference SQL written beside the jobs (DuckDB dialect)."""
+"""SQL text fragments for the expected-result SQL written beside the jobs (DuckDB dialect)."""
 
 
 def ratio6_sql(num: str, den: str, zero_when_divisor_zero: bool = False) -> str:

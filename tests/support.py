@@ -1,4 +1,4 @@
-"""Helpers for comparing Spark results with DuckDB reference SQL over the same Parquet tables."""
+"""Helpers for comparing Spark results with DuckDB expected-result SQL over the same Parquet tables."""
 
 from __future__ import annotations
 

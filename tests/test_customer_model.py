@@ -71,7 +71,7 @@ def test_one_hot_positions(spark, sf001, feature_rows):
             assert r.category_index == (cats.index(r.value) if r.value is not None else None)
 
 
-def test_feature_table_matches_reference_sql(spark, sf001):
+def test_feature_table_matches_expected_sql(spark, sf001):
     cols, rows = duck_rows(sf001, CUSTOMER_FEATURES_SQL)
     assert_same_rows(customer_feature_rows(spark, sf001), cols, rows)
 
@@ -112,7 +112,7 @@ def test_unseen_and_null_categories_score(spark, sf001, scratch):
     (cm.one_hot_customer_features, cm.ONE_HOT_CUSTOMER_FEATURES_SQL),
 ], ids=["impute", "standardize", "one_hot"])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_preparation_matches_reference_sql(spark, job, sql, scale):
+def test_preparation_matches_expected_sql(spark, job, sql, scale):
     from support import data_dir
 
     source = data_dir(scale)

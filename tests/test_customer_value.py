@@ -1,4 +1,4 @@
-"""Customer-value feature and sales jobs against reference SQL, plus approximate-answer bounds."""
+"""Customer-value feature and sales jobs against expected-result SQL, plus approximate-answer bounds."""
 
 import math
 
@@ -21,7 +21,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_job_matches_reference_sql(spark, job, sql, scale):
+def test_job_matches_expected_sql(spark, job, sql, scale):
     source = data_dir(scale)
     cols, rows = duck_rows(source, sql)
     assert_same_rows(job(spark, source), cols, rows)

@@ -1,4 +1,4 @@
-"""Spend, revenue and leads jobs against their reference SQL, at sf0.01 and on the odd tables."""
+"""Spend, revenue and leads jobs against their expected-result SQL, at sf0.01 and on the odd tables."""
 
 import pytest
 from support import assert_same_rows, duck_rows
@@ -27,7 +27,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_job_matches_reference_sql(spark, job, sql, scale):
+def test_job_matches_expected_sql(spark, job, sql, scale):
     from support import data_dir
 
     source = data_dir(scale)

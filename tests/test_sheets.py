@@ -1,4 +1,4 @@
-"""Pasted sheets against reference SQL, and hand-made edge cases."""
+"""Pasted sheets against expected-result SQL, and hand-made edge cases."""
 
 import datetime as dt
 
@@ -14,7 +14,7 @@ from spendcast.sources import sheets
     (sheets.sheet_quality_report, sheets.SHEET_QUALITY_REPORT_SQL),
 ], ids=["create", "append", "quality"])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_sheets_match_reference_sql(spark, job, sql, scale):
+def test_sheets_match_expected_sql(spark, job, sql, scale):
     source = data_dir(scale)
     cols, rows = duck_rows(source, sql)
     assert_same_rows(job(spark, source), cols, rows)

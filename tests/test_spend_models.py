@@ -66,7 +66,7 @@ def test_planted_coefficients_recovered(spark):
     assert all(abs(r.p - r.y) < 1e-6 for r in scored)
 
 
-def test_holdout_split_matches_reference_sql(spark, sf001):
+def test_holdout_split_matches_expected_sql(spark, sf001):
     cols, rows = duck_rows(sf001, sm.REVENUE_HOLDOUT_SPLIT_SQL)
     assert_same_rows(sm.revenue_holdout_split(spark, sf001), cols, rows)
 

@@ -103,7 +103,7 @@ def test_merge_update_rules(spark):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_feature_store_changes_match_reference_sql(spark, scale):
+def test_feature_store_changes_match_expected_sql(spark, scale):
     source = data_dir(scale)
     cols, rows = duck_rows(source, adjustments.FEATURE_STORE_CHANGES_SQL)
     assert_same_rows(adjustments.feature_store_changes(spark, source), cols, rows)
