@@ -165,8 +165,12 @@ class LinearFit:
         return float(intercept), {f: float(coef[i]) for i, f in enumerate(st.features)}, effects
 
 
-def fit(stats: DesignStats, groups: Iterable, *, constant_tol: float = 1e-9) -> LinearFit:
-    """Least squares over the rows of ``groups`` with the tie-breaking rules of this module."""
+def fit(stats: DesignStats, groups: Iterable, *, constant_tol: float = 1e-9, l2: float = 0.0) -> LinearFit:
+    """Least squares over the rows of ``groups`` with the tie-breaking rules of this module.
+
+    ``l2`` adds a ridge penalty ``l2 · n · |b|²`` on the standardized numeric coefficients
+    (the intercept and category effects are not penalized); 0 gives plain least squares.
+    """
     groups = list(groups)
     p = len(stats.features)
     cats = stats.categories(groups)
@@ -188,7 +192,10 @@ def fit(stats: DesignStats, groups: Iterable, *, constant_tol: float = 1e-9) ->
     for i in range(m - 1):
         cols.append(e[1 + p + i] - e[1 + p + m - 1])
     t = np.array(cols).T
-    lhs = t.T @ ata @ t
+    penalty = np.zeros((1 + p + m, 1 + p + m))
+    for j in keep:
+        penalty[1 + j, 1 + j] = l2 * n
+    lhs = t.T @ (ata + penalty) @ t
     rhs = t.T @ att
     theta, *_ = np.linalg.lstsq(lhs, rhs, rcond=None)
     return LinearFit(stats, cats, t @ theta)
@@ -259,3 +266,16 @@ class LinearModel:
         if absolute:
             expr = f"abs({expr})"
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({args}) RETURNS DOUBLE RETURN {expr}")
+
+
+def grid_scores(stats: DesignStats, groups: Sequence, penalties: Sequence[float]) -> list[tuple[float, object, float | None]]:
+    """(penalty, held-out group, R²) for every penalty and every group fitted on the others.
+
+    All fits reuse the same per-cell statistics, so a grid costs no extra pass over the data.
+    """
+    out = []
+    for penalty in penalties:
+        for g in groups:
+            others = [x for x in groups if x != g]
+            out.append((float(penalty), g, fit(stats, others, l2=penalty).r2([g])))
+    return out

@@ -199,6 +199,18 @@ def revenue_cross_validation(spark: SparkSession, source_dir: str, *, folds: int
     return spark.createDataFrame(trained.fold_scores(), "fold int, rows bigint, r2 double")
 
 
+def revenue_penalty_grid(spark: SparkSession, source_dir: str, *, folds: int = 10,
+                         penalties: Sequence[float] = (0.0, 0.01, 0.1, 1.0)) -> DataFrame:
+    """Mean cross-validated R² of the revenue model for each ridge penalty in a grid."""
+    trained = train_spend_model(spark, source_dir, REVENUE_MODEL, folds=folds)
+    scores = linear.grid_scores(trained.stats, trained.train_groups(), penalties)
+    rows = []
+    for penalty in penalties:
+        r2s = [r2 for pen, _, r2 in scores if pen == float(penalty) and r2 is not None]
+        rows.append((float(penalty), len(r2s), sum(r2s) / len(r2s) if r2s else None))
+    return spark.createDataFrame(rows, "penalty double, folds int, cv_mean_r2 double")
+
+
 def revenue_spend_coefficients(spark: SparkSession, source_dir: str) -> DataFrame:
     """Intercept, revenue per unit of each channel's spend, and season effects."""
     return coefficient_rows(spark, train_spend_model(spark, source_dir, REVENUE_MODEL).model)

@@ -225,3 +225,42 @@ def test_revenue_what_if_values(spark, sf001):
         assert r.revenue == pytest.approx(want, rel=1e-9)
         assert r.total_cost == float(b[r.channel])
         assert r.pct_change == pytest.approx(100 * (want - last) / last, rel=1e-9)
+
+
+def test_ridge_fit_matches_brute_force(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(40, 2)) * [100, 5] + [1000, 50]
+    y = 3 + x @ [0.5, -2.0] + rng.normal(size=40)
+    df = spark.createDataFrame([(1, "s", float(a), float(b), float(t)) for (a, b), t in zip(x, y)],
+                               "g int, season string, a double, b double, y double")
+    stats = linear.design_stats(df, ["a", "b"], "y", None, group="g")
+    lam = 0.3
+    got = linear.LinearModel.from_fit(linear.fit(stats, [1], l2=lam))
+    z = (x - x.mean(axis=0)) / x.std(axis=0)
+    t = (y - y.mean()) / y.std()
+    b = np.linalg.solve(z.T @ z + lam * len(y) * np.eye(2), z.T @ t)
+    coef = y.std() * b / x.std(axis=0)
+    assert got.coefficients["a"] == pytest.approx(coef[0], rel=1e-9)
+    assert got.coefficients["b"] == pytest.approx(coef[1], rel=1e-9)
+    assert got.intercept == pytest.approx(y.mean() - coef @ x.mean(axis=0), rel=1e-9)
+
+
+def test_penalty_grid(spark, sf001):
+    rows = sm.revenue_penalty_grid(spark, sf001).collect()
+    assert [r.penalty for r in rows] == [0.0, 0.01, 0.1, 1.0]
+    cv = sm.train_revenue_model(spark, sf001).collect()[0].cv_mean_r2
+    assert rows[0].cv_mean_r2 == pytest.approx(cv, rel=1e-9) and rows[0].folds == 10
+
+
+def test_pivot_then_unpivot_keeps_totals(spark, sf001):
+    from spendcast.plans import marketing
+
+    wide = marketing.spend_and_revenue_monthly(spark, sf001)
+    long = wide.unpivot(["year", "month"], sm.REVENUE_CHANNELS, "channel", "cost")
+    total_long = long.agg(F.sum("cost")).collect()[0][0]
+    spend = spark.read.parquet(f"{sf001}/campaign_spend.parquet")
+    months = wide.select("year", "month")
+    direct = (spend.where(F.col("channel").isin(*sm.REVENUE_CHANNELS) & F.col("date").isNotNull())
+              .withColumns({"year": F.year("date"), "month": F.month("date")})
+              .join(months, ["year", "month"]).agg(F.sum("total_cost")).collect()[0][0])
+    assert total_long == direct
