@@ -14,7 +14,6 @@ category not seen when fitting (or a NULL) contributes nothing to a prediction.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 
@@ -247,10 +246,6 @@ class LinearModel:
             parts.append(f"(CASE {whens} ELSE 0.0 END)")
         return " + ".join(parts)
 
-    def to_json(self) -> str:
-        return json.dumps({"intercept": self.intercept, "coefficients": self.coefficients,
-                           "category": self.category, "effects": self.effects})
-
     def pipeline(self, output: str = "prediction", absolute: bool = False) -> PipelineModel:
         """Preprocessing and model as one ``PipelineModel`` (a single SQL stage)."""
         expr = self.sql_expression()

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -395,9 +394,3 @@ def leads_what_if(spark: SparkSession, source_dir: str, *, year: int = 2023, fir
         percent_change(F.col("leads"), F.col("last_leads")).alias("pct_change"),
     )
     return history.unionByName(predicted)
-
-
-def exact_test_count(n: int, share: float = 0.2) -> int:
-    """ceil(share · n) without floating-point error."""
-    q = Fraction(str(share)) * n
-    return -(-q.numerator // q.denominator)

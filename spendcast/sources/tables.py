@@ -31,9 +31,6 @@ def source_tag(source_dir: str) -> str:
     return hashlib.sha1(normalized.rstrip("/").encode("utf-8")).hexdigest()[:12]
 
 
-def _strip_scheme(uri: str) -> str:
-    return uri[len("file:"):] if uri.startswith("file:") else uri
-
 
 def warehouse_dir(spark: SparkSession) -> str:
     """The session's SQL warehouse location (shared storage on a cluster)."""
@@ -74,10 +71,6 @@ def model_path(spark: SparkSession, name: str, source_dir: str) -> str:
     return f"{warehouse_dir(spark)}/_models/{name}/{source_tag(source_dir)}"
 
 
-def local_path(uri: str) -> str:
-    """Plain path of a ``file:`` URI, for the few checks done from the driver."""
-    return _strip_scheme(uri)
-
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists (one metadata call on the path's file system)."""

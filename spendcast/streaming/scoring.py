@@ -26,8 +26,6 @@ from spendcast.streaming.feeds import run_available, sales_stream
 
 STAGE_TABLE = "feature_stage"
 MERGE_KEYS = ["customer_sk", *MODEL_FEATURES]
-SCORED_STREAM_COLUMNS = ["customer_sk", *MODEL_FEATURES, "prediction", "actual_sales", "c_current_addr_sk",
-                         "c_current_hdemo_sk", "c_customer_id", "ca_address_sk", "cd_demo_sk"]
 
 
 def stage_schema(spark: SparkSession, source_dir: str) -> T.StructType:
