@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendcast.functions.columns import seeded_unit
+from spendcast.operators.joins import broadcast_if_small
 from spendcast.operators.reshape import unpivot_columns
 from spendcast.plans.customer_value import CUSTOMER_FEATURES_SQL, customer_feature_rows
 from spendcast.sources.sinks import replace_table
@@ -124,15 +125,17 @@ def category_positions(features: DataFrame, columns: list[str]) -> DataFrame:
     numbered = values.withColumn(
         "category_index", (F.row_number().over(Window.partitionBy("feature").orderBy("value")) - 1).cast("int")
     ).withColumn("categories", F.count(F.lit(1)).over(Window.partitionBy("feature")).cast("int"))
+    numbered = broadcast_if_small(numbered.checkpoint())
     counts = numbered.groupBy("feature").agg(F.max("categories").alias("n"))
     joined = long.join(numbered.select("feature", "value", "category_index"), ["feature", "value"], "left")
-    joined = joined.join(counts, "feature", "left")
+    joined = joined.join(F.broadcast(counts), "feature", "left")  # one row per feature
     return joined.select("customer_sk", "feature", "value", "category_index",
                          F.coalesce(F.col("n"), F.lit(0)).cast("int").alias("categories"))
 
 
 def one_hot_customer_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """Category positions of the five categorical customer features, for one-hot encoding."""
+    ensure_rdd_checkpoint_dir(spark)
     return category_positions(customer_feature_rows(spark, source_dir), CATEGORICAL_FEATURES)
 
 

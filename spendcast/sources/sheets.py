@@ -18,8 +18,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendcast.operators.joins import broadcast_if_small
 from spendcast.sources.sinks import replace_table
-from spendcast.sources.tables import read_table
+from spendcast.sources.tables import ensure_rdd_checkpoint_dir, read_table
 
 CELL_SCHEMA = ["sheet_id", "paste_id", "line_no", "col_pos", "col_name", "value"]
 
@@ -60,10 +61,16 @@ def _column_counts(head: DataFrame) -> DataFrame:
     return head.groupBy("sheet_id").agg(F.count(F.lit(1)).cast("int").alias("n_cols"))
 
 
+def _small_side(df: DataFrame) -> DataFrame:
+    """Headers and column counts are one row per sheet (column): broadcast when a count allows,
+    so the lines of a very large sheet never meet in one task."""
+    return broadcast_if_small(df)
+
+
 def _check_cells(lines: DataFrame, counts: DataFrame) -> DataFrame:
     """Split lines into cells and mark those whose count differs from the sheet's columns."""
     cells = lines.withColumn("cells", F.split("line", "\t", -1))
-    checked = cells.join(counts, "sheet_id", "left")
+    checked = cells.join(_small_side(counts), "sheet_id", "left")
     reason = (F.when(F.col("n_cols").isNull(), F.lit("sheet has no header line"))
               .when(F.size("cells") != F.col("n_cols"),
                     F.format_string("%d cells, expected %d", F.size("cells"), F.col("n_cols"))))
@@ -74,13 +81,14 @@ def _explode(accepted: DataFrame, head: DataFrame) -> DataFrame:
     cells = accepted.select("sheet_id", "paste_id", "line_no",
                             F.posexplode("cells").alias("p", "value")).withColumn(
         "col_pos", (F.col("p") + 1).cast("int"))
-    return cells.join(head, ["sheet_id", "col_pos"]).select(*CELL_SCHEMA)
+    return cells.join(_small_side(head), ["sheet_id", "col_pos"]).select(*CELL_SCHEMA)
 
 
 def created_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Checked data lines of each sheet's create paste, its header, and the creating pastes."""
     created = creating_pastes(lines)
-    head = headers(lines, created)
+    ensure_rdd_checkpoint_dir(lines.sparkSession)
+    head = headers(lines, created).checkpoint()  # reused by every later step; computed once
     body = lines.join(created.select("paste_id"), "paste_id").where(F.col("line_no") > 0)
     return _check_cells(body, _column_counts(head)), head, created
 
