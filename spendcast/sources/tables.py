@@ -57,7 +57,7 @@ def ensure_rdd_checkpoint_dir(spark: SparkSession) -> None:
 
 
 def state_dir(spark: SparkSession, job: str, source_dir: str) -> str:
-    """Checkpoint and state folder of one streaming job over one source folder."""
+    """Checkpoint and state folder of one streaming job over one input folder."""
     return f"{checkpoint_dir(spark)}/{job}/{source_tag(source_dir)}"
 
 

@@ -84,7 +84,7 @@ def _scored(model, staged: DataFrame) -> DataFrame:
 def score_new_customers(spark: SparkSession, source_dir: str, *, path: str | None = None) -> DataFrame:
     """Scores of staged rows without a prediction; each staged row is scored once across runs."""
     model = load_or_train_customer_model(spark, source_dir, path)
-    root = state_dir(spark, "score_new_customers", source_dir)
+    root = state_dir(spark, "score_new_customers", stage_location(spark, source_dir))
     scored = _scored(model, _stage_stream(spark, source_dir))
     run_available(scored.writeStream.format("parquet").option("path", f"{root}/scored").outputMode("append"),
                   f"{root}/checkpoint")
@@ -94,7 +94,7 @@ def score_new_customers(spark: SparkSession, source_dir: str, *, path: str | Non
 def merge_customer_predictions(spark: SparkSession, source_dir: str, *, path: str | None = None) -> DataFrame:
     """The staging table after every scored batch was merged onto its matching rows."""
     model = load_or_train_customer_model(spark, source_dir, path)
-    root = state_dir(spark, "merge_customer_predictions", source_dir)
+    root = state_dir(spark, "merge_customer_predictions", stage_location(spark, source_dir))
     location = stage_location(spark, source_dir)
     schema = stage_schema(spark, source_dir)
     scored = _scored(model, _stage_stream(spark, source_dir))
