@@ -264,3 +264,12 @@ def test_pivot_then_unpivot_keeps_totals(spark, sf001):
               .withColumns({"year": F.year("date"), "month": F.month("date")})
               .join(months, ["year", "month"]).agg(F.sum("total_cost")).collect()[0][0])
     assert total_long == direct
+
+
+def test_negative_raw_prediction_is_reflected(spark):
+    model = linear.LinearModel(-100.0, {"a": 1.0}, "season", {"winter": -5.0, "summer": 5.0})
+    df = spark.createDataFrame([("winter", 10.0), ("summer", 10.0), ("Winter", 200.0)], "season string, a double")
+    raw = [r.p for r in df.select(model.prediction().alias("p")).collect()]
+    assert raw == [-95.0, -85.0, 100.0]
+    scored = [r.prediction for r in model.pipeline(absolute=True).transform(df).collect()]
+    assert scored == [95.0, 85.0, 100.0]

@@ -102,3 +102,21 @@ def test_retrain_logs_each_arrival(spark, sf001, scratch):
     second = retrain.retrain_revenue_on_arrival(spark, src, path=f"{scratch}/models/retrained").collect()
     assert len(second) == len(first) + 1
     assert {r.status for r in second} <= {"saved", "rejected"}
+
+
+def test_rows_with_a_prediction_are_not_rescored(spark, sf001, scratch):
+    model = f"{scratch}/models/skip_customer_value"
+    from spendcast.plans.customer_model import BoostingSettings, train_customer_value
+
+    train_customer_value(spark, sf001, path=model, settings=BoostingSettings(trees=5, depth=3))
+    src, _ = _arrivals(spark, sf001, [])
+    for t in ["store_sales", "web_sales", "catalog_sales", "customer_dim", "customer_address",
+              "customer_demographics"]:
+        os.symlink(f"{sf001}/{t}.parquet", f"{src}/{t}.parquet")
+    scoring.ensure_stage(spark, src)
+    done = (customer_value.customer_feature_rows(spark, src).orderBy("customer_sk").limit(3)
+            .withColumn("prediction", F.lit(1.0)))
+    done.write.insertInto(scoring.STAGE_TABLE)
+    scoring.stage_customers_for_scoring(spark, src, limit=5)
+    scored = scoring.score_new_customers(spark, src, path=model).collect()
+    assert len(scored) == 5  # the three rows that already carry a prediction are skipped
