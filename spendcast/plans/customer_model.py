@@ -32,12 +32,19 @@ MODEL_FEATURES = ["c_birth_year", "ca_zip", "cd_gender", "cd_marital_status", "c
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """Squared-error gradient boosting: 100 trees of depth 6 with learning rate 0.3."""
+    """Squared-error gradient boosting: 100 trees of depth 6 with learning rate 0.3.
+
+    ``max_zip_indicators`` caps the ZIP vocabulary: only the most frequent training ZIPs get
+    an indicator and the rest share the all-zero vector of an unseen ZIP. MLlib stores every
+    feature of every row densely while growing trees, so an uncapped vocabulary costs one
+    column per ZIP per training row; ``None`` keeps one indicator per training ZIP.
+    """
 
     trees: int = 100
     depth: int = 6
     learning_rate: float = 0.3
     seed: int = 82
+    max_zip_indicators: int | None = None
 
 
 def random_split(features: DataFrame, *, test_weight: float = 0.2, seed: int = 82,
@@ -139,6 +146,21 @@ def one_hot_customer_features(spark: SparkSession, source_dir: str) -> DataFrame
     return category_positions(customer_feature_rows(spark, source_dir), CATEGORICAL_FEATURES)
 
 
+def cap_zip_vocabulary(train: DataFrame, limit: int | None) -> DataFrame:
+    """Training rows with ZIPs outside the ``limit`` most frequent ones set to NULL (unseen).
+
+    Fitting the encoders on these rows leaves rare ZIPs out of the vocabulary, so scoring
+    maps them, like any unseen ZIP, to all zeros. Ties in frequency go to the smaller ZIP.
+    """
+    if limit is None:
+        return train
+    counts = train.where(F.col("ca_zip").isNotNull()).groupBy("ca_zip").agg(F.count(F.lit(1)).alias("n"))
+    top = counts.orderBy(F.col("n").desc(), F.col("ca_zip").asc()).limit(limit).select("ca_zip")
+    kept = F.broadcast(top.withColumn("_kept", F.lit(True)))  # at most ``limit`` rows
+    joined = train.join(kept, "ca_zip", "left")
+    return joined.withColumn("ca_zip", F.when(F.col("_kept"), F.col("ca_zip"))).drop("_kept").select(*train.columns)
+
+
 def customer_value_pipeline(train: DataFrame, settings: BoostingSettings) -> Pipeline:
     """Imputation and scaling fixed from the training rows, then encoders and boosted trees."""
     stats = numeric_statistics(train)
@@ -178,7 +200,7 @@ def train_customer_value(spark: SparkSession, source_dir: str, *, test_weight: f
     split = split.where(F.col("total_sales").isNotNull()).checkpoint()
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
-    fitted = customer_value_pipeline(train, settings).fit(train)
+    fitted = customer_value_pipeline(train, settings).fit(cap_zip_vocabulary(train, settings.max_zip_indicators))
     fitted.write().overwrite().save(path or model_path(spark, "customer_value", source_dir))
     train_mean = float(train.agg(F.avg(F.col("total_sales").cast("double"))).collect()[0][0])
     test_report = _error_report(fitted.transform(test), train_mean)
