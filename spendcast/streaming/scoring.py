@@ -21,7 +21,7 @@ from spendcast.operators.updates import merge_update
 from spendcast.plans.customer_model import MODEL_FEATURES, load_or_train_customer_model
 from spendcast.plans.customer_value import FEATURE_COLUMNS, customer_feature_rows
 from spendcast.sources.sinks import publish_upserted, write_upsert_batch
-from spendcast.sources.tables import model_path, path_exists, source_tag, state_dir, table_location
+from spendcast.sources.tables import list_subfolders, model_path, source_tag, state_dir, table_location
 from spendcast.streaming.feeds import run_available, sales_stream
 
 STAGE_TABLE = "feature_stage"
@@ -108,11 +108,10 @@ def merge_customer_predictions(spark: SparkSession, source_dir: str, *, path: st
         merged.write.mode("overwrite").parquet(f"{root}/merged/batch_id={batch_id}")
 
     run_available(scored.writeStream.foreachBatch(merge_batch), f"{root}/checkpoint")
-    if not path_exists(spark, f"{root}/merged"):
+    versions = [int(n.split("=", 1)[1]) for n in list_subfolders(spark, f"{root}/merged") if n.startswith("batch_id=")]
+    if not versions:
         return spark.read.schema(schema).parquet(location)
-    versions = spark.read.parquet(f"{root}/merged")
-    latest = versions.agg(F.max("batch_id")).collect()[0][0]
-    return versions.where(F.col("batch_id") == latest).drop("batch_id").select(*schema.fieldNames())
+    return spark.read.schema(schema).parquet(f"{root}/merged/batch_id={max(versions)}")
 
 
 def stream_rescore_customers(spark: SparkSession, source_dir: str, *, path: str | None = None,
