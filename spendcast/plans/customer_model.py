@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from spendcast.functions.columns import seeded_unit
 from spendcast.operators.joins import broadcast_if_small
 from spendcast.operators.reshape import unpivot_columns
-from spendcast.plans.customer_value import CUSTOMER_FEATURES_SQL, customer_feature_rows
+from spendcast.plans.customer_value import CUSTOMER_FEATURES_SQL, customer_feature_rows, feature_input
 from spendcast.sources.sinks import replace_table
 from spendcast.sources.tables import ensure_rdd_checkpoint_dir, model_path, path_exists
 
@@ -59,10 +59,10 @@ def random_split(features: DataFrame, *, test_weight: float = 0.2, seed: int = 8
 
 def customer_holdout_split(spark: SparkSession, source_dir: str, *, test_weight: float = 0.2,
                            seed: int = 82, train_table: str = "customer_train",
-                           test_table: str = "customer_test") -> DataFrame:
+                           test_table: str = "customer_test", features: DataFrame | None = None) -> DataFrame:
     """Seeded 80/20 split of the customer feature table; both parts are saved as tables."""
     ensure_rdd_checkpoint_dir(spark)
-    split = random_split(customer_feature_rows(spark, source_dir), test_weight=test_weight, seed=seed)
+    split = random_split(feature_input(spark, source_dir, features), test_weight=test_weight, seed=seed)
     split = split.checkpoint()
     replace_table(split.where(F.col("split") == "train").drop("split"), train_table)
     replace_table(split.where(F.col("split") == "test").drop("split"), test_table)
@@ -102,20 +102,22 @@ def imputation_sql(stats: dict[str, dict[str, float]], *, scale: bool) -> str:
     return f"SELECT *, {', '.join(parts)}, CAST(total_sales AS DOUBLE) AS label FROM __THIS__"
 
 
-def impute_customer_features(spark: SparkSession, source_dir: str) -> DataFrame:
+def impute_customer_features(spark: SparkSession, source_dir: str, *,
+                             features: DataFrame | None = None) -> DataFrame:
     """Numeric customer features with NULLs replaced by the column's exact median."""
     ensure_rdd_checkpoint_dir(spark)
-    feats = customer_feature_rows(spark, source_dir).checkpoint()
+    feats = feature_input(spark, source_dir, features).checkpoint()
     stats = numeric_statistics(feats)
     return feats.select("customer_sk", *[
         F.coalesce(F.col(c).cast("double"), F.lit(stats[c]["median"])).alias(c) for c in NUMERIC_FEATURES
     ])
 
 
-def standardize_customer_features(spark: SparkSession, source_dir: str) -> DataFrame:
+def standardize_customer_features(spark: SparkSession, source_dir: str, *,
+                                  features: DataFrame | None = None) -> DataFrame:
     """Median-imputed numeric features centred and divided by the population deviation."""
     ensure_rdd_checkpoint_dir(spark)
-    feats = customer_feature_rows(spark, source_dir).checkpoint()
+    feats = feature_input(spark, source_dir, features).checkpoint()
     stats = numeric_statistics(feats)
     stage = SQLTransformer(statement=imputation_sql(stats, scale=True))
     return stage.transform(feats).select("customer_sk", "birth_year_scaled", "dep_count_scaled")
@@ -140,10 +142,11 @@ def category_positions(features: DataFrame, columns: list[str]) -> DataFrame:
                          F.coalesce(F.col("n"), F.lit(0)).cast("int").alias("categories"))
 
 
-def one_hot_customer_features(spark: SparkSession, source_dir: str) -> DataFrame:
+def one_hot_customer_features(spark: SparkSession, source_dir: str, *,
+                              features: DataFrame | None = None) -> DataFrame:
     """Category positions of the five categorical customer features, for one-hot encoding."""
     ensure_rdd_checkpoint_dir(spark)
-    return category_positions(customer_feature_rows(spark, source_dir), CATEGORICAL_FEATURES)
+    return category_positions(feature_input(spark, source_dir, features), CATEGORICAL_FEATURES)
 
 
 def cap_zip_vocabulary(train: DataFrame, limit: int | None) -> DataFrame:
@@ -193,10 +196,10 @@ def _error_report(scored: DataFrame, train_mean: float) -> dict:
 
 def train_customer_value(spark: SparkSession, source_dir: str, *, test_weight: float = 0.2, seed: int = 82,
                          settings: BoostingSettings = BoostingSettings(),
-                         path: str | None = None) -> DataFrame:
+                         path: str | None = None, features: DataFrame | None = None) -> DataFrame:
     """Train on the seeded split, report held-out error, and always save the fitted pipeline."""
     ensure_rdd_checkpoint_dir(spark)
-    split = random_split(customer_feature_rows(spark, source_dir), test_weight=test_weight, seed=seed)
+    split = random_split(feature_input(spark, source_dir, features), test_weight=test_weight, seed=seed)
     split = split.where(F.col("total_sales").isNotNull()).checkpoint()
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
@@ -233,10 +236,10 @@ def score_feature_rows(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 
 def score_customers(spark: SparkSession, source_dir: str, *, table: str = "predictions",
-                    path: str | None = None) -> DataFrame:
+                    path: str | None = None, features: DataFrame | None = None) -> DataFrame:
     """Predicted value beside actual sales for every customer in the feature table, saved."""
     model = load_or_train_customer_model(spark, source_dir, path)
-    return replace_table(score_feature_rows(model, customer_feature_rows(spark, source_dir)), table)
+    return replace_table(score_feature_rows(model, feature_input(spark, source_dir, features)), table)
 
 
 _FEATURES_CTE = "WITH features AS (" + CUSTOMER_FEATURES_SQL.strip() + ")"

@@ -271,10 +271,16 @@ FROM features GROUP BY 1, 2, 3, 4
 """
 
 
-def sales_by_demographic_segment(spark: SparkSession, source_dir: str) -> DataFrame:
+def feature_input(spark: SparkSession, source_dir: str, features: DataFrame | None) -> DataFrame:
+    """The given feature table (for example the saved ``feature_store``), or one built from the sources."""
+    return features if features is not None else customer_feature_rows(spark, source_dir)
+
+
+def sales_by_demographic_segment(spark: SparkSession, source_dir: str, *,
+                                 features: DataFrame | None = None) -> DataFrame:
     """Customers and sales per demographic segment of the customer feature table."""
     keys = ["cd_gender", "cd_marital_status", "cd_credit_rating", "cd_education_status"]
-    return segment_sales(customer_feature_rows(spark, source_dir), keys, with_average=True)
+    return segment_sales(feature_input(spark, source_dir, features), keys, with_average=True)
 
 
 SALES_BY_ZIP_SQL = _FEATURES_CTE + """
@@ -283,9 +289,9 @@ FROM features GROUP BY 1
 """
 
 
-def sales_by_zip(spark: SparkSession, source_dir: str) -> DataFrame:
+def sales_by_zip(spark: SparkSession, source_dir: str, *, features: DataFrame | None = None) -> DataFrame:
     """Customers and sales per postal code (as stored) of the customer feature table."""
-    return segment_sales(customer_feature_rows(spark, source_dir), ["ca_zip"], with_average=False)
+    return segment_sales(feature_input(spark, source_dir, features), ["ca_zip"], with_average=False)
 
 
 def _dated_lines(spark: SparkSession, source_dir: str, columns: Sequence[str]) -> DataFrame:
@@ -345,6 +351,7 @@ def value_deciles(features: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
-def customer_value_deciles(spark: SparkSession, source_dir: str) -> DataFrame:
+def customer_value_deciles(spark: SparkSession, source_dir: str, *,
+                           features: DataFrame | None = None) -> DataFrame:
     """Approximate decile boundaries of total sales per customer."""
-    return value_deciles(customer_feature_rows(spark, source_dir))
+    return value_deciles(feature_input(spark, source_dir, features))

@@ -130,3 +130,14 @@ def test_capped_zip_vocabulary(spark, sf001, scratch):
     assert report.test_rows > 0
     scored = cm.score_feature_rows(model, customer_feature_rows(spark, sf001))
     assert scored.where("prediction IS NULL").count() == 0
+
+
+def test_jobs_accept_a_saved_feature_table(spark, sf001):
+    from spendcast.plans import customer_value as cv
+
+    saved = cv.customer_features(spark, sf001)
+    a = sorted(map(tuple, cv.sales_by_zip(spark, sf001, features=saved).collect()), key=str)
+    b = sorted(map(tuple, cv.sales_by_zip(spark, sf001).collect()), key=str)
+    assert a == b
+    imputed = cm.impute_customer_features(spark, sf001, features=saved).count()
+    assert imputed == saved.count()
