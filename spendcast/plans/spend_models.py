@@ -241,6 +241,20 @@ def score_revenue_history(spark: SparkSession, source_dir: str) -> DataFrame:
     ).withColumn("residual", F.col("revenue") - F.col("predicted"))
 
 
+def revenue_residual_outliers(spark: SparkSession, source_dir: str, *, k: float = 2.0) -> DataFrame:
+    """Complete months whose residual exceeds ``k`` population deviations of the training residuals.
+
+    For data-quality review of spend and revenue: a month far off the fitted relation often
+    has missing or doubled rows. ``z_score`` is the residual over that deviation.
+    """
+    history = score_revenue_history(spark, source_dir)
+    sigma = history.where(F.col("split") == "train").agg(F.stddev_pop("residual").alias("sigma"))
+    scored = history.crossJoin(sigma).withColumn(
+        "z_score", F.when(F.col("sigma") > 0, F.col("residual") / F.col("sigma")))
+    return scored.where(F.abs(F.col("z_score")) > k).select(
+        "year", "month", "split", "revenue", "predicted", "residual", "z_score")
+
+
 def revenue_what_if(spark: SparkSession, source_dir: str, *, history_start: str = "2021-04-01",
                     predict_month: str = "2022-04-01") -> DataFrame:
     """Twelve months of channel spend and revenue plus a predicted month per budget scenario.

@@ -273,3 +273,15 @@ def test_negative_raw_prediction_is_reflected(spark):
     assert raw == [-95.0, -85.0, 100.0]
     scored = [r.prediction for r in model.pipeline(absolute=True).transform(df).collect()]
     assert scored == [95.0, 85.0, 100.0]
+
+
+def test_residual_outliers_by_brute_force(spark, sf001):
+    history = sm.score_revenue_history(spark, sf001).collect()
+    train = np.array([r.residual for r in history if r.split == "train"])
+    sigma = train.std()
+    for k in (1.0, 2.0):
+        want = {(r.year, r.month) for r in history if abs(r.residual / sigma) > k}
+        got = sm.revenue_residual_outliers(spark, sf001, k=k).collect()
+        assert {(r.year, r.month) for r in got} == want
+        for r in got:
+            assert r.z_score == pytest.approx(r.residual / sigma, rel=1e-9)
