@@ -44,7 +44,6 @@ PAID_LEAD_CHANNELS = {
 }
 
 WINTER_MONTHS = [12, 1, 2]
-WINTER_FACTOR = 0.9
 
 
 def season(month: Column) -> Column:
@@ -66,6 +65,16 @@ def winter_adjusted(value: Column, month: Column) -> Column:
     return F.when(month.isin(*WINTER_MONTHS), value * 9 / 10).otherwise(value.cast("double"))
 
 
+def winter_adjusted_exact(value: Column, month: Column) -> Column:
+    """``value`` times 0.9 in winter months as an exact decimal(38,1), for summing.
+
+    Sums of these are exact and so do not depend on how rows are split over tasks; cast the
+    sum to double once at the end.
+    """
+    tenths = value.cast("decimal(37,0)") * F.when(month.isin(*WINTER_MONTHS), F.lit(9)).otherwise(F.lit(10))
+    return (tenths / F.lit(10)).cast("decimal(38,1)")
+
+
 def exact_ratio(numerator: Column, denominator: Column, *, zero_when_divisor_zero: bool = False) -> Column:
     """``numerator / denominator`` as decimal(38,6), rounded half up.
 
@@ -98,10 +107,6 @@ def hash32(key: Column) -> Column:
     return F.conv(F.substring(F.md5(key), 1, 8), 16, 10).cast("bigint")
 
 
-def seeded_key(seed: int, purpose: str, *parts: Column) -> Column:
-    """Text ``'seed:purpose:part1-part2-...'`` identifying one draw."""
-    return F.concat(F.lit(f"{seed}:{purpose}:"), F.concat_ws("-", *[p.cast("string") for p in parts]))
-
 
 def seeded_uniform_int(seed: int, purpose: str, low: Column, high: Column, *parts: Column) -> Column:
     """Seeded whole number in ``[low, high]`` (both included) for the row identified by ``parts``.

@@ -15,7 +15,7 @@ from spendcast.functions.columns import (
     exact_ratio,
     membership_flag,
     season,
-    winter_adjusted,
+    winter_adjusted_exact,
 )
 from spendcast.functions.sql_text import ratio6_sql
 from spendcast.operators.reshape import pivot_sums
@@ -39,7 +39,7 @@ def leads_totals(leads: DataFrame, keys) -> DataFrame:
 def leads_feature_rows(daily: DataFrame, leads: DataFrame) -> DataFrame:
     """Monthly winter-corrected cost of the ten paid channels, season and leads."""
     keys = ["year", "month"]
-    cost = winter_adjusted(F.col("dailycost"), F.col("month"))
+    cost = winter_adjusted_exact(F.col("dailycost"), F.col("month"))
     spend = pivot_sums(_dated(daily), keys, F.col("channel"), cost, PAID_LEAD_CHANNELS,
                        fill=0.0, cast="double")
     joined = spend.join(leads_totals(leads, keys), keys, "inner")
@@ -56,7 +56,7 @@ def _paid_sums_sql(value: str, cast: str) -> str:
 LEADS_FEATURES_SQL = f"""
 WITH spend AS (
   SELECT CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
-         {_paid_sums_sql("CASE WHEN month(date) IN (12, 1, 2) THEN CAST(dailycost * 9 AS DOUBLE) / 10 ELSE CAST(dailycost AS DOUBLE) END", "DOUBLE")}
+         {_paid_sums_sql("CAST(dailycost AS DECIMAL(37,0)) * CASE WHEN month(date) IN (12, 1, 2) THEN 0.9 ELSE 1.0 END", "DOUBLE")}
   FROM daily_spend WHERE date IS NOT NULL GROUP BY 1, 2),
 lead AS (SELECT year, month, CAST(COALESCE(SUM(leads), 0) AS BIGINT) AS leads FROM leads_summary GROUP BY 1, 2)
 SELECT spend.year, spend.month,

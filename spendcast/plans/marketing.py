@@ -20,6 +20,7 @@ from spendcast.functions.columns import (
     membership_flag,
     season,
     winter_adjusted,
+    winter_adjusted_exact,
 )
 from spendcast.functions.sql_text import ratio6_sql
 from spendcast.operators.reshape import pivot_sums
@@ -97,7 +98,7 @@ def revenue_feature_rows(spend: DataFrame, revenue: DataFrame) -> DataFrame:
     dated = _dated_spend(spend)
     totals = pivot_sums(
         dated, ["year", "month"], F.col("channel"),
-        winter_adjusted(F.col("total_cost"), F.col("month")), _CHANNEL_COLUMNS,
+        winter_adjusted_exact(F.col("total_cost"), F.col("month")), _CHANNEL_COLUMNS, cast="double",
     )
     joined = totals.join(monthly_revenue_totals(revenue), ["year", "month"], "inner")
     complete = joined.dropna("any", subset=[*REVENUE_CHANNELS, "revenue"])
@@ -108,15 +109,15 @@ def revenue_feature_rows(spend: DataFrame, revenue: DataFrame) -> DataFrame:
 REVENUE_FEATURES_SQL = """
 WITH spend AS (
   SELECT CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
-         CASE WHEN month(date) IN (12, 1, 2) THEN CAST(total_cost * 9 AS DOUBLE) / 10
-              ELSE CAST(total_cost AS DOUBLE) END AS cost, channel
+         CAST(total_cost AS DECIMAL(37,0)) * CASE WHEN month(date) IN (12, 1, 2) THEN 0.9 ELSE 1.0 END AS cost,
+         channel
   FROM campaign_spend WHERE date IS NOT NULL),
 agg AS (
   SELECT year, month,
-         SUM(cost) FILTER (WHERE channel = 'search_engine') AS search_engine,
-         SUM(cost) FILTER (WHERE channel = 'social_media') AS social_media,
-         SUM(cost) FILTER (WHERE channel = 'video') AS video,
-         SUM(cost) FILTER (WHERE channel = 'email') AS email
+         CAST(SUM(cost) FILTER (WHERE channel = 'search_engine') AS DOUBLE) AS search_engine,
+         CAST(SUM(cost) FILTER (WHERE channel = 'social_media') AS DOUBLE) AS social_media,
+         CAST(SUM(cost) FILTER (WHERE channel = 'video') AS DOUBLE) AS video,
+         CAST(SUM(cost) FILTER (WHERE channel = 'email') AS DOUBLE) AS email
   FROM spend GROUP BY 1, 2),
 rev AS (SELECT year, month, SUM(revenue) AS revenue FROM monthly_revenue GROUP BY 1, 2)
 SELECT agg.year, agg.month,

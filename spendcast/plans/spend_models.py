@@ -153,8 +153,8 @@ def coefficient_rows(spark: SparkSession, fitted: linear.LinearModel) -> DataFra
 REVENUE_HOLDOUT_SPLIT_SQL = """
 WITH spend AS (
   SELECT CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
-         CASE WHEN month(date) IN (12, 1, 2) THEN CAST(total_cost * 9 AS DOUBLE) / 10
-              ELSE CAST(total_cost AS DOUBLE) END AS cost, channel
+         CAST(total_cost AS DECIMAL(37,0)) * CASE WHEN month(date) IN (12, 1, 2) THEN 0.9 ELSE 1.0 END AS cost,
+         channel
   FROM campaign_spend WHERE date IS NOT NULL),
 agg AS (
   SELECT year, month,

@@ -88,3 +88,8 @@ def test_percent_change(spark, old, new, want):
     df = spark.createDataFrame([(old, new)], "o double, n double")
     got = df.select(C.percent_change(F.col("n"), F.col("o")).alias("p")).collect()[0].p
     assert got == (pytest.approx(want) if want is not None else None)
+
+
+def test_paid_lead_channels_are_the_costed_ones_in_order():
+    paid = [c for c in C.LEAD_CHANNELS if c not in C.NO_COST_LEAD_CHANNELS]
+    assert list(C.PAID_LEAD_CHANNELS) == paid and len(paid) == 10
