@@ -15,6 +15,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendcast.sources.tables import ensure_rdd_checkpoint_dir
+
 BUCKET_BITS = 16
 
 
@@ -80,3 +82,30 @@ def balanced_folds(df: DataFrame, h: Column, ties: Sequence[str], k: int, *,
     """Assign folds 1..k whose sizes differ by at most one, in hash order."""
     ranked = hash_rank(df, h, ties, rank_col="_rank")
     return ranked.withColumn(fold_col, (F.pmod(F.col("_rank"), F.lit(k)) + 1).cast("int")).drop("_rank")
+
+
+def sorted_positions(df: DataFrame, group: str, order: str, *, position_col: str = "position") -> DataFrame:
+    """Add each row's 0-based position within its ``group`` in ``order`` (rows distinct on both).
+
+    A range-partitioned sort spreads the rows over tasks; the sorted partitions are
+    checkpointed so their boundaries stay fixed, each partition numbers its own rows, and the
+    per-partition counts (one row per partition) give the offsets. No group is gathered into
+    one task, however many values it has.
+    """
+    ensure_rdd_checkpoint_dir(df.sparkSession)
+    ordered = df.repartitionByRange(F.col(group), F.col(order)).withColumn("_pid", F.spark_partition_id())
+    ordered = ordered.checkpoint()
+    within = Window.partitionBy("_pid").orderBy(group, order)
+    local = ordered.withColumn("_local", F.row_number().over(within) - 1)
+    counts = sorted((r["_pid"], r["n"]) for r in ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect())
+    offsets, running = [], 0
+    for pid, n in counts:
+        offsets.append((pid, running))
+        running += n
+    spark = df.sparkSession
+    offset_df = spark.createDataFrame(offsets or [(0, 0)], "_pid int, _offset long")  # one row per partition
+    numbered = local.join(F.broadcast(offset_df), "_pid").withColumn("_global", F.col("_offset") + F.col("_local"))
+    starts = numbered.groupBy(group).agg(F.min("_global").alias("_start"))
+    return numbered.join(starts, group).withColumn(
+        position_col, (F.col("_global") - F.col("_start")).cast("long")
+    ).drop("_pid", "_local", "_offset", "_global", "_start")

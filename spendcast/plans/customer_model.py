@@ -13,11 +13,12 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendcast.functions.columns import seeded_unit
 from spendcast.operators.joins import broadcast_if_small
+from spendcast.operators.ranking import sorted_positions
 from spendcast.operators.reshape import unpivot_columns
 from spendcast.plans.customer_value import CUSTOMER_FEATURES_SQL, customer_feature_rows, feature_input
 from spendcast.sources.sinks import replace_table
@@ -126,16 +127,15 @@ def standardize_customer_features(spark: SparkSession, source_dir: str, *,
 def category_positions(features: DataFrame, columns: list[str]) -> DataFrame:
     """Per row and feature: value, its position among the sorted distinct values, and their count.
 
-    Distinct values are found with one aggregate; only those (a bounded set per feature) are
-    numbered with a window, then joined back to the rows.
+    Distinct values are found with one aggregate, numbered by a distributed sort (no
+    feature's values meet in one task), then joined back to the rows.
     """
     long = unpivot_columns(features.select("customer_sk", *columns), ["customer_sk"], columns, "feature", "value")
     values = long.where(F.col("value").isNotNull()).select("feature", "value").distinct()
-    numbered = values.withColumn(
-        "category_index", (F.row_number().over(Window.partitionBy("feature").orderBy("value")) - 1).cast("int")
-    ).withColumn("categories", F.count(F.lit(1)).over(Window.partitionBy("feature")).cast("int"))
+    numbered = sorted_positions(values, "feature", "value", position_col="category_index").withColumn(
+        "category_index", F.col("category_index").cast("int"))
     numbered = broadcast_if_small(numbered.checkpoint())
-    counts = numbered.groupBy("feature").agg(F.max("categories").alias("n"))
+    counts = numbered.groupBy("feature").agg(F.count(F.lit(1)).alias("n"))
     joined = long.join(numbered.select("feature", "value", "category_index"), ["feature", "value"], "left")
     joined = joined.join(F.broadcast(counts), "feature", "left")  # one row per feature
     return joined.select("customer_sk", "feature", "value", "category_index",

@@ -285,3 +285,14 @@ def test_residual_outliers_by_brute_force(spark, sf001):
         assert {(r.year, r.month) for r in got} == want
         for r in got:
             assert r.z_score == pytest.approx(r.residual / sigma, rel=1e-9)
+
+
+def test_sorted_positions_match_python(spark):
+    from spendcast.operators.ranking import sorted_positions
+
+    rows = [("a", f"v{i:05d}") for i in range(3000)] + [("b", "x"), ("b", "y"), ("c", "")]
+    df = spark.createDataFrame(rows, "g string, v string").repartition(7)
+    got = {(r.g, r.v): r.position for r in sorted_positions(df, "g", "v").collect()}
+    for g in ("a", "b", "c"):
+        values = sorted(v for gg, v in rows if gg == g)
+        assert [got[(g, v)] for v in values] == list(range(len(values)))
