@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendcast.functions.columns import date_from_day_key
+from spendcast.operators.joins import broadcast_if_small
 from spendcast.sources.sinks import replace_table
 from spendcast.sources.tables import read_table
 
@@ -66,16 +67,23 @@ def line_totals(lines: DataFrame) -> DataFrame:
 
 def customer_feature_rows(spark: SparkSession, source_dir: str,
                           channels: Sequence[str] = ("store", "web", "catalog"),
-                          lines: DataFrame | None = None) -> DataFrame:
+                          lines: DataFrame | None = None,
+                          only_customers: DataFrame | None = None) -> DataFrame:
     """Per customer: total sales joined to customer, address and household demographics.
 
     The demographics row is found through the household key ``c_current_hdemo_sk``.
+    ``only_customers`` (a ``customer_sk`` column) limits the customer table to those keys
+    first, so refreshing a few customers does not shuffle the whole customer table.
     """
     if lines is None:
         lines = sales_lines(spark, source_dir, ["customer_sk", "sales_price"], channels)
     totals = line_totals(lines)
+    customer_rows = read_table(spark, source_dir, "customer_dim")
+    if only_customers is not None:
+        keys = broadcast_if_small(only_customers.select(F.col("customer_sk").alias("c_customer_sk")).distinct())
+        customer_rows = customer_rows.join(keys, "c_customer_sk", "left_semi")
     # Rows sharing a customer key are exact copies, so a hash distinct keeps one per customer.
-    customers = read_table(spark, source_dir, "customer_dim").select(
+    customers = customer_rows.select(
         "c_customer_sk", "c_current_hdemo_sk", "c_current_addr_sk", "c_customer_id", "c_birth_year"
     ).distinct()
     addresses = read_table(spark, source_dir, "customer_address").select("ca_address_sk", "ca_zip")

@@ -21,7 +21,14 @@ from spendcast.operators.updates import merge_update
 from spendcast.plans.customer_model import MODEL_FEATURES, load_or_train_customer_model
 from spendcast.plans.customer_value import FEATURE_COLUMNS, customer_feature_rows
 from spendcast.sources.sinks import publish_upserted, write_upsert_batch
-from spendcast.sources.tables import list_subfolders, model_path, source_tag, state_dir, table_location
+from spendcast.sources.tables import (
+    ensure_rdd_checkpoint_dir,
+    list_subfolders,
+    model_path,
+    source_tag,
+    state_dir,
+    table_location,
+)
 from spendcast.streaming.feeds import run_available, sales_stream
 
 STAGE_TABLE = "feature_stage"
@@ -119,13 +126,14 @@ def stream_rescore_customers(spark: SparkSession, source_dir: str, *, path: str
     """Customer features and predictions, refreshed for the customers whose sales arrived."""
     model = load_or_train_customer_model(spark, source_dir, path or model_path(spark, "customer_value", source_dir))
     root = state_dir(spark, "stream_rescore_customers", source_dir)
+    ensure_rdd_checkpoint_dir(spark)
     lines = sales_stream(spark, source_dir).where(F.col("customer_sk").isNotNull())
     totals = lines.groupBy("customer_sk").agg(F.sum("sales_price").cast("decimal(38,2)").alias("total_sales"))
     out_cols = [*FEATURE_COLUMNS, "prediction"]
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        feats = customer_feature_rows(spark, source_dir, lines=batch.select(
-            "customer_sk", F.col("total_sales").alias("sales_price")))
+        changed = batch.select("customer_sk", F.col("total_sales").alias("sales_price")).checkpoint()
+        feats = customer_feature_rows(spark, source_dir, lines=changed, only_customers=changed)
         scored = model.transform(feats).select(*FEATURE_COLUMNS, F.col("prediction").cast("double"))
         write_upsert_batch(scored, f"{root}/table", batch_id)
 
