@@ -5,10 +5,10 @@
 * Duplicate rows: one grouping by every column.
 * Distinct values, most frequent value and quartiles: a value-frequency table
   ``(column, value, count)`` built by one grouping of the table in long form.
-* Exact quartiles (linear interpolation at ``q·(count-1)``) come from that table through an
-  equal-width histogram per column: the histogram is bounded (``2^14`` buckets per column),
-  and only the few buckets that hold a wanted rank are ever sorted. No column's values are
-  gathered into one task.
+* Exact quartiles (linear interpolation at ``q·(count-1)``) come from that table through
+  equal-width histograms (``2^14`` buckets), refined inside the bucket that holds a wanted
+  rank until it has at most 200,000 distinct values; only such buckets are ever sorted, so
+  no column's values are gathered into one task whatever their distribution.
 
 Only per-column results (a handful of rows per column) reach the driver.
 """
@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from spendcast.sources.tables import ensure_rdd_checkpoint_dir
 
 HISTOGRAM_BUCKETS = 1 << 14
+MAX_SORTED_VALUES = 200_000
 QUARTILES = (0.25, 0.5, 0.75)
 
 PROFILE_SCHEMA = (
@@ -59,57 +60,79 @@ def value_frequencies(df: DataFrame) -> DataFrame:
 
 
 def exact_quantiles(freq: DataFrame, ranges: dict[int, tuple[float, float, int]],
-                    quantiles=QUARTILES, buckets: int = HISTOGRAM_BUCKETS) -> dict[int, dict[float, float]]:
+                    quantiles=QUARTILES, buckets: int = HISTOGRAM_BUCKETS,
+                    max_sorted: int = MAX_SORTED_VALUES) -> dict[int, dict[float, float]]:
     """Exact interpolated quantiles per numeric column from its value-frequency rows.
 
-    ``ranges`` maps column position to (min, max, count of values).
+    ``ranges`` maps column position to (min, max, count of values). Each round builds an
+    equal-width histogram (row counts, distinct values, smallest and largest value per
+    bucket) over every window still searched; a wanted rank's bucket becomes the next window
+    (its exact [smallest, largest] value range) until it holds at most ``max_sorted``
+    distinct values, which are then ordered in one task per window.
     """
     if not ranges:
         return {}
     spark = freq.sparkSession
-    bounds = spark.createDataFrame([(p, float(lo), float(hi)) for p, (lo, hi, _) in ranges.items()],
-                                   "pos int, lo double, hi double")
-    numeric = freq.join(F.broadcast(bounds), "pos").withColumn("x", F.col("value").cast("double"))
-    width = F.col("hi") - F.col("lo")
-    bucket = F.when(width > 0, F.least(F.floor((F.col("x") - F.col("lo")) / width * buckets),
-                                       F.lit(buckets - 1))).otherwise(F.lit(0)).cast("int")
-    numeric = numeric.withColumn("bucket", bucket)
-    hist = numeric.groupBy("pos", "bucket").agg(F.sum("cnt").alias("n")).collect()
-    per_pos: dict[int, list[tuple[int, int]]] = {}
-    for r in hist:
-        per_pos.setdefault(r["pos"], []).append((r["bucket"], r["n"]))
-    # For every wanted 0-based rank: the bucket holding it and the rank inside that bucket.
-    wanted: dict[tuple[int, int], list[tuple[int, int]]] = {}
-    for pos, (_, _, n) in ranges.items():
-        ranks = set()
+    numeric = freq.where(F.col("pos").isin(*ranges)).withColumn("x", F.col("value").cast("double"))
+    # Search state per wanted rank: (pos, rank) -> [lo, hi, rows below lo].
+    searching: dict[tuple[int, int], list] = {}
+    for pos, (lo, hi, n) in ranges.items():
         for q in quantiles:
             p = q * (n - 1)
-            ranks.update({math.floor(p), math.ceil(p)})
-        running = 0
-        cells = sorted(per_pos.get(pos, []))
-        for b, c in cells:
-            for r in sorted(ranks):
-                if running <= r < running + c:
-                    wanted.setdefault((pos, b), []).append((r, r - running))
-            running += c
-    if not wanted:
-        return {}
-    targets = spark.createDataFrame(
-        [(p, b, rank, local) for (p, b), items in wanted.items() for rank, local in items],
-        "pos int, bucket int, rank long, local long")
-    inside = numeric.join(F.broadcast(targets.select("pos", "bucket").distinct()), ["pos", "bucket"])
-    w = Window.partitionBy("pos", "bucket").orderBy("x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = inside.withColumn("upto", F.sum("cnt").over(w)).withColumn("start", F.col("upto") - F.col("cnt"))
-    hits = cum.join(F.broadcast(targets), ["pos", "bucket"]).where(
-        (F.col("local") >= F.col("start")) & (F.col("local") < F.col("upto")))
-    value_at = {(r["pos"], r["rank"]): r["x"] for r in hits.select("pos", "rank", "x").collect()}
+            for rank in {math.floor(p), math.ceil(p)}:
+                searching[(pos, rank)] = [float(lo), float(hi), 0]
+    found: dict[tuple[int, int], float] = {}
+    final: dict[tuple[int, int], list] = {}
+    while searching:
+        windows = sorted({(pos, lo, hi) for (pos, _), (lo, hi, _) in searching.items()})
+        window_df = spark.createDataFrame([(i, p, lo, hi) for i, (p, lo, hi) in enumerate(windows)],
+                                          "wid int, pos int, lo double, hi double")  # a few rows per column
+        inside = numeric.join(F.broadcast(window_df), "pos").where(
+            (F.col("x") >= F.col("lo")) & (F.col("x") <= F.col("hi")))
+        width = F.col("hi") - F.col("lo")
+        bucket = F.when(width > 0, F.least(F.floor((F.col("x") - F.col("lo")) / width * buckets),
+                                           F.lit(buckets - 1))).otherwise(F.lit(0)).cast("int")
+        hist = inside.groupBy("wid", bucket.alias("bucket")).agg(
+            F.sum("cnt").alias("n"), F.count(F.lit(1)).alias("d"),
+            F.min("x").alias("bmin"), F.max("x").alias("bmax")).collect()
+        cells: dict[int, list] = {}
+        for r in hist:
+            cells.setdefault(r["wid"], []).append((r["bucket"], r["n"], r["d"], r["bmin"], r["bmax"]))
+        index = {w: i for i, w in enumerate(windows)}
+        still: dict[tuple[int, int], list] = {}
+        for (pos, rank), (lo, hi, before) in searching.items():
+            running = before
+            for _, n, d, bmin, bmax in sorted(cells[index[(pos, lo, hi)]]):
+                if running <= rank < running + n:
+                    if bmin == bmax:
+                        found[(pos, rank)] = bmin
+                    elif d <= max_sorted:
+                        final[(pos, rank)] = [bmin, bmax, running]
+                    else:
+                        still[(pos, rank)] = [bmin, bmax, running]
+                    break
+                running += n
+        searching = still
+    if final:
+        targets = spark.createDataFrame(
+            [(p, rank, lo, hi, rank - before) for (p, rank), (lo, hi, before) in final.items()],
+            "pos int, rank long, lo double, hi double, local long")
+        windows = targets.select("pos", "lo", "hi").distinct()
+        inside = numeric.join(F.broadcast(windows), "pos").where(
+            (F.col("x") >= F.col("lo")) & (F.col("x") <= F.col("hi")))
+        w = (Window.partitionBy("pos", "lo", "hi").orderBy("x")
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        cum = inside.withColumn("upto", F.sum("cnt").over(w)).withColumn("start", F.col("upto") - F.col("cnt"))
+        hits = cum.join(F.broadcast(targets), ["pos", "lo", "hi"]).where(
+            (F.col("local") >= F.col("start")) & (F.col("local") < F.col("upto")))
+        found.update({(r["pos"], r["rank"]): r["x"] for r in hits.select("pos", "rank", "x").collect()})
     out: dict[int, dict[float, float]] = {}
     for pos, (_, _, n) in ranges.items():
         out[pos] = {}
         for q in quantiles:
             p = q * (n - 1)
             lo, hi = math.floor(p), math.ceil(p)
-            a, b = value_at[(pos, lo)], value_at[(pos, hi)]
+            a, b = found[(pos, lo)], found[(pos, hi)]
             out[pos][q] = a + (p - lo) * (b - a)
     return out
 

@@ -73,3 +73,18 @@ def test_profile_edge_cases(spark):
     assert got["d"].missing == 2 and got["d"]["count"] == 2 and got["d"].q50 == 3.0
     empty = profile(spark.createDataFrame([], "a int, s string")).collect()
     assert [r.n_rows for r in empty] == [0, 0]
+
+
+def test_quantiles_refine_crowded_buckets(spark):
+    import numpy as np
+
+    from spendcast.operators.profile import exact_quantiles, value_frequencies
+
+    # Made-up long-tailed column: most values crowd near zero, one far outlier.
+    rng = np.random.default_rng(1)
+    values = list(rng.exponential(1.0, size=5000)) + [1e9]
+    df = spark.createDataFrame([(float(v),) for v in values], "x double")
+    freq = value_frequencies(df)
+    got = exact_quantiles(freq, {1: (min(values), max(values), len(values))}, buckets=16, max_sorted=50)
+    for q in (0.25, 0.5, 0.75):
+        assert got[1][q] == pytest.approx(float(np.quantile(values, q)), rel=1e-12)
