@@ -57,10 +57,15 @@ STORE_SALES_AS_DELIVERED_SQL = (
     "ss_list_price, ss_sales_price, ss_net_paid FROM store_sales")
 
 
-def store_sales_insert_feed(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Store sales rows appended since the last run, delivered once each; returns all delivered rows."""
+def store_sales_insert_feed(spark: SparkSession, source_dir: str, *,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """Store sales rows appended since the last run, delivered once each; returns all delivered rows.
+
+    ``max_files_per_trigger`` splits a large backlog into bounded micro-batches.
+    """
     root = state_dir(spark, "store_sales_insert_feed", source_dir)
-    deliver_appended_rows(table_stream(spark, source_dir, "store_sales"), f"{root}/rows", f"{root}/checkpoint")
+    stream = table_stream(spark, source_dir, "store_sales", max_files_per_trigger)
+    deliver_appended_rows(stream, f"{root}/rows", f"{root}/checkpoint")
     return spark.read.schema(read_table(spark, source_dir, "store_sales").schema).parquet(f"{root}/rows")
 
 
@@ -78,12 +83,13 @@ def running_totals(stream: DataFrame, keys: Sequence[str], aggs: Sequence, root:
     run_available(totals.writeStream.outputMode("update").foreachBatch(store), f"{root}/checkpoint")
 
 
-def sales_stream(spark: SparkSession, source_dir: str, channels: Sequence[str] = ("store", "web", "catalog")) -> DataFrame:
+def sales_stream(spark: SparkSession, source_dir: str, channels: Sequence[str] = ("store", "web", "catalog"),
+                 max_files_per_trigger: int | None = None) -> DataFrame:
     """The three sales tables as one stream of (channel, customer_sk, sales_price)."""
     parts = []
     for ch in channels:
         table, prefix, customer_col, _ = SALES_CHANNELS[ch]
-        s = table_stream(spark, source_dir, table)
+        s = table_stream(spark, source_dir, table, max_files_per_trigger)
         parts.append(s.select(F.lit(ch).alias("channel"), F.col(customer_col).alias("customer_sk"),
                               F.col(f"{prefix}_sales_price").alias("sales_price")))
     out = parts[0]
@@ -104,10 +110,12 @@ FROM lines WHERE customer_sk IS NOT NULL GROUP BY 1
 
 
 def stream_customer_sales_totals(spark: SparkSession, source_dir: str, *,
-                                 table: str = "customer_sales_totals") -> DataFrame:
+                                 table: str = "customer_sales_totals",
+                                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Total sales and lines per customer, kept current as sales rows arrive in three channels."""
     root = state_dir(spark, "stream_customer_sales_totals", source_dir)
-    lines = sales_stream(spark, source_dir).where(F.col("customer_sk").isNotNull())
+    lines = sales_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger).where(
+        F.col("customer_sk").isNotNull())
     running_totals(lines, ["customer_sk"], [F.sum("sales_price").cast("decimal(38,2)").alias("total_sales"),
                                             F.count(F.lit(1)).alias("lines")], root)
     schema = _schema([("customer_sk", "long"), ("total_sales", "decimal(38,2)"), ("lines", "long")])
@@ -120,10 +128,12 @@ def _schema(ddl_fields: list[tuple[str, str]]) -> StructType:
 
 
 def stream_monthly_channel_spend(spark: SparkSession, source_dir: str, *,
-                                 table: str = "monthly_channel_spend_current") -> DataFrame:
+                                 table: str = "monthly_channel_spend_current",
+                                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Monthly spend per channel, kept current as campaign spend rows arrive."""
     root = state_dir(spark, "stream_monthly_channel_spend", source_dir)
-    spend = table_stream(spark, source_dir, "campaign_spend").where(F.col("date").isNotNull())
+    spend = table_stream(spark, source_dir, "campaign_spend", max_files_per_trigger).where(
+        F.col("date").isNotNull())
     keyed = spend.select(F.year("date").alias("year"), F.month("date").alias("month"), "channel", "total_cost")
     running_totals(keyed, ["year", "month", "channel"], [F.sum("total_cost").alias("total_cost")], root)
     schema = _schema([("year", "integer"), ("month", "integer"), ("channel", "string"), ("total_cost", "long")])
@@ -131,10 +141,11 @@ def stream_monthly_channel_spend(spark: SparkSession, source_dir: str, *,
 
 
 def stream_monthly_cost_per_lead(spark: SparkSession, source_dir: str, *,
-                                 table: str = "monthly_cost_per_lead_current") -> DataFrame:
+                                 table: str = "monthly_cost_per_lead_current",
+                                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Monthly cost, leads and cost per lead per lead channel, kept current as daily rows arrive."""
     root = state_dir(spark, "stream_monthly_cost_per_lead", source_dir)
-    daily = table_stream(spark, source_dir, "daily_spend").where(
+    daily = table_stream(spark, source_dir, "daily_spend", max_files_per_trigger).where(
         F.col("date").isNotNull() & F.col("channel").isNotNull())
     keyed = daily.select(F.year("date").alias("year"), F.month("date").alias("month"), "channel",
                          "dailycost", "dailyleads")

@@ -122,12 +122,14 @@ def merge_customer_predictions(spark: SparkSession, source_dir: str, *, path: st
 
 
 def stream_rescore_customers(spark: SparkSession, source_dir: str, *, path: str | None = None,
-                             table: str = "scored_customer_features") -> DataFrame:
+                             table: str = "scored_customer_features",
+                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Customer features and predictions, refreshed for the customers whose sales arrived."""
     model = load_or_train_customer_model(spark, source_dir, path or model_path(spark, "customer_value", source_dir))
     root = state_dir(spark, "stream_rescore_customers", source_dir)
     ensure_rdd_checkpoint_dir(spark)
-    lines = sales_stream(spark, source_dir).where(F.col("customer_sk").isNotNull())
+    lines = sales_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger).where(
+        F.col("customer_sk").isNotNull())
     totals = lines.groupBy("customer_sk").agg(F.sum("sales_price").cast("decimal(38,2)").alias("total_sales"))
     out_cols = [*FEATURE_COLUMNS, "prediction"]
 

@@ -120,3 +120,12 @@ def test_rows_with_a_prediction_are_not_rescored(spark, sf001, scratch):
     scoring.stage_customers_for_scoring(spark, src, limit=5)
     scored = scoring.score_new_customers(spark, src, path=model).collect()
     assert len(scored) == 5  # the three rows that already carry a prediction are skipped
+
+
+def test_backlog_in_bounded_batches_equals_batch(spark, sf001):
+    src, arrive = _arrivals(spark, sf001, ["campaign_spend"], groups=4)
+    for g in range(4):
+        arrive(g)
+    out = feeds.stream_monthly_channel_spend(spark, src, max_files_per_trigger=1)
+    cols, rows = duck_rows(sf001, marketing.MONTHLY_CHANNEL_SPEND_SQL)
+    assert_same_rows(out, cols, rows)
