@@ -145,3 +145,17 @@ def test_upsert_log_compacts_and_resolves(spark, scratch):
     again = {r.k: r.v for r in publish_upserted(spark, root, ["k"], schema, "upsert_t").collect()}
     assert again == second
     assert {r.k: r.v for r in read_upserted(spark, root, ["k"], schema).collect()} == second
+
+
+def test_whole_percent_example(spark):
+    from spendcast.operators.updates import scale_by_random_percent
+
+    df = spark.createDataFrame([(3264300.11, "y", "r1"), (323.0, "n", "r2")], "v double, k string, id string")
+    out = df.select(scale_by_random_percent(F.col("v"), F.col("k"), {"y": (-24, -24)}, 1234, "t", F.col("id"),
+                                            integral=False).alias("s")).collect()
+    assert out[0].s == pytest.approx(2480868.0836, rel=1e-12)
+    assert out[1].s == 323.0  # unlisted key keeps its value
+    ints = spark.createDataFrame([(150, "y", "a"), (-150, "y", "b")], "v long, k string, id string")
+    got = ints.select(scale_by_random_percent(F.col("v"), F.col("k"), {"y": (-5, -5)}, 1, "t", F.col("id"),
+                                              integral=True).alias("s")).collect()
+    assert [r.s for r in got] == [143, -143]  # 142.5 rounds half away from zero
