@@ -5,8 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendcast.operators.updates import scale_by_random_percent, table_changes
-from spendcast.plans.customer_value import CUSTOMER_FEATURES_SQL, customer_feature_rows
+from spendcast.operators.updates import scale_by_random_percent
+from spendcast.plans.customer_value import (
+    CUSTOMER_FEATURES_SQL,
+    FEATURE_COLUMNS,
+    sales_lines,
+    with_customer_attributes,
+)
 from spendcast.sources.sinks import replace_table
 from spendcast.sources.tables import table_path
 
@@ -69,33 +74,53 @@ def perturb_revenue(spark: SparkSession, source_dir: str, *, seed: int = 1234,
 
 
 def feature_store_changes(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Changes of the customer feature table when catalog sales arrive on top of store and web."""
-    before = customer_feature_rows(spark, source_dir, channels=("store", "web"))
-    after = customer_feature_rows(spark, source_dir)
-    return table_changes(before, after, "customer_sk")
+    """Changes of the customer feature table when catalog sales arrive on top of store and web.
+
+    Both snapshots share every attribute but ``total_sales``, so one aggregate gives each
+    customer's total without and with catalog sales, one set of joins attaches the
+    attributes, and the change rows follow row by row: no second pass over the sales and no
+    outer join of the two snapshots. (``operators.updates.table_changes`` compares arbitrary
+    snapshots.)
+    """
+    lines = sales_lines(spark, source_dir, ["customer_sk", "sales_price"]).where(F.col("customer_sk").isNotNull())
+    earlier = F.col("channel") != F.lit("catalog")
+    totals = lines.groupBy("customer_sk").agg(
+        F.sum("sales_price").cast("decimal(38,2)").alias("total_after"),
+        F.sum(F.when(earlier, F.col("sales_price"))).cast("decimal(38,2)").alias("total_before"),
+        F.count_if(earlier).alias("lines_before"),
+    )
+    feats = with_customer_attributes(spark, source_dir, totals)
+    had = F.col("lines_before") > 0
+    changed = feats.where(~had | ~F.col("total_before").eqNullSafe(F.col("total_after")))
+    delete_row = F.struct(F.lit("DELETE").alias("action"), F.col("total_before").alias("total_sales"),
+                          F.lit(True).alias("is_update"))
+    insert_row = F.struct(F.lit("INSERT").alias("action"), F.col("total_after").alias("total_sales"),
+                          had.alias("is_update"))
+    versions = F.when(had, F.array(delete_row, insert_row)).otherwise(F.array(insert_row))
+    exploded = changed.select("*", F.explode(versions).alias("v"))
+    return exploded.select(
+        *[F.col("v.total_sales").alias(c) if c == "total_sales" else F.col(c) for c in FEATURE_COLUMNS],
+        F.col("v.action").alias("action"), F.col("v.is_update").alias("is_update"),
+        F.col("customer_sk").alias("row_id"),
+    )
 
 
 _BEFORE_SQL = CUSTOMER_FEATURES_SQL.replace(
     "\n  UNION ALL SELECT cs_bill_customer_sk, cs_sales_price FROM catalog_sales", "")
-_FEATURE_COLUMNS = [
-    "customer_sk", "total_sales", "c_current_hdemo_sk", "c_current_addr_sk", "c_customer_id", "c_birth_year",
-    "ca_address_sk", "ca_zip", "cd_demo_sk", "cd_gender", "cd_marital_status", "cd_credit_rating",
-    "cd_education_status", "cd_dep_count",
-]
-_DIFFERS = " OR ".join(f"b.{c} IS DISTINCT FROM a.{c}" for c in _FEATURE_COLUMNS)
+_DIFFERS = " OR ".join(f"b.{c} IS DISTINCT FROM a.{c}" for c in FEATURE_COLUMNS)
 
 FEATURE_STORE_CHANGES_SQL = f"""
 WITH b AS ({_BEFORE_SQL.strip()}),
 a AS ({CUSTOMER_FEATURES_SQL.strip()}),
-j AS (SELECT {", ".join(f"b.{c} AS b_{c}" for c in _FEATURE_COLUMNS)},
-             {", ".join(f"a.{c} AS a_{c}" for c in _FEATURE_COLUMNS)},
+j AS (SELECT {", ".join(f"b.{c} AS b_{c}" for c in FEATURE_COLUMNS)},
+             {", ".join(f"a.{c} AS a_{c}" for c in FEATURE_COLUMNS)},
              b.customer_sk IS NOT NULL AND a.customer_sk IS NOT NULL AS both_sides,
              ({_DIFFERS}) AS differs
       FROM b FULL OUTER JOIN a ON b.customer_sk = a.customer_sk)
-SELECT {", ".join(f"b_{c} AS {c}" for c in _FEATURE_COLUMNS)}, 'DELETE' AS action, both_sides AS is_update,
+SELECT {", ".join(f"b_{c} AS {c}" for c in FEATURE_COLUMNS)}, 'DELETE' AS action, both_sides AS is_update,
        b_customer_sk AS row_id
 FROM j WHERE b_customer_sk IS NOT NULL AND (a_customer_sk IS NULL OR differs)
 UNION ALL
-SELECT {", ".join(f"a_{c} AS {c}" for c in _FEATURE_COLUMNS)}, 'INSERT', both_sides, a_customer_sk
+SELECT {", ".join(f"a_{c} AS {c}" for c in FEATURE_COLUMNS)}, 'INSERT', both_sides, a_customer_sk
 FROM j WHERE a_customer_sk IS NOT NULL AND (b_customer_sk IS NULL OR differs)
 """

@@ -77,7 +77,14 @@ def customer_feature_rows(spark: SparkSession, source_dir: str,
     """
     if lines is None:
         lines = sales_lines(spark, source_dir, ["customer_sk", "sales_price"], channels)
-    totals = line_totals(lines)
+    return with_customer_attributes(spark, source_dir, line_totals(lines), only_customers).select(
+        *FEATURE_COLUMNS)
+
+
+def with_customer_attributes(spark: SparkSession, source_dir: str, totals: DataFrame,
+                             only_customers: DataFrame | None = None) -> DataFrame:
+    """Per-customer ``totals`` (``customer_sk`` plus any columns) joined to customer, address
+    and household demographics; customers failing a link drop out."""
     customer_rows = read_table(spark, source_dir, "customer_dim")
     if only_customers is not None:
         keys = broadcast_if_small(only_customers.select(F.col("customer_sk").alias("c_customer_sk")).distinct())
@@ -96,7 +103,7 @@ def customer_feature_rows(spark: SparkSession, source_dir: str,
         .join(addresses, F.col("c_current_addr_sk") == F.col("ca_address_sk"), "inner")
         .join(demographics, F.col("c_current_hdemo_sk") == F.col("cd_demo_sk"), "inner")
     )
-    return joined.select(*FEATURE_COLUMNS)
+    return joined.drop("c_customer_sk")
 
 
 CUSTOMER_FEATURES_SQL = """

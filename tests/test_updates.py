@@ -159,3 +159,13 @@ def test_whole_percent_example(spark):
     got = ints.select(scale_by_random_percent(F.col("v"), F.col("k"), {"y": (-5, -5)}, 1, "t", F.col("id"),
                                               integral=True).alias("s")).collect()
     assert [r.s for r in got] == [143, -143]  # 142.5 rounds half away from zero
+
+
+def test_table_changes_between_snapshots(spark):
+    from spendcast.operators.updates import table_changes
+
+    before = spark.createDataFrame([(1, "a", None), (2, "b", 1.0), (3, "c", 2.0)], "k long, s string, v double")
+    after = spark.createDataFrame([(1, "a", None), (2, "b", 5.0), (4, "d", 3.0)], "k long, s string, v double")
+    got = sorted((r.row_id, r.action, r.is_update, r.v) for r in table_changes(before, after, "k").collect())
+    assert got == [(2, "DELETE", True, 1.0), (2, "INSERT", True, 5.0), (3, "DELETE", False, 2.0),
+                   (4, "INSERT", False, 3.0)]  # key 1 is unchanged (NULL equals NULL)
