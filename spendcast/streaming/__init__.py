@@ -1,0 +1 @@
+"""Restartable incremental jobs on Structured Streaming: feeds, running totals, scoring, retraining."""
