@@ -43,3 +43,12 @@ def test_yearly_spend_pushes_channel_list(spark, sf001):
 def test_no_python_evaluation(spark, sf001, job):
     plan = plan_text(job(spark, sf001))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_change_capture_reads_each_sales_table_once(spark, sf001):
+    from spendcast.plans import adjustments
+
+    plan = plan_text(adjustments.feature_store_changes(spark, sf001))
+    for table in ("store_sales", "web_sales", "catalog_sales"):
+        assert len(re.findall(rf"FileScan parquet [^\n]*{table}\.parquet", plan)) == 1, table
+    assert "FullOuter" not in plan
