@@ -276,3 +276,28 @@ SELECT l.customer_sk, l.feature, l.value, c.idx AS category_index, COALESCE(k.n,
 FROM long l LEFT JOIN cats c ON l.feature = c.feature AND l.value = c.value
 LEFT JOIN counts k ON l.feature = k.feature
 """
+
+
+SEGMENT_COLUMNS = ["cd_gender", "cd_marital_status", "cd_credit_rating", "cd_education_status"]
+
+
+def customer_model_error_by_segment(spark: SparkSession, source_dir: str, *, test_weight: float = 0.2,
+                                    seed: int = 82, path: str | None = None,
+                                    features: DataFrame | None = None) -> DataFrame:
+    """Held-out error of the saved customer-value model per demographic segment.
+
+    Test rows are those of the seeded split used for training. Per segment: rows, mean
+    squared error of the model, and of the training mean (the baseline), to show where the
+    model is weak. One aggregate over the scored test rows.
+    """
+    model = load_or_train_customer_model(spark, source_dir, path)
+    split = random_split(feature_input(spark, source_dir, features), test_weight=test_weight, seed=seed)
+    split = split.where(F.col("total_sales").isNotNull())
+    train_mean = split.where(F.col("split") == "train").agg(F.avg(F.col("total_sales").cast("double"))).collect()[0][0]
+    scored = model.transform(split.where(F.col("split") == "test"))
+    err = F.col("prediction") - F.col("label")
+    return scored.groupBy(*SEGMENT_COLUMNS).agg(
+        F.count(F.lit(1)).alias("test_rows"),
+        F.avg(err * err).alias("mse"),
+        F.avg((F.col("label") - F.lit(float(train_mean or 0.0))) ** 2).alias("baseline_mse"),
+    )

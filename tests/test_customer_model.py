@@ -141,3 +141,24 @@ def test_jobs_accept_a_saved_feature_table(spark, sf001):
     assert a == b
     imputed = cm.impute_customer_features(spark, sf001, features=saved).count()
     assert imputed == saved.count()
+
+
+def test_error_by_segment_by_brute_force(spark, sf001, scratch):
+    path = f"{scratch}/models/segment_error"
+    cm.train_customer_value(spark, sf001, path=path, settings=cm.BoostingSettings(trees=5, depth=3))
+    model = PipelineModel.load(path)
+    split = cm.random_split(customer_feature_rows(spark, sf001)).where("total_sales IS NOT NULL")
+    test = cm.score_feature_rows(model, split.where("split = 'test'")).collect()
+    train_mean = np.mean([float(r.total_sales) for r in split.where("split = 'train'").collect()])
+    got = {tuple(r[c] for c in cm.SEGMENT_COLUMNS): r for r in
+           cm.customer_model_error_by_segment(spark, sf001, path=path).collect()}
+    groups = {}
+    for r in test:
+        groups.setdefault((r.cd_gender, r.cd_marital_status, r.cd_credit_rating, r.cd_education_status), []).append(r)
+    assert set(got) == set(groups)
+    for key, rows in groups.items():
+        y = np.array([float(r.actual_sales) for r in rows])
+        p = np.array([r.prediction for r in rows])
+        assert got[key].test_rows == len(rows)
+        assert got[key].mse == pytest.approx(((p - y) ** 2).mean(), rel=1e-9)
+        assert got[key].baseline_mse == pytest.approx(((y - train_mean) ** 2).mean(), rel=1e-9)
