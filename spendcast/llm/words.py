@@ -15,6 +15,12 @@ import pyarrow as pa
 SLICE_BYTES = 1 << 20
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: Byte classes of tokens: 0 white space, 1 letters and digits, 2 punctuation. A token is a run of one class.
+TOKEN_CLASSES = np.ones(256, dtype=np.uint8)
+TOKEN_CLASSES[[i for i in range(128) if not chr(i).isalnum()]] = 2
+TOKEN_CLASSES[_SPACE] = 0
+#: Byte classes of words: everything but white space.
+WORD_CLASSES = (~_SPACE).astype(np.uint8)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -66,17 +72,22 @@ def text_slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
         row = end
 
 
-def hash_words(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_starts(raw: np.ndarray, offsets: np.ndarray, classes: np.ndarray = WORD_CLASSES) -> np.ndarray:
+    """Positions at which the words of some rows begin; a word never continues into the next row."""
+    kinds = classes[raw]
+    begins = kinds > 0
+    begins[1:] &= kinds[1:] != kinds[:-1]
+    heads = offsets[:-1][offsets[:-1] < len(raw)]
+    begins[heads] = kinds[heads] > 0
+    return np.flatnonzero(begins)
+
+
+def hash_words(raw: np.ndarray, offsets: np.ndarray, classes: np.ndarray = WORD_CLASSES) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of some rows, and per row the index of its first word (one more at the end)."""
     if not len(raw):
         return np.zeros(0, dtype=np.uint64), np.zeros(len(offsets), dtype=np.int64)
     lowered = _LOWER[raw]
-    inside = ~_SPACE[lowered]
-    begins = inside.copy()
-    begins[1:] &= ~inside[:-1]
-    heads = offsets[:-1][offsets[:-1] < len(raw)]
-    begins[heads] = inside[heads]
-    starts = np.flatnonzero(begins)
+    starts = word_starts(raw, offsets, classes)
     firsts = np.searchsorted(starts, offsets)
     if not len(starts):
         return np.zeros(0, dtype=np.uint64), firsts
@@ -87,6 +98,29 @@ def hash_words(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return mix(hashes), firsts
 
 
+def byte_grams(raw: np.ndarray, offsets: np.ndarray, length: int,
+               classes: np.ndarray = WORD_CLASSES) -> tuple[np.ndarray, np.ndarray]:
+    """Start positions and hashes of all runs of ``length`` bytes inside words, one white space byte
+    before or after a word included as its end mark."""
+    count = len(raw) - length + 1
+    if count <= 0:
+        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint64)
+    lowered = _LOWER[raw]
+    space = classes[lowered] == 0
+    marks = np.where(space, np.uint8(32), lowered)
+    value, inner = np.zeros(count, dtype=np.uint64), np.zeros(count, dtype=bool)
+    for shift in range(length):
+        value = value * np.uint64(257) + marks[shift:shift + count]
+        if 0 < shift < length - 1:
+            inner |= space[shift:shift + count]
+    good = ~inner
+    heads = offsets[1:-1]
+    for shift in range(1, length):
+        good[heads[(heads >= shift) & (heads - shift < count)] - shift] = False
+    places = np.flatnonzero(good)
+    return places, mix(value[places])
+
+
 def word_shingles(hashes: np.ndarray, width: int) -> np.ndarray:
     """Sorted distinct hashes of runs of ``width`` words; a shorter text is one shingle; none without words."""
     if not len(hashes):
