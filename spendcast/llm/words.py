@@ -21,6 +21,8 @@ TOKEN_CLASSES[[i for i in range(128) if not chr(i).isalnum()]] = 2
 TOKEN_CLASSES[_SPACE] = 0
 #: Byte classes of words: everything but white space.
 WORD_CLASSES = (~_SPACE).astype(np.uint8)
+#: Byte classes that leave out punctuation, so that only letters and digits make words.
+LETTER_CLASSES = (TOKEN_CLASSES == 1).astype(np.uint8)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -91,7 +93,7 @@ def hash_words(raw: np.ndarray, offsets: np.ndarray, classes: np.ndarray = WORD_
     firsts = np.searchsorted(starts, offsets)
     if not len(starts):
         return np.zeros(0, dtype=np.uint64), firsts
-    values = _BYTE_VALUES[lowered]
+    values = np.where(classes > 0, _BYTE_VALUES, np.uint64(0))[lowered]
     values *= _power_table("up", _BASE, len(raw))[:len(raw)]
     hashes = np.add.reduceat(values, starts)
     hashes *= _power_table("down", _BASE_INVERSE, len(raw))[starts]
