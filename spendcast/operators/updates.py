@@ -40,7 +40,7 @@ def scale_by_random_percent(value: Column, key: Column, ranges: Mapping[object,
     pct = F.when(lo.isNotNull(), seeded_uniform_int(seed, purpose, lo, hi, row_id))
     if integral:
         scaled = value.cast("bigint") * (F.lit(100) + pct)
-        rounded = F.signum(scaled).cast("bigint") * F.floor((F.abs(scaled) + F.lit(50)) / F.lit(100)).cast("bigint")
+        rounded = F.signum(scaled).cast("bigint") * F.call_function("div", F.abs(scaled) + F.lit(50), F.lit(100))
         return F.when(pct.isNotNull(), rounded).otherwise(value)
     return F.when(pct.isNotNull(), value * (F.lit(100) + pct) / F.lit(100)).otherwise(value)
 

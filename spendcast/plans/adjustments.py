@@ -13,7 +13,7 @@ from spendcast.plans.customer_value import (
     with_customer_attributes,
 )
 from spendcast.sources.sinks import replace_table
-from spendcast.sources.tables import table_path
+from spendcast.sources.tables import read_table
 
 # Whole-percent change ranges (inclusive) per revenue channel.
 CHANNEL_PERCENT_RANGES = {
@@ -30,18 +30,17 @@ YEAR_PERCENT_RANGES = {
 }
 
 
-def read_with_row_id(spark: SparkSession, path: str) -> tuple[DataFrame, Column]:
-    """A Parquet table plus a stable row identity (file name and row position in the file).
+def with_row_id(df: DataFrame) -> tuple[DataFrame, Column]:
+    """The rows of ``df`` plus an identity made of a row's values and its number among equal rows.
 
-    The identity does not depend on how the files are split into tasks, so seeded draws
-    keyed by it are repeatable whatever the partitioning, and repeated rows still draw
-    independently.
+    It does not depend on files or partitions, so seeded draws keyed by it are repeatable, and
+    repeated rows still draw independently. Equal rows are counted and numbered from the count.
     """
-    df = spark.read.parquet(path)
     cols = df.columns
-    with_id = df.select(*cols, F.concat_ws("#", F.col("_metadata.file_name"),
-                                           F.col("_metadata.row_index").cast("string")).alias("_row_id"))
-    return with_id, F.col("_row_id")
+    numbered = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_equal")).withColumn(
+        "_number", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_equal"))))
+    identity = F.xxhash64(*cols, *[F.col(c).isNull() for c in cols], "_number").cast("string")
+    return numbered.select(*cols, identity.alias("_row_id")), F.col("_row_id")
 
 
 def perturb_costs(df: DataFrame, row_id: Column, seed: int) -> DataFrame:
@@ -55,7 +54,7 @@ def perturb_costs(df: DataFrame, row_id: Column, seed: int) -> DataFrame:
 def perturb_campaign_costs(spark: SparkSession, source_dir: str, *, seed: int = 1234,
                            table: str = "campaign_spend_perturbed") -> DataFrame:
     """Campaign spend with randomly scaled costs, written as a new table (the input is untouched)."""
-    df, row_id = read_with_row_id(spark, table_path(source_dir, "campaign_spend"))
+    df, row_id = with_row_id(read_table(spark, source_dir, "campaign_spend"))
     out = perturb_costs(df, row_id, seed).drop("_row_id")
     return replace_table(out, table)
 
@@ -69,7 +68,7 @@ def perturb_revenue_rows(df: DataFrame, row_id: Column, seed: int) -> DataFrame:
 def perturb_revenue(spark: SparkSession, source_dir: str, *, seed: int = 1234,
                     table: str = "monthly_revenue_perturbed") -> DataFrame:
     """Monthly revenue scaled by a random whole percent of its year's range, as a new table."""
-    df, row_id = read_with_row_id(spark, table_path(source_dir, "monthly_revenue"))
+    df, row_id = with_row_id(read_table(spark, source_dir, "monthly_revenue"))
     return replace_table(perturb_revenue_rows(df, row_id, seed).drop("_row_id"), table)
 
 

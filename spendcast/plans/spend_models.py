@@ -307,7 +307,6 @@ LEADS_BUDGET_RANGES = {
     "summer": (300000, 4750000),
     "fall": (275000, 4000000),
 }
-SEASONS = ["winter", "spring", "summer", "fall"]
 
 
 def budget_scenarios(spark: SparkSession, n: int, seed: int, channels: Sequence[str],
@@ -375,7 +374,7 @@ def score_leads_budgets(spark: SparkSession, source_dir: str, *, n: int = 100_00
 
 
 def leads_what_if(spark: SparkSession, source_dir: str, *, year: int = 2023, first_month: int = 1,
-                  last_month: int = 9, n: int = 10_000, seed: int = 7) -> DataFrame:
+                  last_month: int = 9, n: int = 100_000, seed: int = 7) -> DataFrame:
     """This year's monthly channel budgets and leads in long form, plus a predicted next month.
 
     History: feature months ``first_month..last_month`` of ``year``, one row per paid

@@ -115,17 +115,21 @@ def load_csv_folder(spark: SparkSession, folder: str, table: str, ddl: str, *, r
     return spark.table(table)
 
 
-def stamp_rows(df: DataFrame) -> tuple[DataFrame, _dt.datetime]:
-    """Add who, when, where and engine version; one stamp for the whole run."""
+def stamp_rows(df: DataFrame, table: str) -> tuple[DataFrame, _dt.datetime]:
+    """Add who, when, the catalog and namespace of the target ``table``, and the engine version.
+
+    One stamp holds for the whole run. Parts that the table's name leaves out are the session's.
+    """
     spark = df.sparkSession
     s = spark.sql("SELECT current_timestamp() AS ts, current_user() AS u, current_catalog() AS c, "
                   "current_database() AS d, version() AS v").collect()[0]
+    parts = [part.strip("`") for part in table.split(".")]
     stamped = df.select(
         "*",
         F.lit(s["ts"]).cast("timestamp").alias("loaded_at"),
         F.lit(s["u"]).alias("loaded_by"),
-        F.lit(s["c"]).alias("catalog"),
-        F.lit(s["d"]).alias("namespace"),
+        F.lit(parts[-3] if len(parts) > 2 else s["c"]).alias("catalog"),
+        F.lit(parts[-2] if len(parts) > 1 else s["d"]).alias("namespace"),
         F.lit(s["v"]).alias("engine_version"),
     )
     return stamped, s["ts"]
@@ -133,7 +137,7 @@ def stamp_rows(df: DataFrame) -> tuple[DataFrame, _dt.datetime]:
 
 def append_with_stamp(df: DataFrame, table: str) -> DataFrame:
     """Append ``df`` to ``table`` with audit columns; return the rows this run appended."""
-    stamped, ts = stamp_rows(df)
+    stamped, ts = stamp_rows(df, table)
     append_table(stamped, table)
     return df.sparkSession.table(table).where(F.col("loaded_at") == F.lit(ts).cast("timestamp"))
 

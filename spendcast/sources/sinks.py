@@ -13,7 +13,7 @@ and reads only newer batches, so the work per publish does not grow with the log
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,7 +69,9 @@ def _newest_per_key(rows: DataFrame, keys: Sequence[str], values: Sequence[str])
 
 
 def _snapshots(spark: SparkSession, base: str) -> list[int]:
-    return sorted(int(n.split("=", 1)[1]) for n in list_subfolders(spark, base) if n.startswith("upto="))
+    """Finished snapshots; one left half-written by a stopped run has no completion marker."""
+    found = (n for n in list_subfolders(spark, base) if n.startswith("upto="))
+    return sorted(int(n.split("=", 1)[1]) for n in found if path_exists(spark, f"{base}/{n}/_SUCCESS"))
 
 
 def read_upserted(spark: SparkSession, root: str, keys: Sequence[str], schema: StructType) -> DataFrame:
@@ -94,8 +96,11 @@ def read_upserted(spark: SparkSession, root: str, keys: Sequence[str], schema: S
 
 
 def publish_upserted(spark: SparkSession, root: str, keys: Sequence[str], schema: StructType,
-                     table: str) -> DataFrame:
-    """Resolve the newest row per key, store it as a snapshot and publish it as table ``table``."""
+                     table: str, derive: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    """Resolve the newest row per key, store it as a snapshot and publish it as table ``table``.
+
+    ``derive`` adds columns that follow from the row; they are stored with the snapshot.
+    """
     base = f"{root.rstrip('/')}_published"
     snaps = _snapshots(spark, base)
     upto = snaps[-1] if snaps else -1
@@ -105,7 +110,8 @@ def publish_upserted(spark: SparkSession, root: str, keys: Sequence[str], schema
         newest_batch = max([upto, *[int(n.split("=", 1)[1]) for n in names]])
     location = f"{base}/upto={newest_batch}"
     if newest_batch > upto or not snaps:
-        read_upserted(spark, root, keys, schema).write.mode("overwrite").parquet(location)
+        derive(read_upserted(spark, root, keys, schema)).write.mode("overwrite").parquet(location)
+    published = derive(spark.createDataFrame([], schema)).schema
     spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.catalog.createTable(table, path=location, source="parquet", schema=schema)
-    return spark.table(table).select(*schema.fieldNames())
+    spark.catalog.createTable(table, path=location, source="parquet", schema=published)
+    return spark.table(table).select(*published.fieldNames())

@@ -25,11 +25,15 @@ from spendcast.sources.sinks import publish_upserted, write_upsert_batch
 from spendcast.sources.tables import is_single_file, read_table, state_dir, table_path
 
 
+# Files of any age are new until read: the default skips files dated a week before the newest one.
+ANY_FILE_AGE = "36500d"
+
+
 def table_stream(spark: SparkSession, source_dir: str, table: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """A source table as a stream of appended files (a folder of files, or a single file)."""
     path = table_path(source_dir, table)
-    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema).option("maxFileAge", ANY_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if is_single_file(spark, path):
@@ -153,5 +157,5 @@ def stream_monthly_cost_per_lead(spark: SparkSession, source_dir: str, *,
                    [F.sum("dailycost").alias("total_cost"), F.sum("dailyleads").alias("total_leads")], root)
     schema = _schema([("year", "integer"), ("month", "integer"), ("channel", "string"),
                       ("total_cost", "long"), ("total_leads", "long")])
-    published = publish_upserted(spark, f"{root}/table", ["year", "month", "channel"], schema, table)
-    return with_cost_per_lead(published)
+    return publish_upserted(spark, f"{root}/table", ["year", "month", "channel"], schema, table,
+                            derive=with_cost_per_lead)

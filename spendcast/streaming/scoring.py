@@ -4,9 +4,9 @@
   staging table, whose folder is the input of the scoring stream.
 * ``score_new_customers`` scores staged rows that have no prediction, as a restartable stream.
 * ``merge_customer_predictions`` writes each scored batch back onto matching staged rows.
-  Every batch writes a complete merged version into its own folder, so a replayed batch
-  rewrites the same version and changes nothing; the staging input itself is never
-  rewritten, so rewritten files can never come back as new rows.
+  Every batch writes the next version of the staging table into its own folder, so a replayed
+  batch rewrites the same version and changes nothing. Scoring reads an append-only copy of the
+  staged rows, so rewritten files can never come back as new rows.
 * ``stream_rescore_customers`` keeps per-customer sales totals in streaming state and,
   per micro-batch, refreshes and rescores only the customers whose sales arrived.
 """
@@ -25,11 +25,12 @@ from spendcast.sources.tables import (
     ensure_rdd_checkpoint_dir,
     list_subfolders,
     model_path,
+    path_exists,
     source_tag,
     state_dir,
     table_location,
 )
-from spendcast.streaming.feeds import run_available, sales_stream
+from spendcast.streaming.feeds import ANY_FILE_AGE, run_available, sales_stream
 
 STAGE_TABLE = "feature_stage"
 MERGE_KEYS = ["customer_sk", *MODEL_FEATURES]
@@ -41,13 +42,31 @@ def stage_schema(spark: SparkSession, source_dir: str) -> T.StructType:
 
 
 def stage_location(spark: SparkSession, source_dir: str) -> str:
-    """Folder of the staging table for customers of one source."""
+    """Folder of the staging table, before any merge, for customers of one source."""
     return f"{table_location(spark, STAGE_TABLE)}/{source_tag(source_dir)}"
 
 
+def stage_input(spark: SparkSession, source_dir: str) -> str:
+    """Append-only copy of the staged rows that scoring streams read; merges never touch it."""
+    return f"{stage_location(spark, source_dir)}-input"
+
+
+def _merge_root(spark: SparkSession, source_dir: str) -> str:
+    return state_dir(spark, "merge_customer_predictions", stage_location(spark, source_dir))
+
+
+def merged_location(spark: SparkSession, source_dir: str, before: int | None = None) -> str:
+    """Folder of the newest finished merged version (of a batch earlier than ``before``), else of the staged rows."""
+    base = f"{_merge_root(spark, source_dir)}/merged"
+    batches = [int(n.split("=", 1)[1]) for n in list_subfolders(spark, base)
+               if n.startswith("batch_id=") and path_exists(spark, f"{base}/{n}/_SUCCESS")]
+    batches = [n for n in batches if before is None or n < before]
+    return f"{base}/batch_id={max(batches)}" if batches else stage_location(spark, source_dir)
+
+
 def ensure_stage(spark: SparkSession, source_dir: str) -> str:
-    """Register the staging table (feature columns plus a double prediction) over its folder."""
-    location = stage_location(spark, source_dir)
+    """Register the staging table (feature columns plus a double prediction) over its newest version."""
+    location = merged_location(spark, source_dir)
     schema = stage_schema(spark, source_dir)
     current = None
     if spark.catalog.tableExists(STAGE_TABLE):
@@ -70,14 +89,16 @@ def stage_customers_for_scoring(spark: SparkSession, source_dir: str, *, limit:
     rows = chosen.withColumn("prediction", F.lit(None).cast("double")).collect()
     batch = spark.createDataFrame(rows, schema)
     batch.write.insertInto(STAGE_TABLE)
+    batch.write.mode("append").parquet(stage_input(spark, source_dir))
     return batch
 
 
 def _stage_stream(spark: SparkSession, source_dir: str) -> DataFrame:
-    location = ensure_stage(spark, source_dir)
-    if spark.table(STAGE_TABLE).limit(1).count() == 0:
+    ensure_stage(spark, source_dir)
+    if not path_exists(spark, stage_input(spark, source_dir)):
         stage_customers_for_scoring(spark, source_dir)
-    return spark.readStream.schema(stage_schema(spark, source_dir)).parquet(location)
+    reader = spark.readStream.schema(stage_schema(spark, source_dir)).option("maxFileAge", ANY_FILE_AGE)
+    return reader.parquet(stage_input(spark, source_dir))
 
 
 def _scored(model, staged: DataFrame) -> DataFrame:
@@ -99,26 +120,25 @@ def score_new_customers(spark: SparkSession, source_dir: str, *, path: str | Non
 
 
 def merge_customer_predictions(spark: SparkSession, source_dir: str, *, path: str | None = None) -> DataFrame:
-    """The staging table after every scored batch was merged onto its matching rows."""
+    """The staging table after every scored batch was merged onto its matching rows.
+
+    A batch joins its own predictions only with the version before it and writes the next one;
+    the table then shows the newest finished version.
+    """
     model = load_or_train_customer_model(spark, source_dir, path)
-    root = state_dir(spark, "merge_customer_predictions", stage_location(spark, source_dir))
-    location = stage_location(spark, source_dir)
+    root = _merge_root(spark, source_dir)
     schema = stage_schema(spark, source_dir)
     scored = _scored(model, _stage_stream(spark, source_dir))
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.select(*MERGE_KEYS, "prediction").write.mode("overwrite").parquet(
-            f"{root}/predictions/batch_id={batch_id}")
-        so_far = spark.read.parquet(f"{root}/predictions").where(F.col("batch_id") <= batch_id)
-        staged = spark.read.schema(schema).parquet(location)
-        merged = merge_update(staged, so_far.drop("batch_id"), MERGE_KEYS, "prediction")
+        staged = spark.read.schema(schema).parquet(merged_location(spark, source_dir, before=batch_id))
+        merged = merge_update(staged, batch.select(*MERGE_KEYS, "prediction"), MERGE_KEYS, "prediction")
         merged.write.mode("overwrite").parquet(f"{root}/merged/batch_id={batch_id}")
 
     run_available(scored.writeStream.foreachBatch(merge_batch), f"{root}/checkpoint")
-    versions = [int(n.split("=", 1)[1]) for n in list_subfolders(spark, f"{root}/merged") if n.startswith("batch_id=")]
-    if not versions:
-        return spark.read.schema(schema).parquet(location)
-    return spark.read.schema(schema).parquet(f"{root}/merged/batch_id={max(versions)}")
+    ensure_stage(spark, source_dir)
+    spark.catalog.refreshTable(STAGE_TABLE)
+    return spark.table(STAGE_TABLE)
 
 
 def stream_rescore_customers(spark: SparkSession, source_dir: str, *, path: str | None = None,

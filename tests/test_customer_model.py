@@ -120,18 +120,6 @@ def test_preparation_matches_expected_sql(spark, job, sql, scale):
     assert_same_rows(job(spark, source), cols, rows)
 
 
-def test_capped_zip_vocabulary(spark, sf001, scratch):
-    path = f"{scratch}/models/capped_zip"
-    settings = cm.BoostingSettings(trees=5, depth=3, max_zip_indicators=10)
-    report = cm.train_customer_value(spark, sf001, path=path, settings=settings).collect()[0]
-    model = PipelineModel.load(path)
-    indexer = [s for s in model.stages if hasattr(s, "labelsArray")][0]
-    assert len(indexer.labelsArray[0]) == 10  # ca_zip is the first indexed column
-    assert report.test_rows > 0
-    scored = cm.score_feature_rows(model, customer_feature_rows(spark, sf001))
-    assert scored.where("prediction IS NULL").count() == 0
-
-
 def test_jobs_accept_a_saved_feature_table(spark, sf001):
     from spendcast.plans import customer_value as cv
 

@@ -1,6 +1,7 @@
 """Restartable streams: arrivals in several runs equal one batch run, and replays change nothing."""
 
 import os
+import time
 import tempfile
 
 import pytest
@@ -71,6 +72,8 @@ def test_stage_score_merge_and_replay(spark, sf001, scratch):
     scoring.stage_customers_for_scoring(spark, src, limit=5)
     merged2 = scoring.merge_customer_predictions(spark, src, path=model)
     assert merged2.count() == 35 and merged2.where("prediction IS NULL").count() == 0
+    table = spark.table(scoring.STAGE_TABLE)
+    assert table.count() == 35 and table.where("prediction IS NULL").count() == 0
     replay = scoring.merge_customer_predictions(spark, src, path=model)
     assert sorted(map(tuple, replay.collect()), key=str) == sorted(map(tuple, merged2.collect()), key=str)
     assert scoring.score_new_customers(spark, src, path=model).count() == 35
@@ -129,3 +132,42 @@ def test_backlog_in_bounded_batches_equals_batch(spark, sf001):
     out = feeds.stream_monthly_channel_spend(spark, src, max_files_per_trigger=1)
     cols, rows = duck_rows(sf001, marketing.MONTHLY_CHANNEL_SPEND_SQL)
     assert_same_rows(out, cols, rows)
+
+
+def test_files_of_any_age_are_read(spark, sf001):
+    src, arrive = _arrivals(spark, sf001, ["store_sales", "campaign_spend", "monthly_revenue"])
+    arrive(0)
+    first = feeds.store_sales_insert_feed(spark, src).count()
+    feeds.stream_monthly_channel_spend(spark, src)
+    runs = retrain.retrain_revenue_on_arrival(spark, src).count()
+    before = {os.path.join(d, f) for d, _, files in os.walk(src) for f in files}
+    arrive(1)
+    arrive(2)
+    old = time.time() - 10 * 86400
+    for folder, _, files in os.walk(src):
+        for name in files:
+            if os.path.join(folder, name) not in before:
+                os.utime(os.path.join(folder, name), (old, old))
+    everything = spark.read.parquet(f"{src}/store_sales.parquet").count()
+    assert first < everything == feeds.store_sales_insert_feed(spark, src).count()
+    spend = spark.read.parquet(f"{src}/campaign_spend.parquet").where("date IS NOT NULL")
+    total = feeds.stream_monthly_channel_spend(spark, src).agg({"total_cost": "sum"}).first()[0]
+    assert total == spend.agg({"total_cost": "sum"}).first()[0]
+    assert retrain.retrain_revenue_on_arrival(spark, src).count() > runs
+
+
+def test_half_written_snapshot_is_rewritten(spark, sf001):
+    src, arrive = _arrivals(spark, sf001, ["daily_spend"])
+    for group in range(3):
+        arrive(group)
+    whole = feeds.stream_monthly_cost_per_lead(spark, src).count()
+    from spendcast.sources.tables import state_dir
+
+    published = f"{state_dir(spark, 'stream_monthly_cost_per_lead', src)}/table_published"
+    newest = max(os.listdir(published))
+    # A run that stops while it writes a snapshot leaves the folder without its completion marker.
+    for name in os.listdir(f"{published}/{newest}"):
+        os.unlink(f"{published}/{newest}/{name}")
+    again = feeds.stream_monthly_cost_per_lead(spark, src)
+    assert again.count() == whole > 0
+    assert "cost_per_lead" in spark.table("monthly_cost_per_lead_current").columns

@@ -54,12 +54,12 @@ def test_perturbation_ranges_and_repeatability(spark, sf001):
     assert out.count() == src.count()
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
     try:
-        df, rid = adjustments.read_with_row_id(spark, f"{sf001}/campaign_spend.parquet")
+        df, rid = adjustments.with_row_id(spark.read.parquet(f"{sf001}/campaign_spend.parquet"))
         again = adjustments.perturb_costs(df, rid, 1234).drop("_row_id")
         assert again.exceptAll(out).count() == 0
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    df, rid = adjustments.read_with_row_id(spark, f"{sf001}/campaign_spend.parquet")
+    df, rid = adjustments.with_row_id(spark.read.parquet(f"{sf001}/campaign_spend.parquet"))
     pairs = adjustments.perturb_costs(df.withColumnRenamed("total_cost", "orig").withColumn(
         "total_cost", F.col("orig")), rid, 1234).collect()
     for r in pairs:
@@ -77,7 +77,7 @@ def test_revenue_perturbation_uses_whole_percents(spark, sf001):
     out = adjustments.perturb_revenue(spark, sf001)
     src = spark.read.parquet(f"{sf001}/monthly_revenue.parquet")
     assert out.count() == src.count()
-    df, rid = adjustments.read_with_row_id(spark, f"{sf001}/monthly_revenue.parquet")
+    df, rid = adjustments.with_row_id(spark.read.parquet(f"{sf001}/monthly_revenue.parquet"))
     rows = adjustments.perturb_revenue_rows(df.withColumn("orig", F.col("revenue")), rid, 1234).collect()
     for r in rows:
         if r.orig is None or r.orig == 0:
@@ -169,3 +169,34 @@ def test_table_changes_between_snapshots(spark):
     got = sorted((r.row_id, r.action, r.is_update, r.v) for r in table_changes(before, after, "k").collect())
     assert got == [(2, "DELETE", True, 1.0), (2, "INSERT", True, 5.0), (3, "DELETE", False, 2.0),
                    (4, "INSERT", False, 3.0)]  # key 1 is unchanged (NULL equals NULL)
+
+
+def test_perturbation_ignores_file_layout_and_draws_per_repeated_row(spark, sf001, scratch):
+    rows = spark.read.parquet(f"{sf001}/campaign_spend.parquet")
+    repeated = rows.unionByName(rows.where("channel = 'video' AND total_cost > 1000").limit(1).crossJoin(
+        spark.range(40).select()))
+    for name, files in (("one", 1), ("five", 5)):
+        repeated.repartition(files).write.parquet(f"{scratch}/layout/{name}/campaign_spend.parquet")
+    one, five = (adjustments.perturb_campaign_costs(spark, f"{scratch}/layout/{name}", table=f"perturbed_{name}")
+                 for name in ("one", "five"))
+    assert one.count() == repeated.count()
+    assert one.exceptAll(five).count() == 0 and five.exceptAll(one).count() == 0
+    most = one.groupBy([c for c in one.columns if c != "total_cost"]).agg(
+        F.count("*").alias("n"), F.count_distinct("total_cost").alias("costs")).orderBy(F.desc("n")).first()
+    assert most.n >= 41 and most.costs > 5
+
+
+def test_integer_rounding_is_exact_for_large_costs(spark):
+    from spendcast.operators.updates import scale_by_random_percent
+
+    row = spark.createDataFrame([(90_000_000_000_000_051, "x")], "cost long, k string")
+    scaled = scale_by_random_percent(F.col("cost"), F.col("k"), {"x": (1, 1)}, 1, "t", F.col("k"), integral=True)
+    assert row.select(scaled).first()[0] == (90_000_000_000_000_051 * 101 + 50) // 100
+
+
+def test_stamp_names_the_target_namespace(spark, sf001, scratch):
+    from spendcast.sources import ingest
+
+    spark.sql("CREATE DATABASE IF NOT EXISTS other_db")
+    row = ingest.load_audit_stamp(spark, sf001, table="other_db.loads").first()
+    assert row.namespace == "other_db" and row.catalog == "spark_catalog"
