@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from spendcast.llm.words import LETTER_CLASSES, hash_words, mix, text_slices
@@ -26,8 +27,9 @@ _TABLE = 1 << 16
 @dataclass(frozen=True)
 class DecontaminationSettings:
     """``edit_share``: edited words allowed per item word. Sampled walks start every ``spacing``
-    item words and take up to ``steps`` steps, the first of which is always sampled. Items are searched ``block_items`` at a time, each
-    block in a pass over the documents, so a task's memory does not grow with the benchmark."""
+    item words and take up to ``steps`` steps, the first of which is always sampled. Items are
+    searched ``block_items`` at a time, each block in a pass over the documents, so a task's memory
+    does not grow with the benchmark."""
 
     edit_share: float = 0.2
     trials: int = 5
@@ -150,7 +152,7 @@ def find_passages(words: np.ndarray, firsts: np.ndarray, items: list[np.ndarray]
 def item_words(texts: list[str | None]) -> list[np.ndarray]:
     """Word hashes of each text; none for null and blank texts."""
     found = []
-    for _, raw, offsets in text_slices(pa.array(texts, pa.string())):
+    for _, raw, offsets in text_slices(pc.utf8_lower(pa.array(texts, pa.string()))):
         words, firsts = hash_words(raw, offsets, LETTER_CLASSES)
         found += [words[firsts[i]:firsts[i + 1]] for i in range(len(offsets) - 1)]
     return found
@@ -177,7 +179,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "d
 
         def search_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for first, raw, offsets in text_slices(batch.column(1)):
+                for first, raw, offsets in text_slices(pc.utf8_lower(batch.column(1))):
                     words, firsts = hash_words(raw, offsets, LETTER_CLASSES)
                     matches = find_passages(words, firsts, items, trials, settings)
                     if matches:

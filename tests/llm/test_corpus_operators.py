@@ -127,6 +127,8 @@ def test_benchmark_passages_with_edits(frame):
         assert {(r.doc_id, r.edits) for r in found} >= {(0, 0), (1, 3)}
         assert next(r.first_word for r in found if r.doc_id == 0) == 50
     assert benchmark_matches(docs, benchmark.limit(0)).count() == 0
+    accented = frame([(1, "x y NIÑO ÉTÉ ÜBER z")], "doc_id long, text string")
+    assert benchmark_matches(accented, frame([(1, "niño été über")], "item_id int, text string")).count() == 1
     assert passage_edits(np.array([1, 2, 3]), np.array([9, 1, 3, 9])) == (1, 3)
 
 
