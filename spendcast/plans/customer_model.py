@@ -1,22 +1,22 @@
 """Customer-value model: split, impute, scale, encode, boosted trees, scoring.
 
 Everything runs as Spark jobs: statistics are aggregates (the exact median of a feature
-keeps one count per distinct value, and birth years and dependent counts have few), the
-encoders are MLlib estimators, and the trees are MLlib's distributed gradient boosting.
-Preprocessing and trees are saved together as one ``PipelineModel``.
+keeps one count per distinct value, and birth years and dependent counts have few), and trees
+grow from one aggregate per level. Preprocessing and trees are saved together as one
+``PipelineModel``.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendcast.functions.columns import seeded_unit
+from spendcast.operators.boosting import fit_boosted_trees
 from spendcast.operators.joins import broadcast_if_small
 from spendcast.operators.ranking import sorted_positions
 from spendcast.operators.reshape import unpivot_columns
@@ -38,7 +38,6 @@ class BoostingSettings:
     trees: int = 100
     depth: int = 6
     learning_rate: float = 0.3
-    seed: int = 82
 
 
 def random_split(features: DataFrame, *, test_weight: float = 0.2, seed: int = 82,
@@ -139,24 +138,15 @@ def one_hot_customer_features(spark: SparkSession, source_dir: str, *,
                               features: DataFrame | None = None) -> DataFrame:
     """Category positions of the five categorical customer features, for one-hot encoding."""
     ensure_rdd_checkpoint_dir(spark)
-    return category_positions(feature_input(spark, source_dir, features), CATEGORICAL_FEATURES)
-
-
-def customer_value_pipeline(train: DataFrame, settings: BoostingSettings) -> Pipeline:
-    """Imputation and scaling fixed from the training rows, then encoders and boosted trees."""
-    stats = numeric_statistics(train)
-    index_cols = [f"{c}_index" for c in CATEGORICAL_FEATURES]
-    vector_cols = [f"{c}_vector" for c in CATEGORICAL_FEATURES]
-    return Pipeline(stages=[
-        SQLTransformer(statement=imputation_sql(stats, scale=True)),
-        StringIndexer(inputCols=CATEGORICAL_FEATURES, outputCols=index_cols, handleInvalid="keep",
-                      stringOrderType="alphabetAsc"),
-        OneHotEncoder(inputCols=index_cols, outputCols=vector_cols, dropLast=True),
-        VectorAssembler(inputCols=[*SCALED_NAMES.values(), *vector_cols], outputCol="features"),
-        GBTRegressor(featuresCol="features", labelCol="label", predictionCol="prediction",
-                     lossType="squared", maxIter=settings.trees, maxDepth=settings.depth,
-                     stepSize=settings.learning_rate, seed=settings.seed, checkpointInterval=10),
-    ])
+    return category_positions(feature_input(spark, source_dir, features).checkpoint(), CATEGORICAL_FEATURES)
+
+
+def fit_customer_value(train: DataFrame, settings: BoostingSettings) -> PipelineModel:
+    """Imputation, scaling and boosted trees fitted on the training rows, as one pipeline."""
+    prepare = SQLTransformer(statement=imputation_sql(numeric_statistics(train), scale=True))
+    model = fit_boosted_trees(prepare.transform(train), "label", list(SCALED_NAMES.values()), CATEGORICAL_FEATURES,
+                              trees=settings.trees, depth=settings.depth, rate=settings.learning_rate)
+    return PipelineModel(stages=[prepare, SQLTransformer(statement=f"SELECT *, {model.sql()} AS prediction FROM __THIS__")])
 
 
 def _error_report(scored: DataFrame, train_mean: float) -> dict:
@@ -181,7 +171,7 @@ def train_customer_value(spark: SparkSession, source_dir: str, *, test_weight: f
     split = split.where(F.col("total_sales").isNotNull()).checkpoint()
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
-    fitted = customer_value_pipeline(train, settings).fit(train)
+    fitted = fit_customer_value(train, settings)
     fitted.write().overwrite().save(path or model_path(spark, "customer_value", source_dir))
     train_mean = float(train.agg(F.avg(F.col("total_sales").cast("double"))).collect()[0][0])
     test_report = _error_report(fitted.transform(test), train_mean)
@@ -270,7 +260,8 @@ def customer_model_error_by_segment(spark: SparkSession, source_dir: str, *, tes
     """
     model = load_or_train_customer_model(spark, source_dir, path)
     split = random_split(feature_input(spark, source_dir, features), test_weight=test_weight, seed=seed)
-    split = split.where(F.col("total_sales").isNotNull())
+    ensure_rdd_checkpoint_dir(spark)
+    split = split.where(F.col("total_sales").isNotNull()).checkpoint()
     train_mean = split.where(F.col("split") == "train").agg(F.avg(F.col("total_sales").cast("double"))).collect()[0][0]
     scored = model.transform(split.where(F.col("split") == "test"))
     err = F.col("prediction") - F.col("label")

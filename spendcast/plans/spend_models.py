@@ -180,7 +180,8 @@ SELECT year, month, CASE WHEN r <= CEIL(n * 0.2) THEN 'test' ELSE 'train' END AS
 def revenue_holdout_split(spark: SparkSession, source_dir: str, *, seed: int = 42,
                           test_share: float = 0.2) -> DataFrame:
     """Complete revenue months labeled 'train' or 'test' with an exact, repeatable 20% test share."""
-    rows = REVENUE_MODEL.rows(spark, source_dir)
+    ensure_rdd_checkpoint_dir(spark)
+    rows = REVENUE_MODEL.rows(spark, source_dir).checkpoint()
     return split_months(rows, seed=seed, test_share=test_share).select("year", "month", "split")
 
 
