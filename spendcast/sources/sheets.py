@@ -7,20 +7,22 @@ spaces and empty cells are values, never NULL. Lines whose cell count differs fr
 sheet's column count are rejected and reported; so are append pastes for a sheet that was
 never created or that predate its creation.
 
-Sheets are stored in long form, one row per (line, column), partitioned by sheet: that keeps
-any number of sheets with any headers in one table, and ``sheet_table`` gives one sheet as a
-wide all-string table named by its header. Everything is a Spark job over all pastes at
-once; no sheet is handled alone on the driver.
+Sheets are stored in long form, one row per (line, column), sorted by sheet: one job writes any
+number of sheets with any headers. Each sheet is also defined in the catalog as ``sheet_<id>``, an
+all-string table with the columns of its header; no sheet needs a job of its own.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from itertools import groupby
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendcast.operators.joins import broadcast_if_small
 from spendcast.sources.sinks import replace_table
-from spendcast.sources.tables import ensure_rdd_checkpoint_dir, read_table
+from spendcast.sources.tables import ensure_rdd_checkpoint_dir, path_exists, read_table, source_tag, table_location
 
 CELL_SCHEMA = ["sheet_id", "paste_id", "line_no", "col_pos", "col_name", "value"]
 
@@ -110,16 +112,21 @@ def _rejected(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNotNull()).select("sheet_id", "paste_id", "line_no", "line", "reason")
 
 
-def sheet_cells_after_create(pasted: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Accepted cells of every sheet's create paste, and the rejected lines."""
-    lines = clean_lines(pasted)
+def _clean_once(pasted: DataFrame) -> DataFrame:
+    ensure_rdd_checkpoint_dir(pasted.sparkSession)
+    return clean_lines(pasted).checkpoint()
+
+
+def sheet_cells_after_create(pasted: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Accepted cells of every sheet's create paste, its header, and the rejected lines."""
+    lines = _clean_once(pasted)
     checked, head, _ = created_lines(lines)
-    return _explode(checked.where(F.col("reason").isNull()), head), _rejected(checked)
+    return _explode(checked.where(F.col("reason").isNull()), head), head, _rejected(checked)
 
 
 def sheet_lines_after_append(pasted: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """Accepted lines (created and appended), header, rejected lines and rejected pastes."""
-    lines = clean_lines(pasted)
+    lines = _clean_once(pasted)
     checked_create, head, created = created_lines(lines)
     checked_append, rejected_pastes = appended_lines(lines, created, head)
     checked = checked_create.unionByName(checked_append)
@@ -127,31 +134,75 @@ def sheet_lines_after_append(pasted: DataFrame) -> tuple[DataFrame, DataFrame, D
     return accepted, head, _rejected(checked), rejected_pastes
 
 
-def sheet_table(cells: DataFrame, sheet_id: int, column_names: list[str]) -> DataFrame:
-    """One sheet as a wide all-string table, one row per accepted line, named by its header."""
-    one = cells.where(F.col("sheet_id") == sheet_id)
-    wide = one.groupBy("paste_id", "line_no").pivot("col_pos", list(range(1, len(column_names) + 1))).agg(
-        F.first("value"))
-    return wide.select("paste_id", "line_no", *[F.col(str(i + 1)).alias(n) for i, n in enumerate(column_names)])
+def column_names(names: Iterable[str]) -> list[str]:
+    """Header names made usable as column names: empty ones are numbered, repeated ones get a suffix."""
+    used: set[str] = set()
+    result = []
+    for place, name in enumerate(names, 1):
+        base = name or f"column_{place}"
+        unique, copy = base, 1
+        while unique.lower() in used:
+            copy += 1
+            unique = f"{base}_{copy}"
+        used.add(unique.lower())
+        result.append(unique)
+    return result
+
+
+def define_sheets(head: DataFrame, table: str) -> None:
+    """Define ``sheet_<id>`` over the stored cells of ``table`` for every sheet of ``head``.
+
+    Headers are read a partition at a time, and a definition runs no job.
+    """
+    spark = head.sparkSession
+    ordered = head.where(F.col("sheet_id").isNotNull()).orderBy("sheet_id", "col_pos")
+    for sheet_id, columns in groupby(ordered.toLocalIterator(), key=lambda r: r.sheet_id):
+        quoted = [name.replace("`", "``") for name in column_names(c.col_name for c in columns)]
+        cells = ", ".join(f"max(CASE WHEN col_pos = {k} THEN value END) AS `{name}`" for k, name in enumerate(quoted, 1))
+        spark.sql(f"CREATE OR REPLACE VIEW sheet_{sheet_id} AS SELECT {cells} FROM {table} "
+                  f"WHERE sheet_id = {sheet_id} GROUP BY paste_id, line_no")
+
+
+def _cells_location(spark: SparkSession, source_dir: str, table: str) -> str:
+    return f"{table_location(spark, table)}/{source_tag(source_dir)}"
+
+
+def _store_cells(cells: DataFrame, head: DataFrame, source_dir: str, table: str, mode: str) -> DataFrame:
+    """Write cells to the folder of their source, show it as ``table``, and define its sheets."""
+    spark = cells.sparkSession
+    location = _cells_location(spark, source_dir, table)
+    cells.hint("rebalance", "sheet_id").sortWithinPartitions("sheet_id").write.mode(mode).parquet(location)
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.catalog.createTable(table, path=location, source="parquet", schema=cells.schema)
+    define_sheets(head, table)
+    return spark.table(table).select(*CELL_SCHEMA)
 
 
 def sheet_create(spark: SparkSession, source_dir: str, *, table: str = "sheet_cells",
                  rejected_table: str = "sheet_rejected_lines") -> DataFrame:
     """Each sheet's create paste as string cells; rejected lines are kept with their reason."""
-    cells, rejected = sheet_cells_after_create(read_table(spark, source_dir, "pasted_lines"))
+    cells, head, rejected = sheet_cells_after_create(read_table(spark, source_dir, "pasted_lines"))
     replace_table(rejected, rejected_table)
-    return replace_table(cells, table, partition_by=["sheet_id"])
+    return _store_cells(cells, head, source_dir, table, "overwrite")
 
 
 def sheet_append(spark: SparkSession, source_dir: str, *, table: str = "sheet_cells",
                  rejected_lines_table: str = "sheet_rejected_lines",
                  rejected_pastes_table: str = "sheet_rejected_pastes") -> DataFrame:
-    """Created and appended cells of all sheets; rejected lines and pastes are reported as tables."""
+    """All sheets after their append pastes; rejected lines and pastes are reported as tables.
+
+    Only pastes that the table does not hold yet are written, so a second run adds nothing. Sheets
+    that were not created before are created in the same write.
+    """
     accepted, head, rejected_lines, rejected_pastes = sheet_lines_after_append(
         read_table(spark, source_dir, "pasted_lines"))
     replace_table(rejected_lines, rejected_lines_table)
     replace_table(rejected_pastes, rejected_pastes_table)
-    return replace_table(_explode(accepted, head), table, partition_by=["sheet_id"])
+    location = _cells_location(spark, source_dir, table)
+    if path_exists(spark, f"{location}/_SUCCESS"):
+        stored = spark.read.parquet(location).select("paste_id").distinct().checkpoint()
+        accepted = accepted.join(stored, "paste_id", "left_anti")
+    return _store_cells(_explode(accepted, head), head, source_dir, table, "append")
 
 
 def sheet_quality(accepted: DataFrame, head: DataFrame) -> DataFrame:

@@ -46,5 +46,22 @@ def test_edge_cases(spark):
     assert {r.paste_id for r in rejected_pastes.collect()} == {3, 4}
     report = {r.col_pos: r for r in sheets.sheet_quality(accepted, head).collect()}
     assert report[1].n_rows == 3 and report[1].zeros == 0 and report[2].blanks == 1
-    wide = sheets.sheet_table(sheets._explode(accepted, head), 1, ["a", "b"]).collect()
-    assert sorted((r.a, r.b) for r in wide) == [("", " "), ("0", "0"), ("a", "b")]
+
+
+def test_sheets_are_tables_and_appends_add_only_new_pastes(spark, tmp_path):
+    day = dt.datetime(2024, 1, 1)
+    # Made-up pastes; the second sheet has a repeated and an empty header name.
+    create = [(1, 1, "create", day, 0, "a\tb"), (1, 1, "create", day, 1, "\t "), (1, 1, "create", day, 2, "x\ty"),
+              (2, 2, "create", day, 0, "n`\tN`\t"), (2, 2, "create", day, 1, "1\t2\t3")]
+    append = [(3, 1, "append", dt.datetime(2024, 1, 2), k, "0\t0") for k in range(2)]
+    schema = "paste_id long, sheet_id long, action string, pasted_at timestamp, line_no int, line string"
+    folder = f"{tmp_path}/pasted_lines.parquet"
+    spark.createDataFrame(create, schema).write.parquet(folder)
+    sheets.sheet_create(spark, str(tmp_path))
+    first = spark.table("sheet_1")
+    assert first.columns == ["a", "b"] and sorted(map(tuple, first.collect())) == [("", " "), ("x", "y")]
+    assert spark.table("sheet_2").columns == ["n`", "N`_2", "column_3"]
+    spark.createDataFrame(append, schema).write.mode("append").parquet(folder)
+    for _ in range(2):
+        assert sheets.sheet_append(spark, str(tmp_path)).count() == 11
+        assert sorted(map(tuple, spark.table("sheet_1").collect())) == [("", " "), ("0", "0"), ("0", "0"), ("x", "y")]
