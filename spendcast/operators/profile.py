@@ -4,7 +4,7 @@
   aggregate over the wide table.
 * Duplicate rows: one grouping by every column.
 * Distinct values, most frequent value and quartiles: a value-frequency table
-  ``(column, value, count)`` built by one grouping of the table in long form.
+  ``(column, value, count)`` built by grouping each column by its own values.
 * Exact quartiles (linear interpolation at ``q·(count-1)``) come from that table through
   equal-width histograms (``2^14`` buckets), refined inside the bucket that holds a wanted
   rank until it has at most 200,000 distinct values; only such buckets are ever sorted, so
@@ -16,6 +16,7 @@ Only per-column results (a handful of rows per column) reach the driver.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -49,14 +50,18 @@ def _is_float(dtype: T.DataType) -> bool:
 
 
 def value_frequencies(df: DataFrame) -> DataFrame:
-    """``(pos, value, cnt)``: how often each non-missing value occurs in each column (pos 1-based)."""
-    cells = []
+    """``(pos, value, cnt)``: how often each non-missing value occurs in each column (pos 1-based).
+
+    Each column is grouped by its own typed values, so a scan reads that column alone and only
+    distinct values become text.
+    """
+    counted = []
     for i, f in enumerate(df.schema.fields, start=1):
         c = F.col(f"`{f.name}`")
-        value = F.when(~F.isnan(c), c.cast("string")) if _is_float(f.dataType) else c.cast("string")
-        cells.append(F.struct(F.lit(i).alias("pos"), value.alias("value")))
-    long = df.select(F.explode(F.array(*cells)).alias("cell")).select("cell.pos", "cell.value")
-    return long.where(F.col("value").isNotNull()).groupBy("pos", "value").agg(F.count(F.lit(1)).alias("cnt"))
+        present = c.isNotNull() & ~F.isnan(c) if _is_float(f.dataType) else c.isNotNull()
+        values = df.where(present).groupBy(c.alias("value")).agg(F.count(F.lit(1)).alias("cnt"))
+        counted.append(values.select(F.lit(i).alias("pos"), F.col("value").cast("string").alias("value"), "cnt"))
+    return reduce(DataFrame.unionByName, counted)
 
 
 def exact_quantiles(freq: DataFrame, ranges: dict[int, tuple[float, float, int]],
