@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_type
 
 from spendcast.llm.words import LETTER_CLASSES, hash_words, mix, text_slices
 from spendcast.sources.tables import read_table
@@ -174,7 +175,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "d
     found, block = None, []
 
     def search(rows: list) -> DataFrame:
-        items, ids = item_words([r[1] for r in rows]), pa.array([r[0] for r in rows])
+        items, ids = item_words([r[1] for r in rows]), pa.array([r[0] for r in rows], to_arrow_type(item_type))
         trials = build_trials(items, settings)
 
         def search_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

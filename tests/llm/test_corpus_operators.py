@@ -123,7 +123,7 @@ def test_benchmark_passages_with_edits(frame):
     benchmark = frame([*enumerate(items), (7, None), (8, " "), (9, items[1])], "item_id int, text string")
     for block in (20_000, 3):
         found = benchmark_matches(docs, benchmark, settings=DecontaminationSettings(block_items=block)).collect()
-        assert {(r.doc_id, r.item_id) for r in found} == {(0, 0), (1, 0), (2, 1), (2, 9), (7, 2), (8, 3)}
+        assert {(r.doc_id, r.item_id) for r in found} == {(0, 0), (1, 0), (2, 1), (2, 9), (7, 2), (8, 3), (8, 4)}  # item 4 is a word of item 3
         assert {(r.doc_id, r.edits) for r in found} >= {(0, 0), (1, 3)}
         assert next(r.first_word for r in found if r.doc_id == 0) == 50
     assert benchmark_matches(docs, benchmark.limit(0)).count() == 0
