@@ -9,14 +9,13 @@ that fails midway leaves the previous contents in place.
 from __future__ import annotations
 
 import datetime as _dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spendcast.sources.sinks import append_table
-from spendcast.sources.tables import read_table, table_location
+from spendcast.sources.tables import new_version, read_table
 
 # Declared layout of the typed campaign spend table.
 CAMPAIGN_SPEND_DDL = (
@@ -72,8 +71,7 @@ def load_typed_table(df: DataFrame, table: str, ddl: str) -> DataFrame:
     spark = df.sparkSession
     check_load(df, ddl)
     typed = df.select(*[F.col(f"`{n}`").cast(t).alias(n) for n, t, _ in _declared(ddl)])
-    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
-    folder = f"{table_location(spark, table)}/load-{stamp}-{uuid.uuid4().hex[:8]}"
+    folder = new_version(spark, table)
     typed.write.mode("errorifexists").parquet(folder)
     if spark.catalog.tableExists(table):
         spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")

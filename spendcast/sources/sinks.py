@@ -1,8 +1,8 @@
 """Writing results as catalog tables.
 
-Tables are external Parquet tables at ``<warehouse>/<name>``, so a later session (with its own
-catalog) can replace or extend them. A replaced table is written in one job; readers get the
-new rows by name afterwards.
+Tables are external Parquet tables under ``<warehouse>/<name>``. A replaced table is written to a
+new folder there in one job; readers get the new rows by name once it is complete. Tables that
+only grow keep one folder, which later sessions with their own catalog extend.
 
 Upserted tables (streaming results keyed by a business key) are kept as a log of per-batch
 folders ``batch_id=<n>``. A replayed batch overwrites its own folder, so replays change
@@ -19,18 +19,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spendcast.sources.tables import list_subfolders, path_exists, table_location
+from spendcast.sources.tables import list_subfolders, new_version, path_exists, table_location
 
 
-def replace_table(df: DataFrame, name: str, *, path: str | None = None,
-                  partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``df`` as table ``name``, replacing earlier contents; return the table."""
+def replace_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as table ``name``, replacing earlier contents; return the table.
+
+    The rows go to a folder of their own, and the table is pointed at it once they are complete,
+    so a job that fails midway leaves the earlier contents in place.
+    """
     spark = df.sparkSession
-    location = path or table_location(spark, name)
-    writer = df.write.mode("overwrite").option("path", location)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
+    folder = new_version(spark, name)
+    df.write.parquet(folder)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.catalog.createTable(name, path=folder, source="parquet", schema=df.schema)
     return spark.table(name).select(*df.columns)
 
 

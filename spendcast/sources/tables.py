@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -66,6 +68,15 @@ def table_location(spark: SparkSession, name: str) -> str:
     return f"{warehouse_dir(spark)}/{name}"
 
 
+def new_version(spark: SparkSession, name: str) -> str:
+    """A folder not used before for the next contents of table ``name``.
+
+    Replaced contents stay in their own folder, so readers of them can finish.
+    """
+    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
+    return f"{table_location(spark, name)}/load-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
 def model_path(spark: SparkSession, name: str, source_dir: str) -> str:
     """Where the model ``name`` trained from ``source_dir`` is kept."""
     return f"{warehouse_dir(spark)}/_models/{name}/{source_tag(source_dir)}"
