@@ -6,7 +6,7 @@ the join with monthly leads, so joins run on month-grained inputs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendcast.functions.columns import (
@@ -18,7 +18,7 @@ from spendcast.functions.columns import (
     winter_adjusted_exact,
 )
 from spendcast.functions.sql_text import ratio6_sql
-from spendcast.operators.reshape import pivot_sums
+from spendcast.operators.reshape import pivot_sums, unpivot_columns
 from spendcast.sources.sinks import replace_table
 from spendcast.sources.tables import read_table
 
@@ -163,3 +163,73 @@ def leads_by_account_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly cost per paid lead channel and leads for each account."""
     return leads_by_account_rows(read_table(spark, source_dir, "daily_spend"),
                                  read_table(spark, source_dir, "leads_summary"))
+
+
+def channel_share_rows(daily: DataFrame, leads: DataFrame) -> DataFrame:
+    """Per month and paid channel: cost, its share of the month's paid cost, and the month's leads."""
+    keys = ["year", "month"]
+    spend = pivot_sums(_dated(daily), keys, F.col("channel"), F.col("dailycost"),
+                       {stored: stored for stored in PAID_LEAD_CHANNELS}, fill=0, cast="bigint")
+    months = spend.join(leads_totals(leads, keys), keys, "inner").withColumn(
+        "paid_cost", sum((F.col(c) for c in PAID_LEAD_CHANNELS), F.lit(0)))
+    long = unpivot_columns(months, [*keys, "leads", "paid_cost"], list(PAID_LEAD_CHANNELS), "channel", "total_cost")
+    share = F.when(F.col("paid_cost") == 0, 0.0).otherwise(F.col("total_cost") / F.col("paid_cost"))
+    return long.select(*keys, "channel", "total_cost", share.alias("cost_share"), "leads")
+
+
+LEADS_CHANNEL_SHARE_SQL = f"""
+WITH months AS (SELECT DISTINCT year(date) AS year, month(date) AS month FROM daily_spend WHERE date IS NOT NULL),
+lead AS (SELECT year, month, CAST(COALESCE(SUM(leads), 0) AS BIGINT) AS leads FROM leads_summary GROUP BY 1, 2),
+channels AS (SELECT unnest([{", ".join(f"'{c}'" for c in PAID_LEAD_CHANNELS)}]) AS channel),
+cost AS (SELECT year(date) AS year, month(date) AS month, channel, SUM(dailycost) AS cost
+         FROM daily_spend GROUP BY 1, 2, 3),
+r AS (SELECT months.year, months.month, channels.channel, CAST(COALESCE(cost.cost, 0) AS BIGINT) AS total_cost, lead.leads
+      FROM months JOIN lead USING (year, month) CROSS JOIN channels LEFT JOIN cost USING (year, month, channel))
+SELECT year, month, channel, total_cost,
+       COALESCE(total_cost / NULLIF(SUM(total_cost) OVER (PARTITION BY year, month), 0), 0) AS cost_share, leads
+FROM r
+"""
+
+
+def leads_channel_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each paid lead channel's share of the month's paid cost, beside the month's leads."""
+    return channel_share_rows(read_table(spark, source_dir, "daily_spend"),
+                              read_table(spark, source_dir, "leads_summary"))
+
+
+def unusual_days(daily: DataFrame, *, window: int = 28, minimum: int = 14, k: float = 4.0) -> DataFrame:
+    """Days whose cost is more than ``k`` deviations off the mean of the days before them.
+
+    A day is compared with the latest ``window`` earlier days of its account and channel that have a
+    cost, and not judged below ``minimum`` of them. Rows are summed per day first, so a window
+    holds days and not deliveries. Sums are exact, so a constant cost has a deviation of exactly 0.
+    """
+    known = daily.where("channel IS NOT NULL AND date IS NOT NULL AND dailycost IS NOT NULL")
+    days = known.groupBy("account_id", "channel", "date").agg(F.sum("dailycost").alias("daily_cost"))
+    before = Window.partitionBy("account_id", "channel").orderBy("date").rowsBetween(-window, -1)
+    cost = F.col("daily_cost").cast("decimal(19,0)")
+    judged = days.withColumns({"n": F.count(F.lit(1)).over(before), "total": F.sum(cost).over(before),
+                               "squares": F.sum(cost * cost).over(before)}).where(F.col("n") >= minimum)
+    count = F.col("n").cast("decimal(9,0)")
+    spread = (count * F.col("squares") - F.col("total") * F.col("total")).cast("double")
+    off = (count * cost - F.col("total")).cast("double")
+    return judged.where(off * off > k * k * spread).select(
+        "account_id", "channel", "date", "daily_cost", (F.col("total").cast("double") / F.col("n")).alias("expected_cost"),
+        (F.sqrt(spread) / F.col("n")).alias("deviation"))
+
+
+DAILY_SPEND_ANOMALIES_SQL = """
+WITH days AS (
+  SELECT account_id, channel, date, CAST(SUM(dailycost) AS HUGEINT) AS cost FROM daily_spend
+  WHERE channel IS NOT NULL AND date IS NOT NULL AND dailycost IS NOT NULL GROUP BY 1, 2, 3),
+w AS (SELECT *, COUNT(*) OVER before AS n, SUM(cost) OVER before AS total, SUM(cost * cost) OVER before AS squares
+      FROM days WINDOW before AS (PARTITION BY account_id, channel ORDER BY date ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING))
+SELECT account_id, channel, date, CAST(cost AS BIGINT) AS daily_cost, total / n AS expected_cost,
+       sqrt(n * squares - total * total) / n AS deviation
+FROM w WHERE n >= 14 AND (n * cost - total) * (n * cost - total) > 16 * (n * squares - total * total)
+"""
+
+
+def daily_spend_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days on which an account's cost on a channel is far off its recent level, such as entry errors."""
+    return unusual_days(read_table(spark, source_dir, "daily_spend"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendcast.functions.columns import (
@@ -233,6 +233,24 @@ def score_revenue_budgets(spark: SparkSession, source_dir: str, *, table: str =
     return replace_table(scored, table)
 
 
+def best_revenue_budgets(spark: SparkSession, source_dir: str, *, k: int = 10) -> DataFrame:
+    """Per season, the ``k`` candidate budgets whose predicted revenue exceeds their cost the most.
+
+    Seasons are read without outer spaces and letter case; budgets without a known season or with a
+    missing amount are left out. Spark keeps only ``k`` rows per season and task before the shuffle.
+    """
+    model = train_spend_model(spark, source_dir, REVENUE_MODEL).model
+    budgets = read_table(spark, source_dir, "budget_allocations").select(
+        "scenario_id", F.lower(F.trim("season")).alias("season"), *REVENUE_CHANNELS)
+    known = budgets.where(F.col("season").isin("winter", "spring", "summer", "fall")).dropna(subset=list(REVENUE_CHANNELS))
+    scored = known.distinct().withColumn("total_budget", sum((F.col(c) for c in REVENUE_CHANNELS), F.lit(0)).cast("bigint"))
+    scored = scored.withColumn("predicted_revenue", F.abs(model.prediction()))
+    scored = scored.withColumn("net_return", F.col("predicted_revenue") - F.col("total_budget"))
+    best = Window.partitionBy("season").orderBy(F.desc("net_return"), "scenario_id")
+    return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
+        "season", "rank", "scenario_id", *REVENUE_CHANNELS, "total_budget", "predicted_revenue", "net_return")
+
+
 def score_revenue_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Prediction beside actual revenue for every complete month, with the residual."""
     trained = train_spend_model(spark, source_dir, REVENUE_MODEL)

@@ -149,17 +149,20 @@ def column_names(names: Iterable[str]) -> list[str]:
     return result
 
 
-def define_sheets(head: DataFrame, table: str) -> None:
-    """Define ``sheet_<id>`` over the stored cells of ``table`` for every sheet of ``head``.
+def define_sheets(head: DataFrame, table: str, suffix: str = "") -> None:
+    """Define ``sheet_<id><suffix>`` over the stored cells of ``table`` for every sheet of ``head``.
 
-    Headers are read a partition at a time, and a definition runs no job.
+    ``stored_in`` of ``head`` names the column of ``table`` that holds a sheet column's cells. Headers
+    are read a partition at a time, and a definition runs no job.
     """
     spark = head.sparkSession
     ordered = head.where(F.col("sheet_id").isNotNull()).orderBy("sheet_id", "col_pos")
     for sheet_id, columns in groupby(ordered.toLocalIterator(), key=lambda r: r.sheet_id):
+        columns = list(columns)
         quoted = [name.replace("`", "``") for name in column_names(c.col_name for c in columns)]
-        cells = ", ".join(f"max(CASE WHEN col_pos = {k} THEN value END) AS `{name}`" for k, name in enumerate(quoted, 1))
-        spark.sql(f"CREATE OR REPLACE VIEW sheet_{sheet_id} AS SELECT {cells} FROM {table} "
+        cells = ", ".join(f"max(CASE WHEN col_pos = {c.col_pos} THEN {c.stored_in} END) AS `{name}`"
+                          for c, name in zip(columns, quoted))
+        spark.sql(f"CREATE OR REPLACE VIEW sheet_{sheet_id}{suffix} AS SELECT {cells} FROM {table} "
                   f"WHERE sheet_id = {sheet_id} GROUP BY paste_id, line_no")
 
 
@@ -174,7 +177,7 @@ def _store_cells(cells: DataFrame, head: DataFrame, source_dir: str, table: str,
     cells.hint("rebalance", "sheet_id").sortWithinPartitions("sheet_id").write.mode(mode).parquet(location)
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     spark.catalog.createTable(table, path=location, source="parquet", schema=cells.schema)
-    define_sheets(head, table)
+    define_sheets(head.withColumn("stored_in", F.lit("value")), table)
     return spark.table(table).select(*CELL_SCHEMA)
 
 
@@ -243,6 +246,40 @@ def sheet_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return sheet_quality(accepted, head)
 
 
+# An optional minus, digits plain or in comma groups of three without a needless leading zero, and decimals.
+NUMBER = "^-?(0|[1-9][0-9]*|[1-9][0-9]{0,2}(,[0-9]{3})+)([.][0-9]+)?$"
+
+
+def typed_cells(accepted: DataFrame, head: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Cells with the type of their column, and the type of every sheet column.
+
+    A column is a number column if it has cells that are not blank and all of these are numbers; one
+    other cell makes it text. Lines that repeat their sheet's header are left out.
+    """
+    names = head.groupBy("sheet_id").agg(F.sort_array(F.collect_list(F.struct("col_pos", "col_name"))).alias("names"))
+    lines = accepted.join(_small_side(names), "sheet_id").where(F.col("cells") != F.col("names.col_name")).drop("names")
+    cells = _explode(lines, head).withColumn("trimmed", F.trim("value")).checkpoint()
+    filled = F.col("trimmed") != ""
+    types = cells.groupBy("sheet_id", "col_pos").agg(
+        F.when(F.bool_and(F.when(filled, F.col("trimmed").rlike(NUMBER))), "number").otherwise("text").alias("col_type"))
+    number = F.col("col_type") == "number"
+    typed = cells.join(_small_side(types), ["sheet_id", "col_pos"]).select(
+        "sheet_id", "paste_id", "line_no", "col_pos", "col_name", "col_type",
+        F.when(number & filled, F.regexp_replace("trimmed", ",", "")).try_cast("double").alias("number_value"),
+        F.when(~number, F.col("value")).alias("text_value"))
+    return typed, head.join(types, ["sheet_id", "col_pos"], "left")
+
+
+def sheet_typed_tables(spark: SparkSession, source_dir: str, *, table: str = "sheet_typed_cells") -> DataFrame:
+    """All sheets with typed columns, each defined in the catalog as ``sheet_<id>_typed``."""
+    accepted, head, _, _ = sheet_lines_after_append(read_table(spark, source_dir, "pasted_lines"))
+    typed, columns = typed_cells(accepted, head)
+    stored = replace_table(typed, table)
+    stored_in = F.when(F.col("col_type") == "number", "number_value").otherwise("text_value")
+    define_sheets(columns.withColumn("stored_in", stored_in), table, "_typed")
+    return stored
+
+
 _SHEET_LINES_SQL = """
 WITH l AS (
   SELECT DISTINCT ON (paste_id, line_no) paste_id, line_no, sheet_id, action, pasted_at,
@@ -300,3 +337,16 @@ SELECT cols.sheet_id, cols.col_pos, cols.col_name, COALESCE(shape.n_rows, 0) AS
 FROM cols LEFT JOIN shape ON cols.sheet_id = shape.sheet_id
 LEFT JOIN per_col ON cols.sheet_id = per_col.sheet_id AND cols.col_pos = per_col.col_pos
 """
+
+SHEET_TYPED_TABLES_SQL = _SHEET_LINES_SQL + """,
+data AS (SELECT * FROM ok_all WHERE cells <> names),
+cells AS (""" + _cells_sql("data") + """),
+marked AS (SELECT *, trim(value, ' ') <> '' AS filled,
+                  regexp_matches(trim(value, ' '), '""" + NUMBER + """') AS is_number FROM cells),
+types AS (SELECT sheet_id, col_pos, CASE WHEN bool_and(is_number) FILTER (WHERE filled) THEN 'number' ELSE 'text' END AS col_type
+          FROM marked GROUP BY 1, 2)
+SELECT sheet_id, paste_id, line_no, col_pos, col_name, col_type,
+       CASE WHEN col_type = 'number' AND filled THEN CAST(replace(trim(value, ' '), ',', '') AS DOUBLE) END AS number_value,
+       CASE WHEN col_type = 'text' THEN value END AS text_value
+FROM marked JOIN types USING (sheet_id, col_pos)
+"""

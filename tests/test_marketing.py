@@ -22,6 +22,8 @@ CASES = [
     (leads.enrich_daily_spend, leads.ENRICH_DAILY_SPEND_SQL),
     (leads.monthly_cost_per_lead, leads.MONTHLY_COST_PER_LEAD_SQL),
     (leads.leads_by_account_monthly, leads.LEADS_BY_ACCOUNT_MONTHLY_SQL),
+    (leads.leads_channel_share, leads.LEADS_CHANNEL_SHARE_SQL),
+    (leads.daily_spend_anomalies, leads.DAILY_SPEND_ANOMALIES_SQL),
 ]
 
 

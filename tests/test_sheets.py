@@ -12,7 +12,8 @@ from spendcast.sources import sheets
     (sheets.sheet_create, sheets.SHEET_CREATE_SQL),
     (sheets.sheet_append, sheets.SHEET_APPEND_SQL),
     (sheets.sheet_quality_report, sheets.SHEET_QUALITY_REPORT_SQL),
-], ids=["create", "append", "quality"])
+    (sheets.sheet_typed_tables, sheets.SHEET_TYPED_TABLES_SQL),
+], ids=["create", "append", "quality", "typed"])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_sheets_match_expected_sql(spark, job, sql, scale):
     source = data_dir(scale)
@@ -65,3 +66,17 @@ def test_sheets_are_tables_and_appends_add_only_new_pastes(spark, tmp_path):
     for _ in range(2):
         assert sheets.sheet_append(spark, str(tmp_path)).count() == 11
         assert sorted(map(tuple, spark.table("sheet_1").collect())) == [("", " "), ("0", "0"), ("0", "0"), ("x", "y")]
+
+
+def test_one_word_makes_a_column_text(spark):
+    t0 = dt.datetime(2024, 1, 1)
+    # Made-up paste: a number column with blanks, one with a leading zero, one without cells, the header again.
+    lines = ["n\tcode\tnone", " 1,234.5 \t7\t", "-2\t007\t ", "n\tcode\tnone", "\t8\t"]
+    pasted = spark.createDataFrame([(1, 1, "create", t0, i, line) for i, line in enumerate(lines)],
+                                   "paste_id long, sheet_id long, action string, pasted_at timestamp, line_no int, line string")
+    accepted, head, _, _ = sheets.sheet_lines_after_append(pasted)
+    typed, columns = sheets.typed_cells(accepted, head)
+    assert {r.col_name: r.col_type for r in columns.collect()} == {"n": "number", "code": "text", "none": "text"}
+    rows = {(r.line_no, r.col_name): (r.number_value, r.text_value) for r in typed.collect()}
+    assert len(rows) == 9 and rows[1, "n"] == (1234.5, None) and rows[4, "n"] == (None, None)
+    assert rows[2, "code"] == (None, "007") and rows[2, "none"] == (None, " ")

@@ -11,6 +11,7 @@ from support import assert_same_rows, duck_rows
 from spendcast.operators import linear
 from spendcast.operators.ranking import balanced_folds, exact_share_split, hash_rank
 from spendcast.plans import spend_models as sm
+from spendcast.sources.tables import read_table
 
 
 def brute_force(rows, channels, target, categories):
@@ -296,3 +297,17 @@ def test_sorted_positions_match_python(spark):
     for g in ("a", "b", "c"):
         values = sorted(v for gg, v in rows if gg == g)
         assert [got[(g, v)] for v in values] == list(range(len(values)))
+
+
+def test_best_budgets_are_the_greatest_net_returns(spark, odd_dir):
+    best = sm.best_revenue_budgets(spark, odd_dir, k=3).collect()
+    model = sm.train_spend_model(spark, odd_dir, sm.REVENUE_MODEL).model
+    expected = {}
+    for r in read_table(spark, odd_dir, "budget_allocations").distinct().collect():
+        season, amounts = (r.season or "").strip(" ").lower(), [r[c] for c in model.coefficients]
+        if season in ("winter", "spring", "summer", "fall") and None not in amounts:
+            revenue = model.intercept + sum(k * a for k, a in zip(model.coefficients.values(), amounts))
+            net = abs(revenue + model.effects.get(season, 0.0)) - sum(amounts)
+            expected.setdefault(season, {})[r.scenario_id] = net
+    ranked = {(s, i + 1): n for s, rows in expected.items() for i, n in enumerate(sorted(rows, key=lambda x: (-rows[x], x))[:3])}
+    assert {(r.season, r.rank): r.scenario_id for r in best} == ranked
