@@ -3,8 +3,9 @@
 Groups of equal texts cannot be divided, so the shards are balanced by differencing: every group
 starts as a partial partition with one filled shard, and the two partial partitions of largest
 spread are merged again and again, the fullest shard of one onto the emptiest of the other.
-Chunks of groups are differenced in parallel; a chunk leaves one partial partition, and these
-are merged in the same way.
+Light groups are first packed into small bundles, chunk by chunk in parallel. Heavier groups stay
+alone, and all bundles and heavier groups are differenced in one pass: their number is bounded, and
+the bundles are many enough to make up for groups of any weight.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from spendcast.llm.scratch import Scratch
 from spendcast.sources.tables import read_table
 
 GROUPS_PER_CHUNK = 16_384
+#: A group is light if it has less than this part of all bytes; a bundle has less than twice that.
+BUNDLES = 50_000
 
 
 def difference(partials: list[list[int]]) -> list[list[int]]:
@@ -69,8 +72,8 @@ def shard_by_bytes(docs: DataFrame, shards: int = 8, *, id_col: str = "doc_id",
 
     ``size`` is the text's UTF-8 bytes plus one (a line end); a null text counts one and null texts
     are one group. Every row gets a shard from 0 and a gapless slot in it. Rows with equal texts
-    share a shard, and the shards' bytes are as equal as such groups allow. Without ``keep_text`` the texts stay out of the result and of
-    every shuffle.
+    share a shard, and the shards' bytes are as equal as such groups allow, to within a bundle of
+    light groups. Without ``keep_text`` the texts stay out of the result and of every shuffle.
     """
     spark, scratch = docs.sparkSession, Scratch(docs.sparkSession)
     docs = docs.drop("size", "shard", "slot").withColumns({
@@ -78,24 +81,27 @@ def shard_by_bytes(docs: DataFrame, shards: int = 8, *, id_col: str = "doc_id",
         "_group": F.coalesce(F.unhex(F.md5(F.col(text_col).cast("binary"))), F.lit(b""))})
     docs = docs if keep_text else docs.drop(text_col)
     groups = scratch.save(docs.groupBy("_group").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows")))
-    totals = groups.agg(F.count("*"), F.coalesce(F.sum("rows"), F.lit(0))).first()
+    totals = groups.agg(F.count("*"), F.coalesce(F.sum("rows"), F.lit(0)), F.coalesce(F.sum("bytes"), F.lit(0))).first()
     chunks = max(1, -(-totals[0] // GROUPS_PER_CHUNK))
+    bundle_bytes = max(1, totals[2] // BUNDLES)
 
-    def place(rows: pd.DataFrame) -> pd.DataFrame:
+    def bundle(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["bytes", "_group"], ascending=False)
-        rows["part"] = [target[0] for target in difference([[int(b), *[0] * (shards - 1)] for b in rows["bytes"]])]
+        light = rows["bytes"] < bundle_bytes
+        alone = int((~light).sum())
+        filled = rows["bytes"].where(light, 0).cumsum() // bundle_bytes
+        rows["bundle"] = (alone + filled).where(light, range(len(rows)))
         return rows
 
     chunked = groups.select("_group", "bytes", F.pmod(F.xxhash64("_group"), F.lit(chunks)).alias("chunk"))
-    placed = scratch.save(chunked.groupBy("chunk").applyInPandas(place, "_group binary, bytes long, chunk long, part long"))
-    # One row per chunk and part: a few numbers for every GROUPS_PER_CHUNK groups.
-    partials: dict[int, list[int]] = {}
-    for chunk, part, size in placed.groupBy("chunk", "part").agg(F.sum("bytes")).orderBy("chunk", "part").collect():
-        partials.setdefault(chunk, [0] * shards)[part] = size
-    targets = [(chunk, part, shard) for chunk, shard_of in zip(partials, difference(list(partials.values())))
-               for part, shard in enumerate(shard_of)]
-    shard_of_part = spark.createDataFrame(targets, "chunk long, part long, shard int")
-    sharded = docs.join(placed.join(shard_of_part, ["chunk", "part"]).select("_group", "shard"), "_group").drop("_group")
+    placed = scratch.save(chunked.groupBy("chunk").applyInPandas(bundle, "_group binary, bytes long, chunk long, bundle long"))
+    # At most BUNDLES groups and as many bundles, and one more bundle for each chunk.
+    bundles = placed.groupBy("chunk", "bundle").agg(F.sum("bytes")).orderBy("chunk", "bundle").collect()
+    targets = difference([[size, *[0] * (shards - 1)] for _, _, size in bundles])
+    shard_of_bundle = spark.createDataFrame(
+        pd.DataFrame([(chunk, number, target[0]) for (chunk, number, _), target in zip(bundles, targets)],
+                     columns=["chunk", "bundle", "shard"]), "chunk long, bundle long, shard int")
+    sharded = docs.join(placed.join(shard_of_bundle, ["chunk", "bundle"]).select("_group", "shard"), "_group").drop("_group")
     return running_total(sharded, ["shard"], F.col(id_col), F.lit(1), chunk_count(totals[1]), "slot")
 
 

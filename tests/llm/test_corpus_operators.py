@@ -161,6 +161,20 @@ def test_sharding_keeps_equal_texts_together(frame, monkeypatch):
     assert sharding.shard_by_bytes(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("part", [0.1, 1 / 3])
+def test_one_heavy_group_is_balanced_by_all_others(frame, monkeypatch, part):
+    monkeypatch.setattr(sharding, "GROUPS_PER_CHUNK", 200)
+    monkeypatch.setattr(sharding, "BUNDLES", 500)
+    texts = [f"{i:05d}" + "x" * (i % 50) for i in range(2600)]
+    light = sum(len(t) + 1 for t in texts)
+    heavy = int(light * part / (1 - part))
+    docs = frame([*enumerate(texts), (9999, "y" * (heavy - 1))], "doc_id long, text string")
+    sums = [r[1] for r in sharding.shard_by_bytes(docs, keep_text=False).groupBy("shard").agg(F.sum("size")).collect()]
+    even = (light + heavy) / 8 if part < 1 / 8 else light / 7
+    bundle = 2 * (light + heavy) / 500
+    assert len(sums) == 8 and max(sums) <= max(heavy, even + bundle) and min(sums) >= even - bundle
+
+
 def test_mix_meets_targets(frame):
     random.seed(6)
     rows = [(i, " ".join(random.choices(WORDS, k=random.randint(0, 40))), random.choice("aaaaaaabcd")) for i in range(600)]
