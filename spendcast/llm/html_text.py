@@ -26,6 +26,7 @@ _SPACES = re.compile(r"\s+")
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is raw text up to their closing tag.
 _RAW = frozenset("script style textarea title noscript iframe xmp noembed noframes".split())
+_RAW_END = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*>?", re.I) for name in _RAW}
 #: Elements that never hold main text.
 _SKIPPED = frozenset("head script style title noscript iframe template nav header footer aside form button select "
                      "textarea svg canvas object menu dialog".split())
@@ -37,7 +38,8 @@ _ENDS_PARAGRAPH = frozenset("address article aside blockquote details div dl fie
                             "header hr main menu nav ol p pre section table ul".split())
 #: Elements that end an open element of the same kind.
 _SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
-             "th": {"td", "th"}, "option": {"option"}}
+             "th": {"td", "th"}, "option": {"option"},
+             **dict.fromkeys(("thead", "tbody", "tfoot"), {"thead", "tbody", "tfoot", "tr", "td", "th"})}
 #: Class, id and role words of page parts around the main text.
 _AROUND = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|sidebar|side-bar|nav\w*|menu|breadcrumbs?|footer|header|masthead|"
@@ -46,10 +48,10 @@ _AROUND = re.compile(
 
 
 class _Element:
-    __slots__ = ("name", "parent", "points", "letters", "linked", "first", "last")
+    __slots__ = ("name", "parent", "skipped", "points", "letters", "linked", "first", "last")
 
-    def __init__(self, name: str, parent: _Element | None, first: int) -> None:
-        self.name, self.parent, self.first, self.last = name, parent, first, first
+    def __init__(self, name: str, parent: _Element | None, first: int, skipped: bool = False) -> None:
+        self.name, self.parent, self.first, self.last, self.skipped = name, parent, first, first, skipped
         self.points, self.letters, self.linked = 0.0, 0, 0
 
 
@@ -73,8 +75,7 @@ def main_text(page: str | None) -> str:
         return ""
     root = _Element("body", None, 0)
     elements, blocks = [root], []
-    stack, open_text, skipping, raw = [root], [], 0, None
-    skip_stack: list[str] = []
+    stack, open_text, position = [root], [], 0
 
     def close_block() -> None:
         text = _SPACES.sub(" ", html.unescape("".join(t for t, _ in open_text))).strip() if open_text else ""
@@ -100,29 +101,19 @@ def main_text(page: str | None) -> str:
             element = stack.pop()
             element.last = len(blocks)
 
-    for match in _TOKEN.finditer(page):
+    while match := _TOKEN.match(page, position):
+        position = match.end()
         closing, name, attributes, _, text = match.groups()
         if text is not None:
-            if raw is None and not skip_stack:
+            if not stack[-1].skipped:
                 open_text.append((text, any(e.name == "a" for e in stack)))
             continue
         if name is None:
             continue
         name = name.lower()
-        if raw is not None:
-            if closing and name == raw:
-                raw = None
-            continue
-        if skip_stack:
-            if closing and name in skip_stack:
-                del skip_stack[len(skip_stack) - 1 - skip_stack[::-1].index(name):]
-            elif not closing and name in _RAW:
-                raw = name
-            elif not closing and name not in _VOID and name == skip_stack[0]:
-                skip_stack.append(name)
-            continue
         if name == "br":
-            open_text.append((" ", False))
+            if not stack[-1].skipped:
+                open_text.append((" ", False))
             continue
         if name in ("html", "body"):
             continue
@@ -133,24 +124,24 @@ def main_text(page: str | None) -> str:
                 if stack[depth].name == name:
                     leave(depth)
                     break
+                if stack[depth].skipped and name in _INLINE and stack[depth].name not in _INLINE:
+                    break
             continue
         if name in _VOID:
             continue
-        if name in _RAW or name in _SKIPPED or _around_text(attributes):
-            if name in _RAW:
-                raw = name
-            else:
-                skip_stack.append(name)
+        if name in _RAW:
+            end = _RAW_END[name].search(page, position)
+            position = end.end() if end else len(page)
             continue
         ends = {"p"} if name in _ENDS_PARAGRAPH else _SIBLINGS.get(name, ())
         for depth in range(len(stack) - 1, 0, -1):
             if stack[depth].name in ends:
                 leave(depth)
+            elif stack[depth].name not in _INLINE and stack[depth].name != "p":
                 break
-            if stack[depth].name not in _INLINE and stack[depth].name != "p":
-                break
-        element = _Element(name, stack[-1], len(blocks))
-        elements.append(element)
+        element = _Element(name, stack[-1], len(blocks), stack[-1].skipped or name in _SKIPPED or _around_text(attributes))
+        if not element.skipped:
+            elements.append(element)
         stack.append(element)
     close_block()
     leave(0)

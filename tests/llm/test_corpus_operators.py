@@ -245,6 +245,13 @@ def test_main_text_of_a_page(frame):
     assert rows[0].text.startswith("Title") and rows[1].text == ""
 
 
+@pytest.mark.parametrize("before", [
+    "<script>for(i=0;i<n;i++){f()}</script>", "<STYLE>a<b{}</STYLE >", "<p class=notice>Text", "<ul><li class=menu>A</ul>",
+    "<table><tr class=menu><td>A<tr><td>B</table>", "<div><nav><span>A</div>", "<nav><script>'</nav>'<x</script>A</nav>"])
+def test_main_text_after_scripts_and_omitted_end_tags(before):
+    assert main_text(f"{before}<p>The article, whole and long.<p>Its end, too.").endswith("The article, whole and long.\nIts end, too.")
+
+
 def test_url_rules_and_templates(frame):
     urls = ["https://shop.COM/x", "http://a.example.com/en/1", "http://www.example.com/en/1", "http://b.net/es/9?q", "x.com/en",
             None, "http://notcom/", "http://h.org/a/1#f"]
