@@ -20,7 +20,7 @@ from spendcast.sources.tables import read_table
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)(>|\Z)|([^<]+|<)", re.S)
-_ATTRIBUTE = re.compile(r"(?:^|\s)(class|id|role|hidden|aria-hidden)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+))?", re.I)
+_ATTRIBUTE = re.compile(r"([^\s/>=][^\s/>=]*)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?")
 _SPACES = re.compile(r"\s+")
 #: Elements without a closing tag.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -43,26 +43,55 @@ _SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr",
 #: Class, id and role words of page parts around the main text.
 _AROUND = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|sidebar|side-bar|nav\w*|menu|breadcrumbs?|footer|header|masthead|"
-    r"comments?|disqus|respond|replies|cookies?|consent|notice|popup|modal|newsletter|subscribe|signup|social|share|sharing|"
+    r"cookies?|consent|notice|popup|modal|newsletter|subscribe|signup|social|share|sharing|"
     r"related|recommended|widget|toolbar|pagination|pager|search|complementary|contentinfo|navigation)(?:$|[\s_-])", re.I)
+#: The same for readers' replies, which can be longer than the main text.
+_REPLIES = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|respond|replies)(?:$|[\s_-])", re.I)
+#: Words that tell what a container has beside it or inside, not what it is.
+_LAYOUT = re.compile(r"(?:^|(?<=[\s_-]))(?:(?:has|no|with|without)[_-][^\s]+|comments?[_-](?:open|closed))(?=$|\s)", re.I)
+#: Points of a short paragraph; text with fewer is no article.
+_LEAST_POINTS = 2.0
 
 
 class _Element:
-    __slots__ = ("name", "parent", "skipped", "points", "letters", "linked", "first", "last")
+    __slots__ = ("name", "parent", "skipped", "part", "weight", "points", "letters", "linked", "first", "last")
 
-    def __init__(self, name: str, parent: _Element | None, first: int, skipped: bool = False) -> None:
-        self.name, self.parent, self.first, self.last, self.skipped = name, parent, first, first, skipped
-        self.points, self.letters, self.linked = 0.0, 0, 0
+    def __init__(self, name: str, parent: _Element | None, first: int, skipped: bool = False,
+                 part: str = "") -> None:
+        self.name, self.parent, self.first, self.last, self.skipped, self.part = name, parent, first, first, skipped, part
+        self.weight, self.points, self.letters, self.linked = 0.0, 0.0, 0, 0
 
 
-def _around_text(attributes: str) -> bool:
+def _page_part(attributes: str) -> str:
+    """``hidden``, ``replies`` or ``around`` for elements whose attributes say so, else an empty text."""
+    found = ""
     for name, value in _ATTRIBUTE.findall(attributes):
-        value = value.strip("\"'")
-        if name.lower() == "hidden" or (name.lower() == "aria-hidden" and value.lower() == "true"):
-            return True
-        if name.lower() in ("class", "id", "role") and _AROUND.search(value):
-            return True
-    return False
+        name, value = name.lower(), value.strip("\"'")
+        if name == "hidden" or (name == "aria-hidden" and value.lower() == "true"):
+            return "hidden"
+        if name in ("class", "id", "role"):
+            value = _LAYOUT.sub("", value)
+            found = "replies" if _REPLIES.search(value) else found or ("around" if _AROUND.search(value) else "")
+    return found
+
+
+def _skip_parts(elements: list[_Element]) -> None:
+    """Skip page parts around the main text, but none that holds most of the page's points.
+
+    Such a part is still skipped if an article element stands beside it, outside all parts, and
+    replies are if there is more than a few words beside them.
+    """
+    total = elements[0].weight
+    in_part, articles, found = {elements[0]: False}, {elements[0]: 0}, 0
+    for element in elements[1:]:
+        in_part[element] = in_part[element.parent] or bool(element.part)
+        article = element.name in ("article", "main") and not in_part[element] and element.weight > 0
+        articles[element] = articles[element.parent] + article
+        found += article
+    for element in elements[1:]:
+        beside = total - element.weight
+        element.skipped = element.parent.skipped or bool(element.part) and (
+            found > articles[element] or beside >= element.weight or (element.part == "replies" and beside >= _LEAST_POINTS))
 
 
 def main_text(page: str | None) -> str:
@@ -83,16 +112,11 @@ def main_text(page: str | None) -> str:
             holder = stack[-1]
             while holder.name in _INLINE and holder.parent is not None:
                 holder = holder.parent
-            blocks.append((text, holder))
             linked = sum(len(t) for t, in_link in open_text if in_link)
             points = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - min(1.0, linked / len(text)))
-            target, share = (holder.parent or holder) if holder.name in ("p", "li", "pre", "h1", "h2", "h3", "h4", "h5", "h6") else holder, 1.0
-            while target is not None and share > 0.2:
-                target.points += points * share
-                target, share = target.parent, share / 2
+            blocks.append((text, holder, linked, points))
             while holder is not None:
-                holder.letters += len(text)
-                holder.linked += linked
+                holder.weight += points
                 holder = holder.parent
         open_text.clear()
 
@@ -139,14 +163,26 @@ def main_text(page: str | None) -> str:
                 leave(depth)
             elif stack[depth].name not in _INLINE and stack[depth].name != "p":
                 break
-        element = _Element(name, stack[-1], len(blocks), stack[-1].skipped or name in _SKIPPED or _around_text(attributes))
+        part = _page_part(attributes)
+        skipped = stack[-1].skipped or name in _SKIPPED or part == "hidden" or (bool(part) and name in _INLINE)
+        element = _Element(name, stack[-1], len(blocks), skipped, part)
         if not element.skipped:
             elements.append(element)
         stack.append(element)
     close_block()
     leave(0)
-    if not blocks:
-        return ""
+    _skip_parts(elements)
+    for text, holder, linked, points in blocks:
+        if holder.skipped:
+            continue
+        target, share = (holder.parent or holder) if holder.name in ("p", "li", "pre", "h1", "h2", "h3", "h4", "h5", "h6") else holder, 1.0
+        while target is not None and share > 0.2:
+            target.points += points * share
+            target, share = target.parent, share / 2
+        while holder is not None:
+            holder.letters += len(text)
+            holder.linked += linked
+            holder = holder.parent
 
     def score(element: _Element) -> float:
         return element.points * (1 - element.linked / max(element.letters, 1))
@@ -156,7 +192,7 @@ def main_text(page: str | None) -> str:
     if best.parent is not None:
         least = max(2.0, score(best) * 0.2)
         kept += [(e.first, e.last) for e in elements if e.parent is best.parent and e is not best and score(e) >= least]
-    return "\n".join(text for place, (text, _) in enumerate(blocks) if any(low <= place < high for low, high in kept))
+    return "\n".join(text for place, (text, holder, _, _) in enumerate(blocks) if not holder.skipped and any(low <= place < high for low, high in kept))
 
 
 def extract_main_text(pages: DataFrame, *, html_col: str = "html", text_col: str = "text") -> DataFrame:

@@ -252,6 +252,18 @@ def test_main_text_after_scripts_and_omitted_end_tags(before):
     assert main_text(f"{before}<p>The article, whole and long.<p>Its end, too.").endswith("The article, whole and long.\nIts end, too.")
 
 
+@pytest.mark.parametrize("attributes", ['style="overflow: hidden"', "title='the hidden truth'", "class=has-sidebar", 'class="no-sidebar wide"',
+                                        'class="post with-comments"', 'class="sidebar-right"', "data-class=menu"])
+def test_main_text_in_containers_with_layout_words(attributes):
+    article = "<p>The article, whole, and long.</p><p>Its end, too, is here.</p>"
+    replies = "<p>A reply, longer, than, the, article, it, answers.</p>" * 9
+    page = f"<div {attributes}>{article}</div><div class=sidebar><p>Other, news.</div><div id=comments>{replies}</div>"
+    assert main_text(page if "right" not in attributes else page.replace(replies, "")) == "The article, whole, and long.\nIts end, too, is here."
+    assert main_text(f"<main>{page}</main>".replace(replies, "")).startswith("The article, whole, and long.\nIts end")
+    assert main_text(f"<div hidden>{article}</div><p>Seen") == "Seen"
+    assert main_text(f"<div class=ad>{article}</div><article><p>Short</article>") == "Short"
+
+
 def test_url_rules_and_templates(frame):
     urls = ["https://shop.COM/x", "http://a.example.com/en/1", "http://www.example.com/en/1", "http://b.net/es/9?q", "x.com/en",
             None, "http://notcom/", "http://h.org/a/1#f"]
