@@ -2,7 +2,7 @@
 
 Paragraphs give points for their length and commas to the elements around them, discounted by the
 share of link text. The element with the most points is the article's container; its blocks and
-those of comparable siblings are the main text.
+the unlinked prose beside it, up to the enclosing article element, are the main text.
 """
 
 from __future__ import annotations
@@ -40,6 +40,8 @@ _ENDS_PARAGRAPH = frozenset("address article aside blockquote details div dl fie
 _SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
              "th": {"td", "th"}, "option": {"option"},
              **dict.fromkeys(("thead", "tbody", "tfoot"), {"thead", "tbody", "tfoot", "tr", "td", "th"})}
+#: Elements of prose, whose points go to the element around them.
+_PROSE = frozenset("p li pre h1 h2 h3 h4 h5 h6".split())
 #: Class, id and role words of page parts around the main text.
 _AROUND = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|sidebar|side-bar|nav\w*|menu|breadcrumbs?|footer|header|masthead|"
@@ -54,12 +56,12 @@ _LEAST_POINTS = 2.0
 
 
 class _Element:
-    __slots__ = ("name", "parent", "skipped", "part", "weight", "points", "letters", "linked", "first", "last")
+    __slots__ = ("name", "parent", "skipped", "part", "weight", "points", "letters", "linked", "prose", "first", "last")
 
     def __init__(self, name: str, parent: _Element | None, first: int, skipped: bool = False,
                  part: str = "") -> None:
         self.name, self.parent, self.first, self.last, self.skipped, self.part = name, parent, first, first, skipped, part
-        self.weight, self.points, self.letters, self.linked = 0.0, 0.0, 0, 0
+        self.weight, self.points, self.letters, self.linked, self.prose = 0.0, 0.0, 0, 0, False
 
 
 def _page_part(attributes: str) -> str:
@@ -175,24 +177,40 @@ def main_text(page: str | None) -> str:
     for text, holder, linked, points in blocks:
         if holder.skipped:
             continue
-        target, share = (holder.parent or holder) if holder.name in ("p", "li", "pre", "h1", "h2", "h3", "h4", "h5", "h6") else holder, 1.0
+        prose = holder.name in _PROSE
+        target, share = (holder.parent or holder) if prose else holder, 1.0
         while target is not None and share > 0.2:
             target.points += points * share
             target, share = target.parent, share / 2
         while holder is not None:
             holder.letters += len(text)
             holder.linked += linked
+            holder.prose = holder.prose or prose
             holder = holder.parent
 
     def score(element: _Element) -> float:
         return element.points * (1 - element.linked / max(element.letters, 1))
 
     best = max(elements, key=score)
-    kept = [(best.first, best.last)]
-    if best.parent is not None:
-        least = max(2.0, score(best) * 0.2)
-        kept += [(e.first, e.last) for e in elements if e.parent is best.parent and e is not best and score(e) >= least]
-    return "\n".join(text for place, (text, holder, _, _) in enumerate(blocks) if not holder.skipped and any(low <= place < high for low, high in kept))
+    least = max(_LEAST_POINTS, score(best) * 0.2)
+    above, top = {best}, best
+    while top.parent is not None and top.name not in ("article", "main"):
+        top = top.parent
+        above.add(top)
+    whole = top.parent is not None
+    kept = bytearray(len(blocks))
+    kept[best.first:best.last] = b"\1" * (best.last - best.first)
+    for element in elements:
+        if element in above or element.skipped:
+            continue
+        beside = element.parent in above and element.parent is not best
+        if (beside and 2 * element.linked <= element.letters and (whole or element.prose or score(element) >= least)
+                or element.parent is top.parent and score(element) >= least):
+            kept[element.first:element.last] = b"\1" * (element.last - element.first)
+    for place, (text, holder, linked, points) in enumerate(blocks):
+        if holder in above and 2 * linked <= len(text) and (whole or points >= _LEAST_POINTS):
+            kept[place] = 1
+    return "\n".join(text for keep, (text, holder, _, _) in zip(kept, blocks) if keep and not holder.skipped)
 
 
 def extract_main_text(pages: DataFrame, *, html_col: str = "html", text_col: str = "text") -> DataFrame:

@@ -264,6 +264,15 @@ def test_main_text_in_containers_with_layout_words(attributes):
     assert main_text(f"<div class=ad>{article}</div><article><p>Short</article>") == "Short"
 
 
+@pytest.mark.parametrize("around", ["article", "div", "body"])
+def test_main_text_beside_its_longest_part(around):
+    long = "<p>A paragraph, with commas, of the longest part.</p>" * 10
+    page = (f"<{around}><h1>T</h1><p>A lead.</p><div>{long}</div><section><h2>More</h2><p>Short.</p></section>"
+            f"<ul><li><a href=x>Another page</a></ul><p>End</p></{around}>")
+    lines = main_text(page).split("\n")
+    assert lines[:2] == ["T", "A lead."] and len(lines) == 15 and lines[-3:] == ["More", "Short.", "End"]
+
+
 def test_url_rules_and_templates(frame):
     urls = ["https://shop.COM/x", "http://a.example.com/en/1", "http://www.example.com/en/1", "http://b.net/es/9?q", "x.com/en",
             None, "http://notcom/", "http://h.org/a/1#f"]
