@@ -6,6 +6,9 @@ step, so their emitted sequences differ in few positions. A trial samples a few
 the walk as a key; documents are walked from every word, benchmark items from evenly spaced
 words, and equal keys make candidates. Several trials raise the recall, and the edit distance
 between the item and the best-matching passage decides.
+
+Short items leave too few places to start a walk. They are cut into one piece more than edits are
+allowed, so that one piece is always unedited, and every piece is a key: none of them is missed.
 """
 
 from __future__ import annotations
@@ -28,7 +31,8 @@ _TABLE = 1 << 16
 @dataclass(frozen=True)
 class DecontaminationSettings:
     """``edit_share``: edited words allowed per item word. Sampled walks start every ``spacing``
-    item words and take up to ``steps`` steps, the first of which is always sampled. Items are
+    item words and take up to ``steps`` steps, the first of which is always sampled. Items of fewer
+    than ``walked_from`` words are searched by pieces, longer ones by walks. Items are
     searched ``block_items`` at a time, each block in a pass over the documents, so a task's memory
     does not grow with the benchmark."""
 
@@ -37,12 +41,15 @@ class DecontaminationSettings:
     samples: int = 6
     steps: int = 14
     spacing: int = 1
+    walked_from: int = 25
     block_items: int = 20_000
 
 
 @dataclass(frozen=True)
 class _Trial:
-    """Sampled steps of one trial, lookup tables for partial keys, and the items' sorted full keys."""
+    """Sampled steps of one trial, lookup tables for partial keys, and the items' sorted full keys.
+
+    Seed 0 stands for a walk that moves on at every step, a piece of text."""
 
     seed: int
     samples: np.ndarray
@@ -69,43 +76,43 @@ def _walk(words: np.ndarray, starts: np.ndarray, seed: int, samples: np.ndarray,
                 found = tables[sampled][(key & np.uint64(_TABLE - 1)).astype(np.int64)]
                 starts, places, key = starts[found], places[found], key[found]
             sampled += 1
-        places = places + ((words[places] * np.uint64(seed) >> np.uint64(40 + step)) & np.uint64(1)).astype(np.int64)
+        places = places + (((words[places] * np.uint64(seed) >> np.uint64(40 + step)) & np.uint64(1)).astype(np.int64) if seed else 1)
     return starts, [key] if tables is not None else partial_keys
 
 
+def _trial(items: list[np.ndarray], anchors: dict[int, np.ndarray], seed: int, samples: np.ndarray) -> _Trial:
+    """Keys of the walks that start at ``anchors`` of each item."""
+    stages = [[] for _ in samples]
+    for item, starts in anchors.items():
+        padded = np.append(items[item], np.zeros(1, dtype=np.uint64))
+        for stage, keys in zip(stages, _walk(padded, starts, seed, samples)[1]):
+            stage.append(keys)
+    tables = []
+    for stage in stages:
+        table = np.zeros(_TABLE, dtype=bool)
+        table[(np.concatenate(stage) & np.uint64(_TABLE - 1)).astype(np.int64)] = True
+        tables.append(table)
+    keys = np.concatenate(stages[-1])
+    order = np.argsort(keys)
+    owners = np.repeat(list(anchors), [len(starts) for starts in anchors.values()])
+    return _Trial(seed, samples, tables, keys[order], owners[order], np.concatenate(list(anchors.values()))[order])
+
+
 def build_trials(items: list[np.ndarray], settings: DecontaminationSettings) -> list[_Trial]:
-    """Keys of all items. Items too short for a full walk get trials with shorter walks of their own."""
+    """Keys of all items: sampled walks of the long ones, pieces of the short ones."""
     random = np.random.default_rng(11)
-    trials = []
-    lengths = np.array([len(words) for words in items])
-    steps = settings.steps
-    upper = np.iinfo(np.int64).max
-    while steps >= 1:
-        chosen = np.flatnonzero((lengths >= steps) & (lengths < upper))
-        upper = steps
-        if len(chosen):
-            for _ in range(settings.trials):
-                later = random.choice(np.arange(1, steps), min(settings.samples, steps) - 1, replace=False)
-                samples, seed = np.append(0, np.sort(later)), int(random.integers(1, 2**62)) | 1
-                owners, anchors, stages = [], [], [[] for _ in samples]
-                for item in chosen:
-                    starts = np.unique(np.append(np.arange(0, lengths[item] - steps + 1, settings.spacing),
-                                                 lengths[item] - steps))
-                    padded = np.append(items[item], np.zeros(1, dtype=np.uint64))
-                    for stage, keys in zip(stages, _walk(padded, starts, seed, samples)[1]):
-                        stage.append(keys)
-                    owners.append(np.full(len(starts), item))
-                    anchors.append(starts)
-                tables = []
-                for stage in stages:
-                    table = np.zeros(_TABLE, dtype=bool)
-                    table[(np.concatenate(stage) & np.uint64(_TABLE - 1)).astype(np.int64)] = True
-                    tables.append(table)
-                keys = np.concatenate(stages[-1])
-                order = np.argsort(keys)
-                trials.append(_Trial(seed, samples, tables, keys[order], np.concatenate(owners)[order],
-                                     np.concatenate(anchors)[order]))
-        steps //= 2
+    steps, walked, pieces = settings.steps, {}, {}
+    for item, words in enumerate(items):
+        if len(words) >= max(settings.walked_from, steps):
+            walked[item] = np.unique(np.append(np.arange(0, len(words) - steps + 1, settings.spacing), len(words) - steps))
+        elif len(words):
+            count = int(settings.edit_share * len(words)) + 1
+            width = max(1, len(words) // count)
+            pieces.setdefault(width, {})[item] = np.arange(min(count, len(words))) * width
+    trials = [_trial(items, anchors, 0, np.arange(width)) for width, anchors in sorted(pieces.items())]
+    for _ in range(settings.trials if walked else 0):
+        later = random.choice(np.arange(1, steps), min(settings.samples, steps) - 1, replace=False)
+        trials.append(_trial(items, walked, int(random.integers(1, 2**62)) | 1, np.append(0, np.sort(later))))
     return trials
 
 
@@ -123,7 +130,7 @@ def passage_edits(item: np.ndarray, words: np.ndarray) -> tuple[int, int]:
 def find_passages(words: np.ndarray, firsts: np.ndarray, items: list[np.ndarray], trials: list[_Trial],
                   settings: DecontaminationSettings) -> list[tuple[int, int, int, int]]:
     """``(row, item, edits, first word)`` of the best match of every item found in every row."""
-    padded = np.append(words, np.zeros(settings.steps + 1, dtype=np.uint64))
+    padded = np.append(words, np.zeros(max(settings.steps, settings.walked_from) + 1, dtype=np.uint64))
     candidates = [np.zeros((0, 3), dtype=np.int64)]
     allowances = np.array([int(settings.edit_share * len(item)) for item in items], dtype=np.int64)
     for trial in trials:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from spendcast.llm import sharding, source_mixing, url_filter
 from spendcast.llm.components import connected_components
-from spendcast.llm.decontamination import DecontaminationSettings, benchmark_matches, passage_edits
+from spendcast.llm.decontamination import DecontaminationSettings, benchmark_matches, build_trials, find_passages, passage_edits
 from spendcast.llm.embedding_dedup import EmbeddingSettings, near_duplicate_vectors
 from spendcast.llm.html_text import extract_main_text, main_text
 from spendcast.llm.labelled_texts import with_scores
@@ -132,6 +132,25 @@ def test_benchmark_passages_with_edits(frame):
     assert passage_edits(np.array([1, 2, 3]), np.array([9, 1, 3, 9])) == (1, 3)
 
 
+@pytest.mark.parametrize("length", [5, 7, 14, 15, 16, 24, 25, 40])
+def test_edited_benchmark_items_are_found_at_the_full_allowance(length):
+    random_, settings = np.random.default_rng(length), DecontaminationSettings()
+    items = [random_.integers(1, 2**63, length).astype(np.uint64) for _ in range(300)]
+    texts, firsts = [], [0]
+    for item in items:
+        copy = list(item)
+        for place in random_.choice(length - 1, int(0.2 * length), replace=False):
+            kind, word = random_.integers(3), np.uint64(random_.integers(1, 2**63))
+            copy[place] = [[], [word], [copy[place], word]][kind]
+        copy = [w for part in copy for w in (part if isinstance(part, list) else [part])]
+        noise = random_.integers(1, 2**63, 40).astype(np.uint64)
+        texts += [noise[:20], np.array(copy, dtype=np.uint64), noise[20:]]
+        firsts.append(firsts[-1] + 40 + len(copy))
+    found = find_passages(np.concatenate(texts), np.array(firsts), items, build_trials(items, settings), settings)
+    share = sum(row == item for row, item, _, _ in found) / len(items)
+    assert share == 1 if length < settings.walked_from else share >= 0.98
+
+
 def test_differencing_balances_indivisible_groups():
     random.seed(4)
     sizes = [random.randint(1, 9000) for _ in range(2000)]
