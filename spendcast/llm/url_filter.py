@@ -1,9 +1,10 @@
 """URL filter: explicit rules first, then a tree of path templates per host.
 
 URLs that a rule covers are labelled by it. The others are judged by their template: the path of a
-host with variable segments replaced by a wildcard. Branches whose labels do not differ
-statistically from the rest of their parent are merged into its wildcard branch, and a template is
-blocked if enough of its labelled URLs are.
+host with variable segments replaced by wildcards. Branches whose labels do not differ
+statistically from the rest of their parent are merged, and a template is blocked if enough of its
+labelled URLs are. Numbered segments, merged labelled branches and rare branches without labels have
+a wildcard each, so that no branch is judged by labels of another kind.
 """
 
 from __future__ import annotations
@@ -18,6 +19,10 @@ from spendcast.llm.scratch import Scratch
 from spendcast.sources.tables import read_table
 
 
+#: Wildcards of a template: segments with digits, merged labelled branches, rare branches without labels.
+NUMBERED, MERGED, RARE = "*", "*merged", "*rare"
+
+
 @dataclass(frozen=True)
 class UrlRule:
     """A verdict for a host and its subdomains, for paths that start with ``path``."""
@@ -84,11 +89,12 @@ def path_templates(paths: DataFrame, scratch: Scratch, settings: TemplateSetting
             F.sum("urls").alias("all_urls"), F.sum("labelled").alias("all_labelled"), F.sum("blocked").alias("all_blocked"))
         rate = F.try_divide("all_blocked", "all_labelled")
         spread = F.sqrt(F.try_divide(rate * (1 - rate), F.col("labelled")))
-        variable = (F.col("segment").rlike("[0-9]") | (F.col("urls") < F.col("all_urls") * settings.least_share))
+        rare = F.col("urls") < F.col("all_urls") * settings.least_share
         alike = (F.col("labelled") >= settings.least_labels) & (
             F.abs(F.try_divide("blocked", "labelled") - rate) <= settings.deviations * spread)
-        named = counts.join(parents, ["host", "template"]).select(
-            "host", "template", "segment", F.when(variable | F.coalesce(alike, F.lit(False)), "*").otherwise(F.col("segment")).alias("name"))
+        name = (F.when(F.col("segment").rlike("[0-9]"), NUMBERED).when(alike, MERGED).when(rare & (F.col("labelled") == 0), RARE)
+                .when(rare & (F.col("labelled") < settings.least_labels), MERGED).otherwise(F.col("segment")))
+        named = counts.join(parents, ["host", "template"]).select("host", "template", "segment", name.alias("name"))
         nodes = nodes.join(named, ["host", "template", "segment"], "left").withColumn(
             "template", F.when(F.col("segment").isNull(), F.col("template")).otherwise(F.concat("template", F.lit("/"), "name"))
         ).drop("segment", "name")

@@ -307,6 +307,13 @@ def test_url_rules_and_templates(frame):
     assert all(got[i].verdict == "allow" for i in range(48, 68))
 
 
+def test_blocked_branches_do_not_block_unlabelled_ones(frame):
+    urls = [f"http://large.net/{part}/{name}-{i}" for part, name in (("es", "uno"), ("fr", "un")) for i in range(300)]
+    clean = ["http://large.net/2024/post-7", "http://large.net/it/post-9", "http://large.net/about/us"]
+    got = url_filter.judge_urls(frame(list(enumerate(urls + clean)), "page_id int, url string")).collect()
+    assert {r.verdict for r in got if r.page_id < 600} == {"block"} and {r.verdict for r in got if r.page_id >= 600} == {"allow"}
+
+
 def test_tool_calls_are_linked_ordered_and_checked(frame):
     schemas = {"add": {"properties": {"a": {"type": "integer"}, "unit": {"enum": ["m", "s"]}}, "required": ["a"],
                        "additionalProperties": False}}
