@@ -25,8 +25,20 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, source_dir: str) ->
     return with_scores(docs, model, score_col="_score").where(F.col("_score") >= model.settings.accept_from).drop("_score")
 
 
+def one_row_per_id(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row, the smallest, of each id that several rows have; rows without an id all stay."""
+    counts = docs.where("doc_id IS NOT NULL").groupBy("doc_id").count()
+    repeated = Scratch(docs.sparkSession).save(counts.where("count > 1").select("doc_id"))
+    if repeated.isEmpty():
+        return docs
+    others = [c for c in docs.columns if c != "doc_id"]
+    first = docs.join(repeated, "doc_id").groupBy("doc_id").agg(F.min(F.struct(*others)).alias("row"))
+    return docs.join(repeated, "doc_id", "left_anti").unionByName(first.select("doc_id", "row.*"))
+
+
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep one document of each class of near-duplicates, the one with the smallest id."""
+    docs = one_row_per_id(docs)
     copies = near_duplicate_classes(docs).where("NOT kept").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
@@ -44,6 +56,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFr
     """
     sized, mixed = mix_documents(docs)
     taken = mixed.groupBy("doc_id").agg(F.sum("words").alias("taken"))
+    sized = sized.groupBy("doc_id").agg(F.sum("size").alias("size"))
     times = sized.join(taken, "doc_id").select("doc_id", F.ceil(F.col("taken") / F.col("size")).cast("int").alias("times"))
     return docs.join(times, "doc_id").withColumn("times", F.explode(F.sequence(F.lit(1), F.col("times")))).select(*docs.columns)
 

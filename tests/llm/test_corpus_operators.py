@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from spendcast.llm import sharding, source_mixing, url_filter
 from spendcast.llm.components import connected_components
 from spendcast.llm.decontamination import DecontaminationSettings, benchmark_matches, build_trials, find_passages, passage_edits
@@ -314,6 +315,15 @@ def test_blocked_branches_do_not_block_unlabelled_ones(frame):
     assert {r.verdict for r in got if r.page_id < 600} == {"block"} and {r.verdict for r in got if r.page_id >= 600} == {"allow"}
 
 
+def test_repeated_rows_are_kept_once_and_mixed_by_id(spark, frame):
+    rows = [(i, " ".join(random.choices(WORDS, k=30)), "a") for i in range(20)]
+    docs = frame(rows + rows[:5] * 3 + [(7, "another text of the same id", "a")], DOCS)
+    kept = corpus_pipeline.keep_one_of_each_class(spark, docs, "").collect()
+    assert sorted(r.doc_id for r in kept) == list(range(20))
+    mixed = corpus_pipeline.mix_sources(spark, frame(rows + rows[:5] * 3, DOCS), "").groupBy("doc_id").count().collect()
+    assert all(r["count"] <= 2 * (4 if r.doc_id < 5 else 1) for r in mixed)
+
+
 def test_tool_calls_are_linked_ordered_and_checked(frame):
     schemas = {"add": {"properties": {"a": {"type": "integer"}, "unit": {"enum": ["m", "s"]}}, "required": ["a"],
                        "additionalProperties": False}}
