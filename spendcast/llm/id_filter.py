@@ -25,13 +25,16 @@ class IdFilter:
     words: np.ndarray
 
     @staticmethod
-    def of(ids: DataFrame, column: str) -> IdFilter:
-        """Build the bitmap with a grouped aggregate; only the bitmap itself reaches the driver."""
+    def of(ids: DataFrame, column: str, *, hashed: bool = False) -> IdFilter:
+        """Build the bitmap with a grouped aggregate; only the bitmap itself reaches the driver.
+
+        ``hashed`` ids are hash values already and are not hashed again.
+        """
         bits = _WORD_BITS
         rows = ids.count()
         while bits < min(16 * rows, MAX_BITS):
             bits *= 2
-        slot = F.pmod(F.xxhash64(F.col(column)), F.lit(bits))
+        slot = F.pmod(F.col(column) if hashed else F.xxhash64(F.col(column)), F.lit(bits))
         parts = (ids.select(F.floor(slot / _WORD_BITS).alias("part"), (slot % _WORD_BITS).alias("bit"))
                  .groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bitmap")).collect())
         words = np.zeros(bits // 8, dtype=np.uint8)
@@ -43,6 +46,10 @@ class IdFilter:
         """``df`` with the position of each row's id as ``slot``."""
         return df.withColumn("slot", F.pmod(F.xxhash64(F.col(column)), F.lit(self.bits)))
 
+    def may_hold_hashes(self, hashes: np.ndarray) -> np.ndarray:
+        """Which unsigned 64-bit hashes may be among the ids of a bitmap built with ``hashed``."""
+        return self.may_hold((hashes & np.uint64(self.bits - 1)).astype(np.int64))
+
     def may_hold(self, slots: np.ndarray) -> np.ndarray:
         """Which positions are set."""
         return (self.words[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1 == 1
