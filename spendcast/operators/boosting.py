@@ -1,10 +1,14 @@
 """Gradient-boosted regression trees over a few compact columns per row.
 
-A category feature offers one split per value, "equals this value or not", which is what a tree
+Numbers are cut into at most a few hundred bins at their quantiles, which come from one mergeable sketch per
+task. A category feature offers one split per value, "equals this value or not", which is what a tree
 finds in 0/1 indicator columns, but a row keeps the value's hash instead of the indicators. Memory
-per row is therefore the same for ten categories and for millions. Each tree level is one job: tasks
-sum what is left to explain per (node, feature, value), the sums of a split meet in one task, and
-only the best splits reach the driver.
+per row is therefore the same for ten categories and for millions.
+
+A tree grows from the top by levels. Tasks sum what is left to explain per (node, feature, value), but only for the
+smaller child of each split; the other child's sums are the parent's less those. Once a node has few
+rows, they are brought together and one task grows everything below it, all such nodes side by side. Only
+splits reach the driver.
 """
 
 from __future__ import annotations
@@ -18,8 +22,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendcast.sources.tables import ensure_rdd_checkpoint_dir
+
 _SUMS = "node int, feature int, value long, rest double, rows long"
-_BEST = f"{_SUMS}, gain double"
+_SPLITS = f"{_SUMS}, gain double"
 _TREES = "array<array<struct<f:int,c:bigint,t:double,l:int,v:double>>>"
 #: Stands for a null category; no split is made for it.
 _MISSING = -(2**63)
@@ -27,37 +33,53 @@ _MISSING = -(2**63)
 
 @dataclass
 class Tree:
-    """Nodes as ``(feature, category, threshold, left child, value)``; the feature is -1 in a leaf.
+    """Nodes as ``(feature, value, left child, mean)``; the feature is -1 in a leaf.
 
-    The right child follows the left one. A row goes right if its number is above the threshold or
-    its category's hash is the node's.
+    The right child follows the left one. A row goes right if its number's bin is above the node's
+    value or its category's hash is that value.
     """
 
-    nodes: list[tuple[int, int, float, int, float]] = field(default_factory=list)
+    nodes: list[tuple[int, int, int, float]] = field(default_factory=lambda: [(-1, 0, 0, 0.0)])
 
-    def add(self, value: float) -> int:
-        """A new leaf's position."""
-        self.nodes.append((-1, 0, 0.0, 0, value))
-        return len(self.nodes) - 1
-
-    def reached(self, numbers: np.ndarray, categories: np.ndarray, depth: int) -> np.ndarray:
-        """The node that each row reaches after at most ``depth`` splits."""
-        feature, category, threshold, left, _ = (np.array(x) for x in zip(*self.nodes))
-        node, every, count = np.zeros(len(numbers), dtype=np.int64), np.arange(len(numbers)), numbers.shape[1]
+    def reached(self, values: np.ndarray, numbers: int, depth: int) -> np.ndarray:
+        """The node that each row reaches after at most ``depth`` splits; the first ``numbers`` features are binned."""
+        feature, value, left, _ = (np.array(x) for x in zip(*self.nodes))
+        node, every = np.zeros(len(values), dtype=np.int64), np.arange(len(values))
         for _ in range(depth):
             at = feature[node]
-            above = numbers[every, np.clip(at, 0, count - 1)] > threshold[node]
-            equal = categories[every, np.clip(at - count, 0, None)] == category[node]
-            node = np.where(at < 0, node, left[node] + np.where(at < count, above, equal))
+            found, wanted = values[every, np.maximum(at, 0)], value[node]
+            node = np.where(at < 0, node, left[node] + np.where(at < numbers, found > wanted, found == wanted))
         return node
 
+    def split(self, splits: list[tuple], totals: dict[int, tuple[float, int]]) -> dict[int, tuple[float, int]]:
+        """Apply each open node's best split; returns the sum and number of rows of the new open nodes."""
+        opened = {}
+        for node, feature, value, rest, rows, _ in sorted(splits, key=lambda s: (-s[5], s[1], s[2])):
+            if node not in totals:
+                continue
+            all_rest, all_rows = totals.pop(node)
+            left = len(self.nodes)
+            self.nodes[node] = (feature, value, left, self.nodes[node][3])
+            for child_rest, child_rows in ((all_rest - rest, all_rows - rows), (rest, rows)):
+                opened[len(self.nodes)] = (child_rest, child_rows)
+                self.nodes.append((-1, 0, 0, child_rest / child_rows))
+        return opened
+
+    def graft(self, node: int, nodes: list[tuple[int, int, int, float]]) -> None:
+        """Put a tree grown for ``node``'s rows in its place."""
+        shift = len(self.nodes) - 1
+        moved = [(f, v, left + shift if f >= 0 else 0, mean) for f, v, left, mean in nodes]
+        self.nodes[node] = moved[0]
+        self.nodes += moved[1:]
+
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """A fitted model: the features it reads, the mean label, the learning rate and the trees."""
+    """A fitted model: the features it reads, the numbers' bins, the mean label, the learning rate and the trees."""
 
     numbers: list[str]
     categories: list[str]
+    bins: list[np.ndarray]
     base: float
     rate: float
     depth: int
@@ -65,11 +87,12 @@ class BoostedTrees:
 
     def sql(self) -> str:
         """The prediction as a SQL expression over the feature columns."""
-        trees = json.dumps([[{"f": f, "c": c, "t": t, "l": left, "v": v * self.rate} for f, c, t, left, v in tree.nodes]
-                            for tree in self.trees])
+        count = len(self.numbers)
+        trees = json.dumps([[{"f": f, "c": c, "t": float(self.bins[f][c]) if 0 <= f < count else 0.0, "l": left, "v": v * self.rate}
+                             for f, c, left, v in tree.nodes] for tree in self.trees])
         numbers = ", ".join(f"CAST(`{c}` AS DOUBLE)" for c in self.numbers)
         hashes = ", ".join(_hash_sql(c) for c in self.categories)
-        node, count = "tree[place]", len(self.numbers)
+        node = "tree[place]"
         right = f"IF({node}.f < {count}, row.n[{node}.f] > {node}.t, row.c[{node}.f - {count}] = {node}.c)"
         leaf = (f"aggregate(sequence(1, {self.depth}), 0, (place, step) -> "
                 f"IF({node}.f < 0, place, {node}.l + IF({right}, 1, 0)))")
@@ -83,12 +106,6 @@ def _hash_sql(column: str) -> str:
     return f"IF(`{column}` IS NULL, {_MISSING + 1} - 1, xxhash64(`{column}`))"
 
 
-def _ordered(values: np.ndarray) -> np.ndarray:
-    """Doubles as integers of the same order, and back."""
-    bits = values.view(np.int64)
-    return bits ^ ((bits >> 63) & np.int64(2**63 - 1))
-
-
 def _summed(keys: Sequence[np.ndarray], rest: np.ndarray, rows: np.ndarray) -> list[np.ndarray]:
     """Sums of ``rest`` and ``rows`` per distinct combination of ``keys``, in the keys' order."""
     order = np.lexsort(keys[::-1])
@@ -97,124 +114,189 @@ def _summed(keys: Sequence[np.ndarray], rest: np.ndarray, rows: np.ndarray) -> l
     return [*[k[starts] for k in keys], np.add.reduceat(rest[order], starts), np.add.reduceat(rows[order], starts)]
 
 
+def _node_sums(node: np.ndarray, values: np.ndarray, rest: np.ndarray) -> list[np.ndarray]:
+    """``(node, feature, value, rest, rows)`` summed over rows; missing categories are left out."""
+    found = []
+    for feature, value in enumerate(values.T):
+        some = value != _MISSING
+        if some.any():
+            n, v, r, m = _summed([node[some], value[some]], rest[some], np.ones(some.sum(), dtype=np.int64))
+            found.append([n, np.full(len(n), feature), v, r, m])
+    return [np.concatenate(x) for x in zip(*found)] if found else []
+
+
+def _best_splits(sums: Sequence[np.ndarray], totals: dict[int, tuple[float, int]], numbers: int) -> list[np.ndarray]:
+    """The best split of each node among some sums, all values of a number together; ``rest`` and ``rows`` are the right side's."""
+    order = np.lexsort(sums[2::-1])
+    node, feature, value, rest, rows = (x[order] for x in sums)
+    runs = np.flatnonzero(np.append(True, (node[1:] != node[:-1]) | (feature[1:] != feature[:-1])))
+    for low, high in zip(runs, np.append(runs[1:], len(node))):
+        if feature[low] < numbers:  # everything above a number goes right
+            rest[low:high] = rest[low:high].sum() - np.cumsum(rest[low:high])
+            rows[low:high] = rows[low:high].sum() - np.cumsum(rows[low:high])
+    all_rest, all_rows = (np.array([totals[n][k] for n in node.tolist()]) for k in (0, 1))
+    others = all_rows - rows
+    gain = (rest**2 / np.maximum(rows, 1) + (all_rest - rest)**2 / np.maximum(others, 1) - all_rest**2 / all_rows)
+    # A gain within rounding of the sums is none.
+    good = np.flatnonzero((rows > 0) & (others > 0) & (gain > 1e-12 * (rest**2 / np.maximum(rows, 1) + 1e-300)))
+    good = good[np.lexsort((value[good], feature[good], -gain[good], node[good]))]
+    good = good[np.unique(node[good], return_index=True)[1]]
+    return [x[good] for x in (node, feature, value, rest, rows, gain)]
+
+
 @dataclass(frozen=True)
 class _Growth:
-    """Work on rows ``(numbers..., category hashes..., rest)`` inside tasks."""
+    """Work on rows ``(binned numbers..., category hashes..., rest)``."""
 
     numbers: int
     depth: int
     rate: float
+    #: Nodes of at most so many rows are finished by one task each.
+    rows_per_task: int
 
-    def read(self, batch: pa.RecordBatch, grown: list[Tree]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """A batch's numbers, category hashes, and what the ``grown`` trees leave to explain."""
+    def read(self, batch: pa.RecordBatch, grown: list[Tree]) -> tuple[np.ndarray, np.ndarray]:
+        """A batch's feature values, and what the ``grown`` trees leave to explain."""
         *columns, rest = (column.to_numpy() for column in batch.columns)
-        numbers, categories = np.stack(columns[:self.numbers], axis=1), np.stack(columns[self.numbers:], axis=1)
+        values = np.stack(columns, axis=1)
         for tree in grown:
-            rest = rest - self.rate * np.array([n[-1] for n in tree.nodes])[tree.reached(numbers, categories, self.depth)]
-        return numbers, categories, rest
+            rest = rest - self.rate * np.array([n[-1] for n in tree.nodes])[tree.reached(values, self.numbers, self.depth)]
+        return values, rest
 
     def explained(self, grown: list[Tree]) -> Callable:
         """The rows with the part that ``grown`` explains taken out."""
         def reduce_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 if batch.num_rows:
-                    yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(self.read(batch, grown)[2])],
-                                                     names=batch.schema.names)
+                    yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(self.read(batch, grown)[1])], names=batch.schema.names)
         return reduce_rows
 
-    def sums(self, grown: list[Tree], tree: Tree, level: int, wanted: list[int]) -> Callable:
-        """A task's sums per open node, feature and value."""
+    def sums(self, rows: DataFrame, grown: list[Tree], tree: Tree, wanted: list[int]) -> DataFrame:
+        """Sums of the ``wanted`` nodes' rows, a part from each task."""
         def sum_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            found = []
             for batch in batches:
-                if not batch.num_rows:
-                    continue
-                numbers, categories, rest = self.read(batch, grown)
-                node = tree.reached(numbers, categories, level)
+                values, rest = self.read(batch, grown) if batch.num_rows else (np.zeros((0, 1)), np.zeros(0))
+                node = tree.reached(values, self.numbers, self.depth) if len(rest) else np.zeros(0)
                 use = np.isin(node, wanted)
-                for k, value in enumerate([*(_ordered(x + 0.0) for x in numbers.T), *categories.T]):
-                    some = use & (value != _MISSING)
-                    if some.any():
-                        n, v, r, m = _summed([node[some], value[some]], rest[some], np.ones(some.sum(), dtype=np.int64))
-                        found.append([n, np.full(len(n), k), v, r, m])
-            if found:
-                *keys, rest, rows = (np.concatenate(x) for x in zip(*found))
-                n, k, v, r, m = _summed(keys, rest, rows)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(n, pa.int32()), pa.array(k, pa.int32()), pa.array(v), pa.array(r), pa.array(m)],
-                    names=["node", "feature", "value", "rest", "rows"])
-        return sum_rows
-
-    def best(self, totals: dict[int, tuple[float, int]]) -> Callable:
-        """The best split of each node among a task's sums; ``rest`` and ``rows`` are its right side's."""
-        def best_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                found = _node_sums(node[use], values[use], rest[use])
+                if found:
+                    yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(
+                        found, (pa.int32(), pa.int32(), pa.int64(), pa.float64(), pa.int64()))], names=["node", "feature", "value", "rest", "rows"])
+        return rows.mapInArrow(sum_rows, _SUMS)
+
+    def next_sums(self, rows: DataFrame, grown: list[Tree], tree: Tree, before: DataFrame | None, pairs: list[tuple[int, int, int]]) -> DataFrame:
+        """Sums of the open nodes; ``pairs`` holds ``(parent, smaller child, larger child)`` of the last splits."""
+        if before is None:
+            found = self.sums(rows, grown, tree, [0])
+        else:
+            small = self.sums(rows, grown, tree, [s for _, s, _ in pairs])
+            siblings = F.create_map(*[F.lit(x) for _, s, other in pairs for x in (s, other)])
+            children = F.create_map(*[F.lit(x) for parent, _, other in pairs for x in (parent, other)])
+            less = small.select(siblings[F.col("node")].alias("node"), "feature", "value", (-F.col("rest")).alias("rest"), (-F.col("rows")).alias("rows"))
+            parents = before.withColumn("node", children[F.col("node")]).where("node IS NOT NULL")
+            found = small.unionByName(less).unionByName(parents)
+        found = found.groupBy("node", "feature", "value").agg(F.sum("rest").alias("rest"), F.sum("rows").alias("rows"))
+        return found.where("rows > 0").checkpoint()
+
+    def splits(self, sums: DataFrame, totals: dict[int, tuple[float, int]]) -> list[tuple]:
+        """The best splits of the nodes in ``totals``, a few per node."""
+        def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             parts = [b for b in batches if b.num_rows]
-            if not parts:
-                return
-            *keys, rest, rows = (column.to_numpy() for column in pa.Table.from_batches(parts).columns)
-            node, feature, value, rest, rows = _summed(keys, rest, rows)
-            runs = np.flatnonzero(np.append(True, (node[1:] != node[:-1]) | (feature[1:] != feature[:-1])))
-            for low, high in zip(runs, np.append(runs[1:], len(node))):
-                if feature[low] < self.numbers:  # everything above a number goes right
-                    rest[low:high] = rest[low:high].sum() - np.cumsum(rest[low:high])
-                    rows[low:high] = rows[low:high].sum() - np.cumsum(rows[low:high])
-            all_rest, all_rows = (np.array([totals[n][k] for n in node.tolist()]) for k in (0, 1))
-            others = all_rows - rows
-            gain = (rest**2 / np.maximum(rows, 1) + (all_rest - rest)**2 / np.maximum(others, 1) - all_rest**2 / all_rows)
-            good = np.flatnonzero((rows > 0) & (others > 0) & (gain > 0))
-            good = good[np.lexsort((value[good], feature[good], -gain[good], node[good]))]
-            good = good[np.unique(node[good], return_index=True)[1]]
-            yield pa.RecordBatch.from_arrays([pa.array(x[good]) for x in (node, feature, value, rest, rows, gain)],
-                                             names=["node", "feature", "value", "rest", "rows", "gain"])
-        return best_rows
+            if parts:
+                found = _best_splits([c.to_numpy() for c in pa.Table.from_batches(parts).columns], totals, self.numbers)
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], names=["node", "feature", "value", "rest", "rows", "gain"])
+
+        # A category's splits are spread over tasks; a number's bins need each other.
+        spread = F.when(F.col("feature") < self.numbers, 0).otherwise(F.col("value"))
+        wanted = sums.where(F.col("node").isin(list(totals)))
+        return [tuple(r) for r in wanted.repartition("node", "feature", spread).mapInArrow(best, _SPLITS).collect()]
+
+    def finish(self, rows: DataFrame, grown: list[Tree], tree: Tree, levels: dict[int, int]) -> None:
+        """Grow all below the nodes in ``levels``, each in one task with its rows; ``levels`` says how far down a node is."""
+        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                if batch.num_rows:
+                    values, rest = self.read(batch, grown)
+                    node = tree.reached(values, self.numbers, self.depth)
+                    placed = pa.RecordBatch.from_arrays([pa.array(node, pa.int32()), *batch.columns[:-1], pa.array(rest)], names=["node", *batch.schema.names])
+                    yield placed.filter(pa.array(np.isin(node, list(levels))))
+
+        def grow(table: pa.Table) -> pa.Table:
+            node, *columns, rest = (column.to_numpy() for column in table.columns)
+            values, part = np.stack(columns, axis=1), Tree([(-1, 0, 0, float(rest.mean()))])
+            totals = {0: (float(rest.sum()), len(rest))}
+            at = np.zeros(len(rest), dtype=np.int64)
+            for _ in range(self.depth - levels[int(node[0])]):
+                use = np.isin(at, list(totals))
+                sums = _node_sums(at[use], values[use], rest[use])
+                if not sums:
+                    break
+                totals = part.split(list(zip(*(x.tolist() for x in _best_splits(sums, totals, self.numbers)))), totals)
+                at = part.reached(values, self.numbers, self.depth)
+            return pa.table({"node": node[:1], "tree": [json.dumps(part.nodes)]})
+
+        fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields)
+        parts = rows.mapInArrow(place, f"node int, {fields}").groupBy("node").applyInArrow(grow, "node int, tree string").collect()
+        for node, nodes in sorted(parts):
+            tree.graft(node, [tuple(n) for n in json.loads(nodes)])
 
     def tree(self, rows: DataFrame, count: int, grown: list[Tree]) -> Tree:
         """The next tree. What is left to explain sums to zero before every tree, as each takes out means."""
-        tree = Tree()
-        totals = {tree.add(0.0): (0.0, count)}
-        for level in range(self.depth):
-            # A category's splits are spread over tasks; a number's thresholds need each other.
-            spread = F.when(F.col("feature") < self.numbers, 0).otherwise(F.col("value"))
-            splits = (rows.mapInArrow(self.sums(grown, tree, level, list(totals)), _SUMS)
-                      .repartition("node", "feature", spread).mapInArrow(self.best(totals), _BEST).collect())
-            following = {}
-            for split in sorted(splits, key=lambda s: (-s.gain, s.feature, s.value)):
-                if split.node not in totals:
-                    continue
-                rest, size = totals.pop(split.node)
-                left = tree.add((rest - split.rest) / (size - split.rows))
-                right = tree.add(split.rest / split.rows)
-                following |= {left: (rest - split.rest, size - split.rows), right: (split.rest, split.rows)}
-                threshold = float(_ordered(np.array([split.value])).view(np.float64)[0]) if split.feature < self.numbers else 0.0
-                category = 0 if split.feature < self.numbers else split.value
-                tree.nodes[split.node] = (split.feature, category, threshold, left, tree.nodes[split.node][-1])
-            totals = following
-            if not totals:
+        tree, totals, sums, pairs, small = Tree(), {0: (0.0, count)}, None, [], {}
+        for level in range(self.depth + 1):
+            small |= {n: level for n, (_, size) in totals.items() if size <= self.rows_per_task}
+            totals = {n: t for n, t in totals.items() if n not in small}
+            if not totals or level == self.depth:
                 break
+            sums = self.next_sums(rows, grown, tree, sums, pairs)
+            opened = tree.split(self.splits(sums, totals), totals)
+            lefts = sorted(opened)[::2]
+            pairs = [(parent, *sorted((left, left + 1), key=lambda n: opened[n][1]))
+                     for left in lefts for parent in [next(i for i, n in enumerate(tree.nodes) if n[0] >= 0 and n[2] == left)]]
+            totals = opened
+        small = {n: level for n, level in small.items() if level < self.depth}
+        if small:
+            self.finish(rows, grown, tree, small)
         return tree
 
 
-def fit_boosted_trees(rows: DataFrame, label: str, numbers: Sequence[str], categories: Sequence[str], *, trees: int,
-                      depth: int, rate: float, trees_per_pass: int = 10) -> BoostedTrees:
+def quantile_bins(rows: DataFrame, numbers: Sequence[str], bins: int) -> list[np.ndarray]:
+    """Up to ``bins`` thresholds per number, at its quantiles; every value of a number with few values is one."""
+    if not numbers:
+        return []
+    shares = [k / bins for k in range(bins + 1)]
+    found = rows.agg(*[F.percentile_approx(F.col(c).cast("double"), shares, 10 * bins).alias(f"q{k}") for k, c in enumerate(numbers)]).first()
+    return [np.unique(np.array(q if q else [0.0]) + 0.0) for q in found]
+
+
+def fit_boosted_trees(rows: DataFrame, label: str, numbers: Sequence[str], categories: Sequence[str], *, trees: int, depth: int,
+                      rate: float, bins: int = 256, rows_per_task: int = 1 << 18, trees_per_pass: int = 10) -> BoostedTrees:
     """Fit squared-error boosted trees on all ``rows`` that have a label.
 
-    ``numbers`` must have no nulls and few distinct values, each of which is a possible threshold.
-    Null categories equal no value. Every ``trees_per_pass`` trees the rows are checkpointed with
-    what is left to explain, so that a job walks few trees.
+    ``numbers`` must have no nulls. Null categories equal no value. Where a node's rows are summed does not change its
+    splits but for rounding, so ``rows_per_task`` sets the memory of a task and not the model. Every ``trees_per_pass`` trees the
+    rows are checkpointed with what is left to explain, so that a job walks few trees.
     """
+    ensure_rdd_checkpoint_dir(rows.sparkSession)
     rows = rows.where(F.col(label).isNotNull())
     base, count = rows.agg(F.avg(F.col(label).cast("double")), F.count(F.lit(1))).first()
+    thresholds = quantile_bins(rows, numbers, bins)
+
+    def bin_numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            binned = [pa.array(np.searchsorted(t, batch.column(k).to_numpy())) for k, t in enumerate(thresholds)]
+            yield pa.RecordBatch.from_arrays([*binned, *batch.columns[len(binned):]], names=batch.schema.names)
+
     inputs = [*[F.col(c).cast("double") for c in numbers], *[F.expr(_hash_sql(c)) for c in categories]]
-    rows = rows.select(*[x.alias(f"x{k}") for k, x in enumerate(inputs)],
-                       (F.col(label).cast("double") - F.lit(base or 0.0)).alias("rest"))
+    rows = rows.select(*[x.alias(f"x{k}") for k, x in enumerate(inputs)], (F.col(label).cast("double") - F.lit(base or 0.0)).alias("rest"))
+    binned = ", ".join([*[f"x{k} long" for k in range(len(inputs))], "rest double"])
     # Partitions of full size: a level's job is mostly the start of its tasks where there are few rows.
-    rows = rows.hint("rebalance").checkpoint()
-    growth, done = _Growth(len(numbers), depth, rate), []
-    while len(done) < trees:
+    rows = rows.mapInArrow(bin_numbers, binned).hint("rebalance").checkpoint()
+    growth, done = _Growth(len(numbers), depth, rate, rows_per_task), []
+    while count and len(done) < trees:
         grown: list[Tree] = []
         for _ in range(min(trees_per_pass, trees - len(done))):
             grown.append(growth.tree(rows, count, grown))
         done += grown
         if len(done) < trees:
             rows = rows.mapInArrow(growth.explained(grown), rows.schema).checkpoint()
-    return BoostedTrees(list(numbers), list(categories), base or 0.0, rate, depth, done)
+    return BoostedTrees(list(numbers), list(categories), thresholds, base or 0.0, rate, depth, done)

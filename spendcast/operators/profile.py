@@ -142,6 +142,17 @@ def exact_quantiles(freq: DataFrame, ranges: dict[int, tuple[float, float, int]]
     return out
 
 
+def exact_medians(df: DataFrame, columns: list[str]) -> dict[str, float | None]:
+    """The exact median of each numeric column, None without values; no task holds all values of a column."""
+    ensure_rdd_checkpoint_dir(df.sparkSession)
+    frequencies = value_frequencies(df.select(*columns)).checkpoint()
+    value = F.col("value").cast("double")
+    ranges = {r.pos: (r.low, r.high, r.n) for r in frequencies.groupBy("pos").agg(
+        F.min(value).alias("low"), F.max(value).alias("high"), F.sum("cnt").alias("n")).collect()}
+    found = exact_quantiles(frequencies, ranges, quantiles=(0.5,))
+    return {c: found.get(i, {}).get(0.5) for i, c in enumerate(columns, start=1)}
+
+
 def profile(df: DataFrame) -> DataFrame:
     """One row per column: shape, duplicates, missing, distinct, numeric statistics, top value,
     zeros and blanks (see ``PROFILE_SCHEMA``). Statistics that do not apply are NULL, except

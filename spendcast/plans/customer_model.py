@@ -1,8 +1,7 @@
 """Customer-value model: split, impute, scale, encode, boosted trees, scoring.
 
-Everything runs as Spark jobs: statistics are aggregates (the exact median of a feature
-keeps one count per distinct value, and birth years and dependent counts have few), and trees
-grow from one aggregate per level. Preprocessing and trees are saved together as one
+Everything runs as Spark jobs: statistics are aggregates, exact medians come from histograms that are
+refined around the middle, and trees grow from sums per node. Preprocessing and trees are saved together as one
 ``PipelineModel``.
 """
 
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 from spendcast.functions.columns import seeded_unit
 from spendcast.operators.boosting import fit_boosted_trees
 from spendcast.operators.joins import broadcast_if_small
+from spendcast.operators.profile import exact_medians
 from spendcast.operators.ranking import sorted_positions
 from spendcast.operators.reshape import unpivot_columns
 from spendcast.plans.customer_value import CUSTOMER_FEATURES_SQL, customer_feature_rows, feature_input
@@ -64,7 +64,7 @@ def customer_holdout_split(spark: SparkSession, source_dir: str, *, test_weight:
 
 def numeric_statistics(df: DataFrame) -> dict[str, dict[str, float]]:
     """Exact median, then mean and population deviation after median imputation, per numeric feature."""
-    medians = df.agg(*[F.median(c).alias(c) for c in NUMERIC_FEATURES]).collect()[0]
+    medians = exact_medians(df, NUMERIC_FEATURES)
     imputed = {c: F.coalesce(F.col(c).cast("double"), F.lit(float(medians[c])) if medians[c] is not None
                              else F.lit(None).cast("double")) for c in NUMERIC_FEATURES}
     moments = df.select(*[v.alias(c) for c, v in imputed.items()]).agg(

@@ -76,11 +76,15 @@ def _snapshots(spark: SparkSession, base: str) -> list[int]:
     return sorted(int(n.split("=", 1)[1]) for n in found if path_exists(spark, f"{base}/{n}/_SUCCESS"))
 
 
-def read_upserted(spark: SparkSession, root: str, keys: Sequence[str], schema: StructType) -> DataFrame:
-    """Newest row per key: the latest snapshot plus every batch stored after it."""
+def read_upserted(spark: SparkSession, root: str, keys: Sequence[str], schema: StructType, *,
+                  before: int | None = None) -> DataFrame:
+    """Newest row per key: the latest snapshot plus every batch stored after it.
+
+    With ``before``, only batches earlier than that one count, as a replayed batch needs.
+    """
     values = [c for c in schema.fieldNames() if c not in keys]
     base = f"{root.rstrip('/')}_published"
-    snaps = _snapshots(spark, base)
+    snaps = [n for n in _snapshots(spark, base) if before is None or n < before]
     upto = snaps[-1] if snaps else -1
     parts = []
     if snaps:
@@ -88,7 +92,8 @@ def read_upserted(spark: SparkSession, root: str, keys: Sequence[str], schema: S
             "batch_id", F.lit(upto).cast("long")))
     if path_exists(spark, root):
         full_schema = StructType(list(schema.fields)).add("batch_id", "long")
-        parts.append(spark.read.schema(full_schema).parquet(root).where(F.col("batch_id") > upto))
+        newer = spark.read.schema(full_schema).parquet(root).where(F.col("batch_id") > upto)
+        parts.append(newer if before is None else newer.where(F.col("batch_id") < before))
     if not parts:
         return spark.createDataFrame([], schema)
     rows = parts[0]
@@ -97,6 +102,17 @@ def read_upserted(spark: SparkSession, root: str, keys: Sequence[str], schema: S
     return _newest_per_key(rows, keys, values).select(*schema.fieldNames())
 
 
+def compact_upserted(spark: SparkSession, root: str, keys: Sequence[str], schema: StructType, *, every: int) -> int:
+    """Fold the log into a new snapshot once ``every`` batches have gathered; returns the newest snapshot's batch, or -1."""
+    base = f"{root.rstrip('/')}_published"
+    upto = max(_snapshots(spark, base), default=-1)
+    newer = [n for n in (int(f.split("=", 1)[1]) for f in list_subfolders(spark, root) if f.startswith("batch_id=")) if n > upto]
+    if len(newer) < every:
+        return upto
+    read_upserted(spark, root, keys, schema).write.mode("overwrite").parquet(f"{base}/upto={max(newer)}")
+    return max(newer)
+
+
 def publish_upserted(spark: SparkSession, root: str, keys: Sequence[str], schema: StructType,
                      table: str, derive: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
     """Resolve the newest row per key, store it as a snapshot and publish it as table ``table``.

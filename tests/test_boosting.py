@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from spendcast.operators.boosting import fit_boosted_trees
+from spendcast.operators.boosting import fit_boosted_trees, quantile_bins
 
 
 def _brute_force(numbers, categories, labels, trees, depth, rate):
@@ -33,12 +33,13 @@ def _brute_force(numbers, categories, labels, trees, depth, rate):
     return total
 
 
-def test_trees_match_a_search_over_indicators(spark):
+@pytest.mark.parametrize("rows_per_task", [0, 60, 1 << 18], ids=["levels only", "levels, then tasks", "tasks only"])
+def test_trees_match_a_search_over_indicators(spark, rows_per_task):
     random.seed(9)
     rows = [(i, random.randint(-5, 5) / 2, random.choice(["a", "b", "c", "d", "e", None])) for i in range(400)]
     rows = [(i, x, c, 3 * x + (10 if c == "b" else 0) + (x * x if c == "d" else 0) + random.random()) for i, x, c in rows]
     df = spark.createDataFrame([*rows, (999, 1.0, "a", None)], "id long, x double, c string, y double")
-    model = fit_boosted_trees(df, "y", ["x"], ["c"], trees=5, depth=3, rate=0.3, trees_per_pass=2)
+    model = fit_boosted_trees(df, "y", ["x"], ["c"], trees=5, depth=3, rate=0.3, trees_per_pass=2, rows_per_task=rows_per_task)
     got = {r.id: r.p for r in df.select("id", F.expr(model.sql()).alias("p")).collect()}
     expected = _brute_force(np.array([r[1] for r in rows]), [r[2] for r in rows], np.array([r[3] for r in rows]), 5, 3, 0.3)
     assert [got[r[0]] for r in rows] == pytest.approx(list(expected))
@@ -55,3 +56,14 @@ def test_many_categories_and_no_rows(spark):
     assert error < 0.5
     empty = fit_boosted_trees(df.limit(0), "y", ["x"], ["zip"], trees=2, depth=2, rate=0.3)
     assert df.limit(1).select(F.expr(empty.sql())).first()[0] == 0.0
+
+
+def test_numbers_with_very_many_values(spark):
+    df = spark.range(300_000).select((F.rand(1) * 1e9 - 5e8).alias("x"), F.lit("same").alias("c")).withColumn("y", F.signum("x") * 3 + F.sin(F.col("x") / 2e8))
+    bins = quantile_bins(df, ["x"], 64)[0]
+    assert 60 <= len(bins) <= 65
+    shares = df.groupBy(F.size(F.filter(F.lit(bins.tolist()), lambda t: t < F.col("x"))).alias("bin")).count().collect()
+    assert max(r["count"] for r in shares) < 1.5 * 300_000 / 64
+    model = fit_boosted_trees(df, "y", ["x"], ["c"], trees=4, depth=4, rate=0.9, rows_per_task=100_000)
+    # The step at 0 lies inside one of 256 bins, whose rows (a 256th) are off by at most 3.
+    assert df.select(F.avg((F.expr(model.sql()) - F.col("y"))**2)).first()[0] < 9 / 256 + 0.005

@@ -4,9 +4,10 @@ import math
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 from support import data_dir
 
-from spendcast.operators.profile import profile
+from spendcast.operators.profile import exact_medians, profile
 from spendcast.plans import quality
 
 
@@ -88,3 +89,9 @@ def test_quantiles_refine_crowded_buckets(spark):
     got = exact_quantiles(freq, {1: (min(values), max(values), len(values))}, buckets=16, max_sorted=50)
     for q in (0.25, 0.5, 0.75):
         assert got[1][q] == pytest.approx(float(np.quantile(values, q)), rel=1e-12)
+
+
+def test_exact_medians_of_many_few_and_no_values(spark):
+    df = spark.range(30_001).select((F.col("id") * 7 % 30_001).alias("many"), F.when(F.col("id") < 4, F.col("id") / 2).alias("few"),
+                                    F.lit(None).cast("int").alias("none"))
+    assert exact_medians(df, ["many", "few", "none"]) == {"many": 15_000.0, "few": 0.75, "none": None}

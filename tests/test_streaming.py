@@ -79,6 +79,33 @@ def test_stage_score_merge_and_replay(spark, sf001, scratch):
     assert scoring.score_new_customers(spark, src, path=model).count() == 35
 
 
+def test_replayed_merge_keeps_rows_staged_since(spark, sf001, scratch, monkeypatch):
+    model = f"{scratch}/models/replay_customer_value"
+    from spendcast.plans.customer_model import BoostingSettings, train_customer_value
+
+    train_customer_value(spark, sf001, path=model, settings=BoostingSettings(trees=5, depth=3))
+    src, _ = _arrivals(spark, sf001, [])
+    for t in ["store_sales", "web_sales", "catalog_sales", "customer_dim", "customer_address", "customer_demographics"]:
+        os.symlink(f"{sf001}/{t}.parquet", f"{src}/{t}.parquet")
+    scoring.stage_customers_for_scoring(spark, src, limit=10)
+    first = {tuple(r) for r in scoring.merge_customer_predictions(spark, src, path=model).collect()}
+    scoring.stage_customers_for_scoring(spark, src, limit=12)
+    waiting = spark.table(scoring.STAGE_TABLE).collect()
+    assert len(waiting) == 22 and sum(r.prediction is None for r in waiting) == 12
+    # A run that stops after a batch's work but before its commit runs that batch again.
+    commits = f"{scoring._predictions(spark, src)[0]}-checkpoint/commits"
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    os.unlink(f"{commits}/{last}")
+    os.unlink(f"{commits}/.{last}.crc")
+    merged = [tuple(r) for r in scoring.merge_customer_predictions(spark, src, path=model).collect()]
+    assert len(merged) == 22 and all(r[-1] is not None for r in merged) and first <= set(merged)
+    # Folding the batches together changes nothing.
+    monkeypatch.setattr(scoring, "BATCHES_APART", 1)
+    scoring.ensure_stage(spark, src)
+    assert os.listdir(f"{scoring._predictions(spark, src)[0]}_published")
+    assert sorted(map(tuple, spark.table(scoring.STAGE_TABLE).collect()), key=str) == sorted(merged, key=str)
+
+
 def test_rescore_covers_feature_table(spark, sf001, scratch):
     model = f"{scratch}/models/rescore_customer_value"
     from spendcast.plans.customer_model import BoostingSettings, train_customer_value
@@ -119,7 +146,7 @@ def test_rows_with_a_prediction_are_not_rescored(spark, sf001, scratch):
     scoring.ensure_stage(spark, src)
     done = (customer_value.customer_feature_rows(spark, src).orderBy("customer_sk").limit(3)
             .withColumn("prediction", F.lit(1.0)))
-    done.write.insertInto(scoring.STAGE_TABLE)
+    done.withColumn("staging_run", F.lit(0).cast("long")).write.insertInto(scoring.STAGE_ROWS)
     scoring.stage_customers_for_scoring(spark, src, limit=5)
     scored = scoring.score_new_customers(spark, src, path=model).collect()
     assert len(scored) == 5  # the three rows that already carry a prediction are skipped
