@@ -132,6 +132,21 @@ def test_retrain_logs_each_arrival(spark, sf001, scratch):
     second = retrain.retrain_revenue_on_arrival(spark, src, path=f"{scratch}/models/retrained").collect()
     assert len(second) == len(first) + 1
     assert {r.status for r in second} <= {"saved", "rejected"}
+    # The refit from kept totals equals a fit on all rows, and every row was new exactly once.
+    from spendcast.plans.spend_models import train_revenue_model
+
+    last, full = max(second, key=lambda r: r.batch_id), train_revenue_model(spark, src).first()
+    assert [last.train_r2, last.test_r2, last.cv_mean_r2] == pytest.approx([full.train_r2, full.test_r2, full.cv_mean_r2], rel=1e-6)
+    for column, table in (("new_spend_rows", "campaign_spend"), ("new_revenue_rows", "monthly_revenue")):
+        assert sum(r[column] for r in second) == spark.read.parquet(f"{src}/{table}.parquet").count()
+
+
+def test_retrain_waits_for_enough_months(spark, sf001, scratch):
+    src, arrive = _arrivals(spark, sf001, ["campaign_spend", "monthly_revenue"], groups=1)
+    spark.read.parquet(f"{sf001}/campaign_spend.parquet").write.parquet(f"{src}/campaign_spend.parquet")
+    spark.read.parquet(f"{sf001}/monthly_revenue.parquet").where("year = 2012").coalesce(1).write.parquet(f"{src}/monthly_revenue.parquet")
+    runs = retrain.retrain_revenue_on_arrival(spark, src, path=f"{scratch}/models/waiting").collect()
+    assert {r.status for r in runs} == {"waiting"} and not os.path.exists(f"{scratch}/models/waiting")
 
 
 def test_rows_with_a_prediction_are_not_rescored(spark, sf001, scratch):
