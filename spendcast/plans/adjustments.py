@@ -9,11 +9,13 @@ from spendcast.operators.updates import scale_by_random_percent
 from spendcast.plans.customer_value import (
     CUSTOMER_FEATURES_SQL,
     FEATURE_COLUMNS,
+    customer_feature_rows,
     sales_lines,
     with_customer_attributes,
 )
 from spendcast.sources.sinks import replace_table
-from spendcast.sources.tables import read_table
+from spendcast.sources.tables import read_table, source_tag
+from spendcast.sources.versions import last_changes, save_version
 
 # Whole-percent change ranges (inclusive) per revenue channel.
 CHANNEL_PERCENT_RANGES = {
@@ -104,6 +106,16 @@ def feature_store_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def refresh_feature_store(spark: SparkSession, source_dir: str, *, table: str = "feature_store") -> DataFrame:
+    """Save the customer feature table as a new version and return what changed since the version before.
+
+    The first refresh of a source returns every row as an insert, a refresh without new data returns none.
+    """
+    table = f"{table}_{source_tag(source_dir)}"
+    save_version(customer_feature_rows(spark, source_dir), table, "customer_sk")
+    return last_changes(spark, table, "customer_sk")
+
+
 _BEFORE_SQL = CUSTOMER_FEATURES_SQL.replace(
     "\n  UNION ALL SELECT cs_bill_customer_sk, cs_sales_price FROM catalog_sales", "")
 _DIFFERS = " OR ".join(f"b.{c} IS DISTINCT FROM a.{c}" for c in FEATURE_COLUMNS)
