@@ -426,3 +426,15 @@ def leads_what_if(spark: SparkSession, source_dir: str, *, year: int = 2023, fir
         percent_change(F.col("leads"), F.col("last_leads")).alias("pct_change"),
     )
     return history.unionByName(predicted)
+
+
+def leads_what_if_monthly(spark: SparkSession, source_dir: str, **settings) -> DataFrame:
+    """The what-if history and scenarios with one row per month, as charts need them.
+
+    A month's leads stand on each of its channel rows; they are taken once, not added up. ``settings`` are those of
+    ``leads_what_if``.
+    """
+    rows = leads_what_if(spark, source_dir, **settings)
+    months = rows.groupBy("scenario_id", "year", "month", "season", "is_predicted").agg(
+        F.sum("budget").alias("total_budget"), F.max("leads").alias("leads"))
+    return months.select("scenario_id", "year", "month", "season", "total_budget", "leads", "is_predicted")
