@@ -26,6 +26,7 @@ from spendcast.functions.columns import (
 from spendcast.operators import linear
 from spendcast.operators.ranking import balanced_folds, exact_share_split
 from spendcast.operators.reshape import unpivot_columns
+from spendcast.operators.udf_scoring import batch_udf_scorer, pack_features
 from spendcast.plans.leads import leads_feature_rows
 from spendcast.plans.marketing import revenue_feature_rows
 from spendcast.sources.sinks import replace_table
@@ -233,6 +234,17 @@ def score_revenue_budgets(spark: SparkSession, source_dir: str, *, table: str =
     return replace_table(scored, table)
 
 
+def score_revenue_budgets_in_batches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The scores of ``score_revenue_budgets`` made by a Python scorer over Arrow batches.
+
+    This is the way for models that exist only as Python objects; a budget without one of its amounts has no score.
+    """
+    model = train_spend_model(spark, source_dir, REVENUE_MODEL).model
+    scored = read_table(spark, source_dir, "budget_allocations").withColumn(
+        "predicted_roi", batch_udf_scorer(spark, model)(pack_features("season", REVENUE_CHANNELS)))
+    return scored.withColumn("predicted_roi", F.nullif("predicted_roi", F.lit(float("nan"))))
+
+
 def best_revenue_budgets(spark: SparkSession, source_dir: str, *, k: int = 10) -> DataFrame:
     """Per season, the ``k`` candidate budgets whose predicted revenue exceeds their cost the most.
 

@@ -247,7 +247,8 @@ def sheet_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # An optional minus, digits plain or in comma groups of three without a needless leading zero, and decimals.
-NUMBER = "^-?(0|[1-9][0-9]*|[1-9][0-9]{0,2}(,[0-9]{3})+)([.][0-9]+)?$"
+# \z is the very end; $ would also match before a final line feed or carriage return.
+NUMBER = r"^-?(0|[1-9][0-9]*|[1-9][0-9]{0,2}(,[0-9]{3})+)([.][0-9]+)?\z"
 
 
 def typed_cells(accepted: DataFrame, head: DataFrame) -> tuple[DataFrame, DataFrame]:

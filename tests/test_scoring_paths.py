@@ -31,6 +31,12 @@ def test_three_scoring_paths_agree(spark, scale):
             assert r.batch == pytest.approx(r.native, rel=1e-12)
 
 
+def test_budgets_scored_in_batches_equal_native_scores(spark, odd_dir):
+    native = {(r.scenario_id, r.season): r.predicted_roi for r in sm.score_revenue_budgets(spark, odd_dir).collect()}
+    batches = {(r.scenario_id, r.season): r.predicted_roi for r in sm.score_revenue_budgets_in_batches(spark, odd_dir).collect()}
+    assert None in native.values() and batches == pytest.approx(native)
+
+
 def test_revenue_scenarios_in_range(spark):
     rows = sm.revenue_budget_scenarios(spark, 500, 3).collect()
     assert len(rows) == 500

@@ -68,6 +68,16 @@ def test_sheets_are_tables_and_appends_add_only_new_pastes(spark, tmp_path):
         assert sorted(map(tuple, spark.table("sheet_1").collect())) == [("", " "), ("0", "0"), ("0", "0"), ("x", "y")]
 
 
+def test_a_final_carriage_return_is_no_part_of_a_number(spark):
+    t0 = dt.datetime(2024, 1, 1)
+    # Made-up paste whose last cells end in a carriage return.
+    pasted = spark.createDataFrame([(1, 1, "create", t0, i, line) for i, line in enumerate(["a\tb\tc", "1\t2\r\t3", "4\t5\t6"])],
+                                   "paste_id long, sheet_id long, action string, pasted_at timestamp, line_no int, line string")
+    accepted, head, _, _ = sheets.sheet_lines_after_append(pasted)
+    typed, _ = sheets.typed_cells(accepted, head)
+    assert {r.col_name: r.col_type for r in typed.collect()} == {"a": "number", "b": "text", "c": "number"}
+
+
 def test_one_word_makes_a_column_text(spark):
     t0 = dt.datetime(2024, 1, 1)
     # Made-up paste: a number column with blanks, one with a leading zero, one without cells, the header again.
