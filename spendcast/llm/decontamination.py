@@ -3,12 +3,9 @@
 A random walk over a run of words emits, at each step, the word it stands on and then stays or
 moves on, depending on the step and the word. Two runs at a small edit distance walk mostly in
 step, so their emitted sequences differ in few positions. A trial samples a few positions of
-the walk as a key; documents are walked from every word, benchmark items from evenly spaced
-words, and equal keys make candidates. Several trials raise the recall, and the edit distance
+the walk as a key; documents and benchmark items are walked from every word, as far as a walk stays inside its
+item, and equal keys make candidates. Several trials raise the recall, and the edit distance
 between the item and the best-matching passage decides.
-
-Short items leave too few places to start a walk. They are cut into one piece more than edits are
-allowed, so that one piece is always unedited, and every piece is a key: none of them is missed.
 """
 
 from __future__ import annotations
@@ -30,26 +27,23 @@ _TABLE = 1 << 16
 
 @dataclass(frozen=True)
 class DecontaminationSettings:
-    """``edit_share``: edited words allowed per item word. Sampled walks start every ``spacing``
-    item words and take up to ``steps`` steps, the first of which is always sampled. Items of fewer
-    than ``walked_from`` words are searched by pieces, longer ones by walks. Items are
-    searched ``block_items`` at a time, each block in a pass over the documents, so a task's memory
-    does not grow with the benchmark."""
+    """``edit_share``: edited words allowed per item word. Walks take up to ``steps`` steps, but no more than their item
+    has words; the first step is always among the ``samples``, which lie on at least ``least_words`` different words
+    of a longer item. With these settings, 98% of the items of any length are found
+    at the full number of edits, and nearly all at fewer. Items are searched ``block_items`` at a time, each block in
+    a pass over the documents, so a task's memory does not grow with the benchmark."""
 
     edit_share: float = 0.2
-    trials: int = 5
+    trials: int = 8
     samples: int = 6
-    steps: int = 14
-    spacing: int = 1
-    walked_from: int = 25
+    steps: int = 8
+    least_words: int = 4
     block_items: int = 20_000
 
 
 @dataclass(frozen=True)
 class _Trial:
-    """Sampled steps of one trial, lookup tables for partial keys, and the items' sorted full keys.
-
-    Seed 0 stands for a walk that moves on at every step, a piece of text."""
+    """Sampled steps of one trial, lookup tables for partial keys, and the items' sorted full keys."""
 
     seed: int
     samples: np.ndarray
@@ -59,60 +53,69 @@ class _Trial:
     anchors: np.ndarray
 
 
-def _walk(words: np.ndarray, starts: np.ndarray, seed: int, samples: np.ndarray,
-          tables: list[np.ndarray] | None = None) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Walk from ``starts`` and fold the sampled words into keys.
+def _moves(words: np.ndarray, seed: int, step: int) -> np.ndarray:
+    """Which walks go on to the next word; it depends on the step and the word alone."""
+    return ((words * np.uint64(seed) >> np.uint64(40 + step)) & np.uint64(1)).astype(np.int64)
+
 
-    With ``tables``, starts whose partial key no item has are given up at once. ``words`` must
-    hold enough spare words at its end for the longest walk.
+def _walk(words: np.ndarray, seed: int, samples: np.ndarray, tables: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Walk from every word; ``(starts, keys)`` of the walks whose partial keys all have an entry in ``tables``.
+
+    ``words`` ends with enough spare words for the longest walk; no walk starts there.
     """
-    places, key, partial_keys = starts, np.zeros(len(starts), dtype=np.uint64), []
-    sampled = 0
+    starts = places = np.arange(len(words) - int(samples[-1]) - 1)
+    key, sampled = np.zeros(len(starts), dtype=np.uint64), 0
     for step in range(int(samples[-1]) + 1):
         if step == samples[sampled]:
             key = mix(key + words[places])
-            partial_keys.append(key)
-            if tables is not None:
-                found = tables[sampled][(key & np.uint64(_TABLE - 1)).astype(np.int64)]
-                starts, places, key = starts[found], places[found], key[found]
+            found = tables[sampled][(key & np.uint64(_TABLE - 1)).astype(np.int64)]
+            starts, places, key = starts[found], places[found], key[found]
             sampled += 1
-        places = places + (((words[places] * np.uint64(seed) >> np.uint64(40 + step)) & np.uint64(1)).astype(np.int64) if seed else 1)
-    return starts, [key] if tables is not None else partial_keys
+        places = places + _moves(words[places], seed, step)
+    return starts, key
 
 
-def _trial(items: list[np.ndarray], anchors: dict[int, np.ndarray], seed: int, samples: np.ndarray) -> _Trial:
-    """Keys of the walks that start at ``anchors`` of each item."""
-    stages = [[] for _ in samples]
-    for item, starts in anchors.items():
-        padded = np.append(items[item], np.zeros(1, dtype=np.uint64))
-        for stage, keys in zip(stages, _walk(padded, starts, seed, samples)[1]):
-            stage.append(keys)
+def _trial(items: list[np.ndarray], chosen: list[int], seed: int, samples: np.ndarray, most_wanted: int) -> _Trial:
+    """Keys of all walks inside the ``chosen`` items that sample a third of the item's words, or ``most_wanted`` of them.
+
+    A walk that hardly moves says little about its item and would meet common words everywhere.
+    """
+    words = np.concatenate([items[i] for i in chosen])
+    sizes = np.array([len(items[i]) for i in chosen])
+    begins = np.repeat(np.cumsum(sizes) - sizes, sizes)
+    ends, places = begins + np.repeat(sizes, sizes), np.arange(len(words))
+    key, partial_keys, inside = np.zeros(len(words), dtype=np.uint64), [], np.ones(len(words), dtype=bool)
+    sampled, last = np.zeros(len(words), dtype=np.int64), np.full(len(words), -1)
+    for step in range(int(samples[-1]) + 1):
+        inside &= places < ends
+        at = words[np.minimum(places, len(words) - 1)]
+        if step in samples:
+            key = mix(key + at)
+            partial_keys.append(key)
+            sampled, last = sampled + (places != last), places
+        places = places + _moves(at, seed, step)
+    inside &= sampled >= np.repeat(np.minimum((sizes + 2) // 3, most_wanted), sizes)
     tables = []
-    for stage in stages:
+    for keys in partial_keys:
         table = np.zeros(_TABLE, dtype=bool)
-        table[(np.concatenate(stage) & np.uint64(_TABLE - 1)).astype(np.int64)] = True
+        table[(keys[inside] & np.uint64(_TABLE - 1)).astype(np.int64)] = True
         tables.append(table)
-    keys = np.concatenate(stages[-1])
-    order = np.argsort(keys)
-    owners = np.repeat(list(anchors), [len(starts) for starts in anchors.values()])
-    return _Trial(seed, samples, tables, keys[order], owners[order], np.concatenate(list(anchors.values()))[order])
+    order = np.flatnonzero(inside)[np.argsort(key[inside])]
+    return _Trial(seed, samples, tables, key[order], np.repeat(chosen, sizes)[order], (np.arange(len(words)) - begins)[order])
 
 
 def build_trials(items: list[np.ndarray], settings: DecontaminationSettings) -> list[_Trial]:
-    """Keys of all items: sampled walks of the long ones, pieces of the short ones."""
+    """Keys of all items. Those of at least ``steps`` words share their trials; shorter ones share by length."""
     random = np.random.default_rng(11)
-    steps, walked, pieces = settings.steps, {}, {}
+    by_steps: dict[int, list[int]] = {}
     for item, words in enumerate(items):
-        if len(words) >= max(settings.walked_from, steps):
-            walked[item] = np.unique(np.append(np.arange(0, len(words) - steps + 1, settings.spacing), len(words) - steps))
-        elif len(words):
-            count = int(settings.edit_share * len(words)) + 1
-            width = max(1, len(words) // count)
-            pieces.setdefault(width, {})[item] = np.arange(min(count, len(words))) * width
-    trials = [_trial(items, anchors, 0, np.arange(width)) for width, anchors in sorted(pieces.items())]
-    for _ in range(settings.trials if walked else 0):
-        later = random.choice(np.arange(1, steps), min(settings.samples, steps) - 1, replace=False)
-        trials.append(_trial(items, walked, int(random.integers(1, 2**62)) | 1, np.append(0, np.sort(later))))
+        if len(words):
+            by_steps.setdefault(min(settings.steps, len(words)), []).append(item)
+    trials = []
+    for steps, chosen in sorted(by_steps.items()):
+        for _ in range(settings.trials):
+            later = random.choice(np.arange(1, steps), min(settings.samples, steps) - 1, replace=False) if steps > 1 else []
+            trials.append(_trial(items, chosen, int(random.integers(1, 2**62)) | 1, np.append(0, np.sort(later)).astype(np.int64), settings.least_words))
     return trials
 
 
@@ -130,11 +133,11 @@ def passage_edits(item: np.ndarray, words: np.ndarray) -> tuple[int, int]:
 def find_passages(words: np.ndarray, firsts: np.ndarray, items: list[np.ndarray], trials: list[_Trial],
                   settings: DecontaminationSettings) -> list[tuple[int, int, int, int]]:
     """``(row, item, edits, first word)`` of the best match of every item found in every row."""
-    padded = np.append(words, np.zeros(max(settings.steps, settings.walked_from) + 1, dtype=np.uint64))
     candidates = [np.zeros((0, 3), dtype=np.int64)]
     allowances = np.array([int(settings.edit_share * len(item)) for item in items], dtype=np.int64)
     for trial in trials:
-        starts, (keys,) = _walk(padded, np.arange(len(words)), trial.seed, trial.samples, trial.tables)
+        padded = np.append(words, np.zeros(int(trial.samples[-1]) + 1, dtype=np.uint64))
+        starts, keys = _walk(padded, trial.seed, trial.samples, trial.tables)
         low, high = np.searchsorted(trial.keys, keys), np.searchsorted(trial.keys, keys, side="right")
         counts = high - low
         hits = np.repeat(np.arange(len(keys)), counts)

@@ -133,14 +133,14 @@ def test_benchmark_passages_with_edits(frame):
     assert passage_edits(np.array([1, 2, 3]), np.array([9, 1, 3, 9])) == (1, 3)
 
 
-@pytest.mark.parametrize("length", [5, 7, 14, 15, 16, 24, 25, 40])
+@pytest.mark.parametrize("length", [1, 2, 3, 4, 5, 6, 7, 8, 9, 14, 15, 16, 24, 25, 40, 200])
 def test_edited_benchmark_items_are_found_at_the_full_allowance(length):
     random_, settings = np.random.default_rng(length), DecontaminationSettings()
     items = [random_.integers(1, 2**63, length).astype(np.uint64) for _ in range(300)]
     texts, firsts = [], [0]
     for item in items:
         copy = list(item)
-        for place in random_.choice(length - 1, int(0.2 * length), replace=False):
+        for place in random_.choice(max(length - 1, 1), int(0.2 * length), replace=False):
             kind, word = random_.integers(3), np.uint64(random_.integers(1, 2**63))
             copy[place] = [[], [word], [copy[place], word]][kind]
         copy = [w for part in copy for w in (part if isinstance(part, list) else [part])]
@@ -149,7 +149,7 @@ def test_edited_benchmark_items_are_found_at_the_full_allowance(length):
         firsts.append(firsts[-1] + 40 + len(copy))
     found = find_passages(np.concatenate(texts), np.array(firsts), items, build_trials(items, settings), settings)
     share = sum(row == item for row, item, _, _ in found) / len(items)
-    assert share == 1 if length < settings.walked_from else share >= 0.98
+    assert share == 1 if length < 5 else share >= 0.98
 
 
 def test_differencing_balances_indivisible_groups():
