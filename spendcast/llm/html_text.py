@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -18,8 +19,10 @@ from pyspark.sql import types as T
 
 from spendcast.sources.tables import read_table
 
+#: A quote opens a value only right after the equals sign; elsewhere it is a character like any other.
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)(>|\Z)|([^<]+|<)", re.S)
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|"
+    r"<(/?)([a-zA-Z][^\s/>]*)((?:[\s/]++|=?[^\s/>=]++(?:\s*+=\s*+(?:\"[^\"]*\"|'[^']*'|[^\s>]*+))?+|=)*+)(>|\Z)|([^<]+|<)", re.S)
 _ATTRIBUTE = re.compile(r"([^\s/>=][^\s/>=]*)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?")
 _SPACES = re.compile(r"\s+")
 #: Elements without a closing tag.
@@ -49,19 +52,22 @@ _AROUND = re.compile(
     r"related|recommended|widget|toolbar|pagination|pager|search|complementary|contentinfo|navigation)(?:$|[\s_-])", re.I)
 #: The same for readers' replies, which can be longer than the main text.
 _REPLIES = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|respond|replies)(?:$|[\s_-])", re.I)
-#: Words that tell what a container has beside it or inside, not what it is.
-_LAYOUT = re.compile(r"(?:^|(?<=[\s_-]))(?:(?:has|no|with|without)[_-][^\s]+|comments?[_-](?:open|closed))(?=$|\s)", re.I)
+#: Words that tell what a container has beside it or inside, not what it is, and names of parts of an article.
+_LAYOUT = re.compile(r"(?:^|(?<=[\s_-]))(?:(?:has|no|with|without)[_-][^\s]+|comments?[_-](?:open|closed)|notice[_-]?board|"
+                     r"(?:entry|post|article|story|section|chapter|content)[_-](?:header|footer))(?=$|\s)", re.I)
 #: Points of a short paragraph; text with fewer is no article.
 _LEAST_POINTS = 2.0
 
 
 class _Element:
-    __slots__ = ("name", "parent", "skipped", "part", "weight", "points", "letters", "linked", "prose", "first", "last")
+    __slots__ = ("name", "parent", "skipped", "part", "weight", "points", "letters", "linked", "prose", "first", "last", "block")
 
     def __init__(self, name: str, parent: _Element | None, first: int, skipped: bool = False,
                  part: str = "") -> None:
         self.name, self.parent, self.first, self.last, self.skipped, self.part = name, parent, first, first, skipped, part
         self.weight, self.points, self.letters, self.linked, self.prose = 0.0, 0.0, 0, 0, False
+        # The nearest element that is a block of its own.
+        self.block = parent.block if parent is not None and name in _INLINE else self
 
 
 def _page_part(attributes: str) -> str:
@@ -107,32 +113,31 @@ def main_text(page: str | None) -> str:
     root = _Element("body", None, 0)
     elements, blocks = [root], []
     stack, open_text, position = [root], [], 0
+    # Open elements by name, so that an end tag without a start is not looked for in the whole stack.
+    opened: Counter[str] = Counter()
 
     def close_block() -> None:
         text = _SPACES.sub(" ", html.unescape("".join(t for t, _ in open_text))).strip() if open_text else ""
         if text:
-            holder = stack[-1]
-            while holder.name in _INLINE and holder.parent is not None:
-                holder = holder.parent
+            holder = stack[-1].block
             linked = sum(len(t) for t, in_link in open_text if in_link)
             points = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - min(1.0, linked / len(text)))
             blocks.append((text, holder, linked, points))
-            while holder is not None:
-                holder.weight += points
-                holder = holder.parent
+            holder.weight += points
         open_text.clear()
 
     def leave(depth: int) -> None:
         while len(stack) > depth:
             element = stack.pop()
             element.last = len(blocks)
+            opened[element.name] -= 1
 
     while match := _TOKEN.match(page, position):
         position = match.end()
         closing, name, attributes, _, text = match.groups()
         if text is not None:
             if not stack[-1].skipped:
-                open_text.append((text, any(e.name == "a" for e in stack)))
+                open_text.append((text, opened["a"] > 0))
             continue
         if name is None:
             continue
@@ -146,7 +151,7 @@ def main_text(page: str | None) -> str:
         if name not in _INLINE:
             close_block()
         if closing:
-            for depth in range(len(stack) - 1, 0, -1):
+            for depth in range(len(stack) - 1 if opened[name] else 0, 0, -1):
                 if stack[depth].name == name:
                     leave(depth)
                     break
@@ -160,7 +165,7 @@ def main_text(page: str | None) -> str:
             position = end.end() if end else len(page)
             continue
         ends = {"p"} if name in _ENDS_PARAGRAPH else _SIBLINGS.get(name, ())
-        for depth in range(len(stack) - 1, 0, -1):
+        for depth in range(len(stack) - 1 if any(opened[n] for n in ends) else 0, 0, -1):
             if stack[depth].name in ends:
                 leave(depth)
             elif stack[depth].name not in _INLINE and stack[depth].name != "p":
@@ -171,8 +176,11 @@ def main_text(page: str | None) -> str:
         if not element.skipped:
             elements.append(element)
         stack.append(element)
+        opened[name] += 1
     close_block()
     leave(0)
+    for element in reversed(elements[1:]):
+        element.parent.weight += element.weight
     _skip_parts(elements)
     for text, holder, linked, points in blocks:
         if holder.skipped:
@@ -182,11 +190,13 @@ def main_text(page: str | None) -> str:
         while target is not None and share > 0.2:
             target.points += points * share
             target, share = target.parent, share / 2
-        while holder is not None:
-            holder.letters += len(text)
-            holder.linked += linked
-            holder.prose = holder.prose or prose
-            holder = holder.parent
+        holder.letters += len(text)
+        holder.linked += linked
+        holder.prose = holder.prose or prose
+    for element in reversed(elements[1:]):
+        element.parent.letters += element.letters
+        element.parent.linked += element.linked
+        element.parent.prose = element.parent.prose or element.prose
 
     def score(element: _Element) -> float:
         return element.points * (1 - element.linked / max(element.letters, 1))

@@ -7,6 +7,7 @@ import itertools
 import json
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -284,6 +285,23 @@ def test_main_text_in_containers_with_layout_words(attributes):
     assert main_text(f"<div class=ad>{article}</div><article><p>Short</article>") == "Short"
 
 
+@pytest.mark.parametrize("markup", ["<a href=/o'neil>Link</a>", "<a href=x\">Link</a>", "<a \"b=c>Link</a>", "<a title=\"a > b\">Link</a>", "<a href=\"x>Link</a>"])
+def test_quotes_inside_tags_leave_no_markup(markup):
+    assert main_text(f"<p>The article, whole and long, with a {markup} in it.") == "The article, whole and long, with a Link in it."
+
+
+@pytest.mark.parametrize("part", ['<p class="notice-board">Head</p>', '<div class="entry-header"><h1>Head</h1></div>', '<h1 class="post-header">Head</h1>'])
+def test_parts_of_an_article_named_like_page_parts_stay(part):
+    assert main_text(f"<article>{part}<p>The article, whole and long.</p></article>") == "Head\nThe article, whole and long."
+
+
+@pytest.mark.parametrize("piece", ["<div>", "<b>", "<div>x", "<a>x", "<b>x</i>", "<p><b>", "<li><ul>", "</div>", "<nav><b></i>", "<a b='"])
+def test_deep_and_broken_markup_takes_linear_time(piece):
+    start = time.perf_counter()
+    main_text(piece * 100_000 + "deep")
+    assert time.perf_counter() - start < 10
+
+
 @pytest.mark.parametrize("around", ["article", "div", "body"])
 def test_main_text_beside_its_longest_part(around):
     long = "<p>A paragraph, with commas, of the longest part.</p>" * 10
