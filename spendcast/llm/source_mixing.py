@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendcast.llm.running import chunk_count, running_total
@@ -123,7 +123,21 @@ def mix_documents(docs: DataFrame, settings: MixSettings = MixSettings(), *, id_
 
 
 def document_mix(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Words that the mix takes of every document: ``doc_id, size, source_size, target, taken``."""
-    sized, mixed = mix_documents(read_table(spark, source_dir, "documents"))
-    taken = mixed.groupBy("doc_id").agg(F.sum("words").alias("taken"))
-    return sized.join(taken, "doc_id", "left").withColumn("taken", F.coalesce("taken", F.lit(0)))
+    """Words that the mix takes of every document: ``doc_id, size, source_size, target, taken``.
+
+    What is taken of an id that several rows have is shared among them by size.
+    """
+    return words_taken(*mix_documents(read_table(spark, source_dir, "documents")))
+
+
+def words_taken(sized: DataFrame, mixed: DataFrame) -> DataFrame:
+    """The sized documents of ``mix_documents`` with ``taken``, the words that the mix takes of each row."""
+    taken = mixed.groupBy("doc_id").agg(F.sum("words").alias("all_taken"))
+    same_id = Window.partitionBy("doc_id")
+    upto, size = F.sum("size").over(same_id.orderBy("size", "target").rowsBetween(Window.unboundedPreceding, 0)), F.sum("size").over(same_id)
+
+    def share(words: Column) -> Column:
+        return F.coalesce(F.floor(F.try_divide((F.col("all_taken") * words).cast("decimal(38,0)"), size)), F.lit(0)).cast("long")
+
+    rows = sized.join(taken, "doc_id", "left").withColumn("taken", share(upto) - share(upto - F.col("size")))
+    return rows.select("doc_id", "size", "source_size", "target", "taken")

@@ -39,6 +39,28 @@ def canonical_json(value: Any) -> str:
     return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
 
 
+def _no_number(name: str) -> None:
+    raise ValueError(f"{name} is no JSON")
+
+
+def checked_arguments(text: str | None, schema: Mapping[str, Any] | None) -> tuple[Any, list[str]]:
+    """A call's arguments parsed, and what is wrong with them; unreadable arguments stay text.
+
+    Readable means strict JSON (no ``NaN``) that can be written again: not nested too deeply for the parser, and
+    without half characters such as a lone ``\\ud800``.
+    """
+    try:
+        arguments = json.loads(text, parse_constant=_no_number) if text is not None else None
+        canonical_json(arguments).encode()
+    except UnicodeEncodeError:
+        return text, ["arguments hold half characters"]
+    except ValueError:
+        return text, ["arguments are not JSON"]
+    except RecursionError:
+        return text, ["arguments are nested too deeply"]
+    return arguments, ["unknown tool"] if schema is None else argument_errors(arguments, schema)
+
+
 def _depths(calls: DataFrame, scratch: Scratch) -> DataFrame:
     """Number of earlier calls each call builds on, null on a cycle.
 
@@ -90,11 +112,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: Mapping[str,
             for status, name, tool, text, content in zip(*[c.to_pylist() for c in batch.columns[3:]]):
                 found, arguments = [], None
                 if status != "orphan":
-                    try:
-                        arguments = json.loads(text) if text is not None else None
-                        found = argument_errors(arguments, schemas[tool]) if tool in schemas else ["unknown tool"]
-                    except ValueError:
-                        found, arguments = ["arguments are not JSON"], text
+                    arguments, found = checked_arguments(text, schemas.get(tool))
                 errors.append(found)
                 messages.append(canonical_json({"id": name, "tool": tool, "arguments": arguments, "result": content}))
             yield pa.RecordBatch.from_arrays(

@@ -24,7 +24,7 @@ from spendcast.llm.labelled_texts import with_scores
 from spendcast.llm.quality_classifier import QualitySettings, train_quality_classifier
 from spendcast.llm.scratch import Scratch
 from spendcast.llm.sketch_dedup import SketchSettings, merge_sketches, near_duplicate_classes, sketch
-from spendcast.llm.tool_calls import argument_errors, canonical_json, link_tool_calls
+from spendcast.llm.tool_calls import argument_errors, canonical_json, checked_arguments, link_tool_calls
 from spendcast.llm.toxicity import train_toxicity_classifier
 from spendcast.llm.words import mix
 
@@ -342,6 +342,23 @@ def test_repeated_rows_are_kept_once_and_mixed_by_id(spark, frame):
     assert all(r["count"] <= 2 * (4 if r.doc_id < 5 else 1) for r in mixed)
 
 
+def test_repeated_ids_share_what_is_taken(frame):
+    rows = [(i, "w " * (i + 1), "a") for i in range(9)] + [(7, "one two three", "a"), (7, "", "b"), (7, None, "b"), (8, "w " * 9, "a")]
+    sized, mixed = source_mixing.mix_documents(frame(rows, DOCS))
+    got = source_mixing.words_taken(sized, mixed).collect()
+    assert len(got) == len(rows) and all(0 <= r.taken <= 2 * r["size"] for r in got)
+    assert sum(r.taken for r in got) == mixed.agg(F.sum("words")).first()[0]
+
+
+@pytest.mark.parametrize("text, error", [('{"a": "\\ud800"}', "half characters"), ("[" * 100_000, "nested too deeply"), ('{"a": NaN}', "not JSON"),
+                                         ('{"a": ' + "9" * 5000 + "}", "not JSON"), (None, "not an object")])
+def test_unreadable_arguments_are_errors(frame, text, error):
+    assert error in checked_arguments(text, {})[1][0]
+    calls = frame([(1, 1, "add", text, None)], "conversation long, call long, tool string, arguments string, after long")
+    row = link_tool_calls(calls, frame([], "conversation long, call long, content string"), {"add": {}}).first()
+    assert error in row.errors[0] and json.loads(row.message)["arguments"] == text
+
+
 def test_tool_calls_are_linked_ordered_and_checked(frame):
     schemas = {"add": {"properties": {"a": {"type": "integer"}, "unit": {"enum": ["m", "s"]}}, "required": ["a"],
                        "additionalProperties": False}}
