@@ -3,7 +3,8 @@
 URLs that a rule covers are labelled by it. The others are judged by their template: the path of a
 host with variable segments replaced by wildcards. Branches whose labels do not differ
 statistically from the rest of their parent are merged, and a template is blocked if enough of its
-labelled URLs are. Numbered segments, merged labelled branches and rare branches without labels have
+labelled URLs are. A template with few labels leans on the same section of other hosts under the same top-level
+domain, and where that has few labels, on all URLs. Numbered segments, merged labelled branches and rare branches without labels have
 a wildcard each, so that no branch is judged by labels of another kind.
 """
 
@@ -103,13 +104,37 @@ def path_templates(paths: DataFrame, scratch: Scratch, settings: TemplateSetting
     return nodes.select("host", "path", F.concat("template", deeper).alias("template"), "urls", "labelled", "blocked")
 
 
+def path_purity(paths: DataFrame, scratch: Scratch, settings: TemplateSettings = TemplateSettings()) -> DataFrame:
+    """``host, path, template, purity`` of ``paths(host, path, urls, labelled, blocked)``.
+
+    ``purity`` is the share of blocked URLs among the template's labelled ones, smoothed towards that of the section: the first
+    segment of the path on all hosts of the top-level domain. A section is smoothed towards the overall share, which alone never
+    blocks a URL.
+    """
+    templates = path_templates(paths, scratch, settings)
+    first = F.coalesce(F.get(F.split("path", "/"), F.lit(1)), F.lit(""))
+    templates = templates.withColumns({"domain": F.substring_index("host", ".", -1), "section": F.when(first.rlike("[0-9]"), NUMBERED).otherwise(first)})
+    labelled, blocked = paths.agg(F.coalesce(F.sum("labelled"), F.lit(0)), F.coalesce(F.sum("blocked"), F.lit(0))).first()
+    overall = F.lit(min(blocked / labelled if labelled else 0.0, settings.block_from / 2))
+
+    def smoothed(towards: Column) -> Column:
+        return (F.sum("blocked") + settings.smoothing * towards) / (F.sum("labelled") + settings.smoothing)
+
+    counts = templates.groupBy("domain", "section", "host", "template").agg(F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked"))
+    sections = counts.groupBy("domain", "section").agg(smoothed(overall).alias("usual"))
+    # A merged template can span sections; it leans on each by its labelled URLs.
+    weight = F.col("labelled") + 1
+    judged = scratch.save(counts.join(sections, ["domain", "section"]).groupBy("host", "template").agg(
+        smoothed(F.sum(F.col("usual") * weight) / F.sum(weight)).alias("purity")))
+    return templates.select("host", "path", "template").join(judged, ["host", "template"])
+
+
 def judge_urls(pages: DataFrame, rules: Sequence[UrlRule] = RULES, *, url_col: str = "url",
                settings: TemplateSettings = TemplateSettings()) -> DataFrame:
     """``pages`` with ``host, path, rule, template, purity, verdict``; earlier columns of these names are replaced.
 
-    ``verdict`` is ``allow`` or ``block``: the longest fitting rule's, else the template's. ``purity`` is
-    the smoothed share of blocked URLs among the template's labelled ones. A template without
-    labels has the overall rate and is allowed, as are null URLs and those without a host.
+    ``verdict`` is ``allow`` or ``block``: the longest fitting rule's, else the template's by its ``purity`` (see
+    ``path_purity``). Null URLs and those without a host are allowed.
     """
     scratch = Scratch(pages.sparkSession)
     host, path = split_url(F.col(url_col))
@@ -119,12 +144,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule] = RULES, *, url_col: s
     paths = scratch.save(pages.groupBy("host", "path").agg(
         F.count("*").alias("urls"), F.count("_found").alias("labelled"),
         F.count(F.when(F.col("_found.verdict") == "block", 1)).alias("blocked")))
-    templates = path_templates(paths, scratch, settings)
-    labelled, blocked = paths.agg(F.coalesce(F.sum("labelled"), F.lit(0)), F.coalesce(F.sum("blocked"), F.lit(0))).first()
-    overall = min(blocked / labelled if labelled else 0.0, settings.block_from / 2)
-    purity = ((F.sum("blocked") + settings.smoothing * overall) / (F.sum("labelled") + settings.smoothing))
-    judged = templates.groupBy("host", "template").agg(purity.alias("purity"))
-    verdicts = templates.select("host", "path", "template").join(judged, ["host", "template"])
+    verdicts = path_purity(paths, scratch, settings)
     return pages.join(verdicts, ["host", "path"]).select(
         *[c for c in pages.columns if c != "_found"], F.col("_found.rule").alias("rule"), "template", "purity",
         F.coalesce("_found.verdict", F.when(F.col("purity") >= settings.block_from, "block").otherwise("allow")).alias("verdict"))

@@ -326,6 +326,21 @@ def test_url_rules_and_templates(frame):
     assert all(got[i].verdict == "allow" for i in range(48, 68))
 
 
+def test_hidden_labels_are_recovered_from_the_tree(spark, frame):
+    random.seed(12)
+    urls = []
+    for host in [f"{name}.{end}" for name in ("a", "b", "c", "d", "e") for end in ("com", "net")] + ["large.net", "large.com"]:
+        for i in range(300 if "large" in host else 12):
+            urls.append((host, f"/{random.choice(['es', 'fr', 'news'])}/{random.choice(WORDS)}-{i}"))
+    truth = {u: int(u[0].endswith("net") and u[1][:4] in ("/es/", "/fr/")) for u in urls if u[0].endswith("com") or u[1][:4] in ("/es/", "/fr/")}
+    hidden = set(random.sample(sorted(truth), len(truth) // 5))
+    paths = frame([(*u, 1, int(u in truth and u not in hidden), truth.get(u, 0) if u not in hidden else 0) for u in dict.fromkeys(urls)],
+                  "host string, path string, urls long, labelled long, blocked long")
+    got = {(r.host, r.path): r.purity >= 0.8 for r in url_filter.path_purity(paths, Scratch(spark)).collect()}
+    assert sum(got[u] == bool(truth[u]) for u in hidden) >= 0.9 * len(hidden)
+    assert not any(blocked for u, blocked in got.items() if u not in truth)
+
+
 def test_blocked_branches_do_not_block_unlabelled_ones(frame):
     urls = [f"http://large.net/{part}/{name}-{i}" for part, name in (("es", "uno"), ("fr", "un")) for i in range(300)]
     clean = ["http://large.net/2024/post-7", "http://large.net/it/post-9", "http://large.net/about/us"]
