@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendcast.llm.scratch import Scratch
+from spendcast.operators.joins import broadcast_if_small
 from spendcast.sources.tables import read_table
 
 
@@ -95,7 +96,8 @@ def path_templates(paths: DataFrame, scratch: Scratch, settings: TemplateSetting
             F.abs(F.try_divide("blocked", "labelled") - rate) <= settings.deviations * spread)
         name = (F.when(F.col("segment").rlike("[0-9]"), NUMBERED).when(alike, MERGED).when(rare & (F.col("labelled") == 0), RARE)
                 .when(rare & (F.col("labelled") < settings.least_labels), MERGED).otherwise(F.col("segment")))
-        named = counts.join(parents, ["host", "template"]).select("host", "template", "segment", name.alias("name"))
+        # Most paths can lie below one parent; sent to all tasks where they are few, parents leave those paths spread out.
+        named = counts.join(broadcast_if_small(scratch.save(parents)), ["host", "template"]).select("host", "template", "segment", name.alias("name"))
         nodes = nodes.join(named, ["host", "template", "segment"], "left").withColumn(
             "template", F.when(F.col("segment").isNull(), F.col("template")).otherwise(F.concat("template", F.lit("/"), "name"))
         ).drop("segment", "name")
