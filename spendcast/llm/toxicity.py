@@ -1,10 +1,10 @@
 """Toxicity classifier: subword-bag embeddings averaged into a linear softmax, trained jointly.
 
-Every character n-gram has a small vector, and a word is the average of its n-grams' vectors, so
+Every character n-gram has a small vector, and a passage is the average of its n-grams' vectors, so
 misspellings and new endings of a known stem are close to it without having been seen. A softmax
 over the average gives the chance of toxicity. The first pass averages over the whole text, which
-finds the toxic stems; later passes learn from each text's most toxic word, and so does scoring, so
-that a single insult counts in a text of any length.
+finds the toxic stems. Later passes average over every run of a few words and learn from each text's
+most toxic run, and so does scoring, so that a single insult counts in a text of any length.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendcast.llm.labelled_texts import fit_on_sample, held_out, with_scores
-from spendcast.llm.words import byte_grams, hash_words, text_slices, word_starts
+from spendcast.llm.words import LETTER_CLASSES, byte_grams, text_slices, word_starts
 from spendcast.sources.tables import read_table
 
 
@@ -26,6 +26,7 @@ from spendcast.sources.tables import read_table
 class ToxicitySettings:
     """N-gram lengths in bytes, hashed vectors, learning rates, passes, and the bound on training rows.
 
+    Embeddings are averaged over runs of ``window`` words, or over the whole of a shorter text.
     N-grams in fewer than ``least_texts`` training texts are ignored. Training uses at most
     ``max_training_rows`` labelled texts, those with the smallest hashed ids.
     """
@@ -34,32 +35,41 @@ class ToxicitySettings:
     longest: int = 6
     buckets: int = 1 << 19
     dimensions: int = 4
+    window: int = 4
     text_rate: float = 400.0
-    word_rate: float = 30.0
-    word_passes: int = 5
+    window_rate: float = 120.0
+    window_passes: int = 5
     least_texts: int = 5
     max_training_rows: int = 8_000
     toxic_from: float = 0.5
 
 
 def word_grams(column: pa.Array, settings: ToxicitySettings) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Per text the n-gram buckets of its distinct words, word after word, and each word's end position."""
+    """Per text the n-gram buckets of its words, word after word, and where each word's begin (one more at the end).
+
+    Words consist of letters and digits; letter case and punctuation around them make no difference.
+    """
     for _, raw, offsets in text_slices(column):
-        starts = word_starts(raw, offsets)
-        words, firsts = hash_words(raw, offsets)
-        parts = [byte_grams(raw, offsets, length) for length in range(settings.shortest, settings.longest + 1)]
+        starts = word_starts(raw, offsets, LETTER_CLASSES)
+        firsts = np.searchsorted(starts, offsets)
+        parts = [byte_grams(raw, offsets, length, LETTER_CLASSES) for length in range(settings.shortest, settings.longest + 1)]
         places = np.concatenate([p for p, _ in parts])
         buckets = (np.concatenate([g for _, g in parts]) % np.uint64(settings.buckets)).astype(np.int32)
         owner = np.searchsorted(starts, places + 1, side="right") - 1
         order = np.argsort(owner, kind="stable")
         buckets, bounds = buckets[order], np.searchsorted(owner[order], np.arange(len(starts) + 1))
-        for row in range(len(offsets) - 1):
-            own = np.unique(words[firsts[row]:firsts[row + 1]], return_index=True)[1] + firsts[row]
-            counts = bounds[own + 1] - bounds[own]
-            own, counts = own[counts > 0], counts[counts > 0]
-            ends = np.cumsum(counts)
-            index = np.repeat(bounds[own] - (ends - counts), counts) + np.arange(ends[-1] if len(ends) else 0)
-            yield buckets[index], ends
+        for first, end in zip(firsts[:-1], firsts[1:]):
+            yield buckets[bounds[first]:bounds[end]], bounds[first:end + 1] - bounds[first]
+
+
+def most_toxic_run(logits: np.ndarray, bounds: np.ndarray, window: int) -> tuple[float, int, int]:
+    """Largest mean of ``logits`` over ``window`` words in a row, and the n-grams from and to which it goes."""
+    window = min(window, len(bounds) - 1)
+    sums = np.concatenate([[0.0], np.cumsum(logits, dtype=np.float64)])
+    begins, ends = bounds[:-window], bounds[window:]
+    means = (sums[ends] - sums[begins]) / np.maximum(ends - begins, 1)
+    best = int(np.argmax(means))
+    return float(means[best]), int(begins[best]), int(ends[best])
 
 
 @dataclass(frozen=True)
@@ -72,8 +82,8 @@ class ToxicityModel:
 
     def scores(self, column: pa.Array) -> np.ndarray:
         """Chance that each text is toxic; a text without scorable words has that of the bias alone."""
-        sums = [self.bias + (_word_means(self.logits[grams], ends).max() if len(grams) else 0.0)
-                for grams, ends in word_grams(column, self.settings)]
+        sums = [self.bias + (most_toxic_run(self.logits[grams], bounds, self.settings.window)[0] if len(grams) else 0.0)
+                for grams, bounds in word_grams(column, self.settings)]
         return _sigmoid(np.array(sums, dtype=np.float64))
 
 
@@ -81,11 +91,6 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
     return 1.0 / (1.0 + np.exp(-np.clip(values, -30, 30)))
 
 
-def _word_means(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    starts = np.concatenate([[0], ends[:-1]])
-    return np.add.reduceat(values, starts) / (ends - starts)
-
-
 def fit_toxicity(texts: pa.Array, labels: np.ndarray, settings: ToxicitySettings) -> ToxicityModel:
     """Gradient descent on single texts; vectors and softmax weights move together."""
     examples = list(word_grams(texts, settings))
@@ -98,18 +103,17 @@ def fit_toxicity(texts: pa.Array, labels: np.ndarray, settings: ToxicitySettings
     output = np.where(np.arange(settings.dimensions) % 2, 0.5, -0.5)
     share = (labels.sum() + 0.5) / (len(labels) + 1.0)
     bias = float(np.log(share / (1 - share)))
-    for step in range(1 + settings.word_passes):
+    for step in range(1 + settings.window_passes):
         if step == 1:
             bias = -3.0
-        rate = settings.text_rate if step == 0 else settings.word_rate * (1 - (step - 1) / settings.word_passes)
+        rate = settings.text_rate if step == 0 else settings.window_rate * (1 - (step - 1) / settings.window_passes)
         for row in random.permutation(len(examples)):
-            grams, ends = examples[row]
+            grams, bounds = examples[row]
+            if step and len(grams):
+                _, begin, end = most_toxic_run((vectors[grams] @ output) * known[grams], bounds, settings.window)
+                grams = grams[begin:end]
             if not len(grams):
                 continue
-            if step:
-                means = _word_means((vectors[grams] @ output) * known[grams], ends)
-                word = int(np.argmax(means))
-                grams = grams[ends[word - 1] if word else 0:ends[word]]
             weights = known[grams] / len(grams)
             average = weights @ vectors[grams]
             error = float(_sigmoid(bias + average @ output)) - labels[row]
