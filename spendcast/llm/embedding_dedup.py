@@ -2,8 +2,9 @@
 
 Vectors are rotated so that their leading dimensions hold most of their variance, which changes no
 cosine. Tiles of vectors are compared on the leading dimensions first; what the others can add is
-at most the product of the vectors' remaining norms, and a pair is given up as soon as that
-cannot lift it to the threshold.
+at most the product of the vectors' remaining norms, so that product counts as one more dimension,
+and only pairs that it lifts to the threshold are compared in full. Tiles are stored once and every
+task reads those that it compares, so storage grows with the vectors and not with their pairs.
 """
 
 from __future__ import annotations
@@ -13,8 +14,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from spendcast.llm.components import connected_components
 from spendcast.llm.scratch import Scratch
@@ -23,8 +26,8 @@ from spendcast.sources.tables import read_table
 
 @dataclass(frozen=True)
 class EmbeddingSettings:
-    """Smallest cosine of a link, rows of a tile, dimensions added per step, and vectors (those with
-    the smallest hashed ids) that the rotation is fitted on; any rotation gives the same links."""
+    """Smallest cosine of a link, rows of a tile, least number of leading dimensions compared first, and
+    vectors that the rotation is fitted on at most; any rotation gives the same links."""
 
     cosine: float = 0.9
     tile: int = 4096
@@ -35,7 +38,8 @@ class EmbeddingSettings:
 def _packed_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Vectors as bytes; null if a vector is null, zero, empty or has null or non-finite components."""
     for batch in batches:
-        lists = batch.column(1).cast(pa.large_list(pa.float64()))
+        single = pa.types.is_float32(batch.column(1).type.value_type)
+        lists = batch.column(1).cast(pa.large_list(pa.float32() if single else pa.float64()))
         packed: list[bytes | None] = []
         offsets = lists.offsets.to_numpy()
         values = lists.values.to_numpy(zero_copy_only=False)
@@ -48,54 +52,64 @@ def _packed_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], names=["id", "vector"])
 
 
-def _unit_rows(data: bytes, rotation: np.ndarray) -> np.ndarray:
-    rows = np.frombuffer(data, dtype=np.float64).reshape(-1, len(rotation))
+def _unit_rows(data: bytes, number: type, rotation: np.ndarray) -> np.ndarray:
+    rows = np.frombuffer(data, dtype=number).reshape(-1, len(rotation)).astype(np.float64)
     rows = rows / np.abs(rows).max(axis=1, keepdims=True)
     return (rows / np.linalg.norm(rows, axis=1, keepdims=True)) @ rotation
 
 
-def linked_pairs(left: np.ndarray, right: np.ndarray, cosine: float, step: int) -> np.ndarray:
-    """Boolean matrix of pairs of unit vectors whose cosine reaches ``cosine``."""
-    dims = left.shape[1]
-    rest_left = np.sqrt(np.maximum(np.cumsum(left[:, ::-1]**2, axis=1)[:, ::-1], 0))
-    rest_right = np.sqrt(np.maximum(np.cumsum(right[:, ::-1]**2, axis=1)[:, ::-1], 0))
-    linked = np.zeros((len(left), len(right)), dtype=bool)
+def _bounded(rows: np.ndarray, leading: int) -> np.ndarray:
+    """Leading dimensions and the norm of the others: products of such rows are never below the cosine."""
+    others = np.linalg.norm(rows[:, leading:], axis=1, keepdims=True)
+    return np.hstack([rows[:, :leading], others]).astype(np.float32)
+
+
+def linked_pairs(left: np.ndarray, right: np.ndarray, cosine: float, step: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions of pairs of unit vectors whose cosine reaches ``cosine``, for some rows of ``left`` at a time."""
+    leading = min(max(step, left.shape[1] * 3 // 8), left.shape[1])
+    bounds_left, bounds_right = _bounded(left, leading), _bounded(right, leading).T
+    least = np.float32(cosine - 1e-6 * (leading + 1))  # more than single precision can lose
     for start in range(0, len(left), 512):
-        part = slice(start, start + 512)
-        products, done = left[part, :step] @ right[:, :step].T, min(step, dims)
-        while done < dims:
-            reach = products + np.outer(rest_left[part, done], rest_right[:, done])
-            open_a, open_b = np.nonzero(reach >= cosine - 1e-9)
-            if len(open_a) * 8 < products.size:
-                # Few pairs are left: finish them one by one.
-                for low in range(0, len(open_a), 65536):
-                    a, b = open_a[low:low + 65536], open_b[low:low + 65536]
-                    total = products[a, b] + np.einsum("ij,ij->i", left[part][a, done:], right[b, done:])
-                    linked[start + a, b] = total >= cosine
+        reach = bounds_left[start:start + 512] @ bounds_right >= least
+        if np.count_nonzero(reach) * 32 > reach.size:
+            a, b = np.nonzero(left[start:start + 512] @ right.T >= cosine)
+            yield start + a, b
+            continue
+        # Few pairs are left: finish them one by one.
+        open_a, open_b = np.divmod(np.flatnonzero(reach), len(right))
+        linked = np.einsum("ij,ij->i", left[start + open_a], right[open_b]) >= cosine
+        yield start + open_a[linked], open_b[linked]
+
+
+class _Links:
+    """Links found by one task: their number and the smallest id reached so far, per vector of each tile."""
+
+    def __init__(self) -> None:
+        self.tiles: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
+
+    def add(self, tile: int, ids: np.ndarray) -> None:
+        if tile not in self.tiles:
+            self.tiles[tile] = ids, np.zeros(len(ids), dtype=np.int64), ids.copy()
+
+    def count(self, tile: int, rows: np.ndarray, copies: np.ndarray) -> None:
+        links = self.tiles[tile][1]
+        links += np.bincount(rows, copies, len(links)).astype(np.int64)
+
+    def join(self, tile: int, other: int, a: np.ndarray, b: np.ndarray) -> Iterator[np.ndarray]:
+        """Give both ends of each link the same root; yields ``(root before, root after)`` of all that changed."""
+        roots = [self.tiles[t][2] for t in {tile, other}]
+        before, left, right = [r.copy() for r in roots], self.tiles[tile][2], self.tiles[other][2]
+        while len(a):
+            root_a, root_b = left[a], right[b]
+            differ = root_a != root_b
+            if not differ.any():
                 break
-            products += left[part, done:done + step] @ right[:, done:done + step].T
-            done += step
-        else:
-            linked[part] = products >= cosine
-    return linked
-
-
-def _roots(linked: np.ndarray, left_ids: np.ndarray, right_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Smallest id of each linked row's class in the tile pair, for both sides."""
-    roots_a, roots_b = left_ids.copy(), right_ids.copy()
-    open_a = linked.any(axis=1)
-    while open_a.any():
-        front = np.flatnonzero(open_a)[:1]
-        class_a, class_b = np.zeros(len(left_ids), dtype=bool), np.zeros(len(right_ids), dtype=bool)
-        while len(front):
-            class_a[front] = True
-            new_b = linked[front].any(axis=0) & ~class_b
-            class_b |= new_b
-            front = np.flatnonzero(linked[:, new_b].any(axis=1) & ~class_a)
-        least = min(left_ids[class_a].min(), right_ids[class_b].min())
-        roots_a[class_a], roots_b[class_b] = least, least
-        open_a &= ~class_a
-    return roots_a, roots_b
+            least = np.minimum(root_a, root_b)[differ]
+            np.minimum.at(left, a[differ], least)
+            np.minimum.at(right, b[differ], least)
+        for old, new in zip(before, roots):
+            if (old != new).any():
+                yield np.unique(np.stack([old, new])[:, old != new], axis=1)
 
 
 def near_duplicate_vectors(vectors: DataFrame, *, id_col: str = "vec_id", vector_col: str = "embedding",
@@ -108,64 +122,92 @@ def near_duplicate_vectors(vectors: DataFrame, *, id_col: str = "vec_id", vector
     components have no links. Equal vectors are compared once. Each tile is compared with each
     other, so the work grows with the square of the different vectors, spread over many tasks.
     """
-    spark, scratch = vectors.sparkSession, Scratch(vectors.sparkSession)
-    packed = scratch.save(vectors.select(F.col(id_col).cast("long"), vector_col).mapInArrow(
-        _packed_rows, "id long, vector binary").withColumn("same", F.unhex(F.md5("vector"))))
-    distinct = scratch.save(packed.where("vector IS NOT NULL").groupBy("same").agg(
+    scratch = Scratch(vectors.sparkSession)
+    element = vectors.schema[vector_col].dataType.elementType
+    number = np.float32 if isinstance(element, T.FloatType) else np.float64
+    packed = vectors.select(F.col(id_col).cast("long"), vector_col).mapInArrow(
+        _packed_rows, "id long, vector binary").withColumn("same", F.unhex(F.md5("vector")))
+    keys = scratch.save(packed.select("id", "same"))
+
+    def pack_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def packed_tile(size: int, rows: pa.Table) -> pa.RecordBatch:
+            ids = rows["id"].to_numpy()
+            return pa.RecordBatch.from_pylist([{
+                "tile": int(ids.min()), "dims": size // np.dtype(number).itemsize, "ids": ids.tobytes(),
+                "copies": rows["copies"].to_numpy().tobytes(), "data": b"".join(rows["vector"].to_pylist())}], schema=tile_schema)
+
+        tile_schema = pa.schema([("tile", pa.int64()), ("dims", pa.int32()), *[(c, pa.binary()) for c in ("ids", "copies", "data")]])
+        waiting: dict[int, pa.Table] = {}
+        for batch in batches:
+            sizes = pc.binary_length(batch["vector"])
+            for size in pc.unique(sizes).to_pylist():
+                rows = pa.Table.from_batches([batch.filter(pc.equal(sizes, size))])
+                rows = pa.concat_tables([waiting[size], rows]) if size in waiting else rows
+                while len(rows) >= settings.tile:
+                    yield packed_tile(size, rows.slice(0, settings.tile))
+                    rows = rows.slice(settings.tile)
+                waiting[size] = rows
+        for size, rows in waiting.items():
+            if len(rows):
+                yield packed_tile(size, rows)
+
+    distinct = packed.where("vector IS NOT NULL").groupBy("same").agg(
         F.min("id").alias("id"), F.first("vector").alias("vector"), F.count("*").alias("copies"))
-        .withColumn("dims", F.octet_length("vector") / 8).withColumn("dims", F.col("dims").cast("int")))
-    sizes = distinct.groupBy("dims").agg(F.count("*").alias("n")).select(
-        "dims", F.ceil(F.col("n") / settings.tile).cast("int").alias("tiles"))
+    tiles = scratch.save(distinct.select("id", "copies", "vector").mapInArrow(
+        pack_tiles, "tile long, dims int, ids binary, copies binary, data binary"))
     rotations = {}
-    for (dims,) in sizes.select("dims").collect():
-        sample = distinct.where(F.col("dims") == dims).orderBy(F.xxhash64("id")).limit(settings.fitted_rows).select("vector")
-        rows = _unit_rows(b"".join(bytes(r.vector) for r in sample.collect()), np.eye(dims))
+    for (dims,) in tiles.select("dims").distinct().collect():
+        sample = tiles.where(F.col("dims") == dims).orderBy(F.octet_length("ids").desc(), F.xxhash64("tile")).select("data")
+        data = b"".join(bytes(r.data) for r in sample.limit(-(-settings.fitted_rows // settings.tile)).collect())
+        rows = _unit_rows(data, number, np.eye(dims))[:settings.fitted_rows]
         rotations[dims] = np.ascontiguousarray(np.linalg.eigh(rows.T @ rows)[1][:, ::-1])
 
-    def pack_tile(key: tuple, rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("id")
-        return pa.table({"dims": pa.array([key[0].as_py()], pa.int32()), "tile": pa.array([key[1].as_py()], pa.int32()),
-                         "tiles": rows["tiles"].slice(0, 1), "ids": [rows["id"].to_numpy().tobytes()],
-                         "copies": [rows["copies"].to_numpy().tobytes()], "data": [b"".join(rows["vector"].to_pylist())]})
-
-    tiles = scratch.save(
-        distinct.join(F.broadcast(sizes), "dims")
-        .select("dims", F.pmod(F.xxhash64("id"), F.col("tiles")).cast("int").alias("tile"), "tiles", "id", "copies", "vector")
-        .groupBy("dims", "tile").applyInArrow(
-            pack_tile, "dims int, tile int, tiles int, ids binary, copies binary, data binary"))
-    pairs = tiles.withColumn("other", F.explode(F.sequence("tile", F.col("tiles") - 1)))
-    others = tiles.select("dims", F.col("tile").alias("other"), *[F.col(c).alias(f"{c}_b") for c in ("ids", "copies", "data")])
-    pairs = pairs.join(others, ["dims", "other"]).select(
-        "dims", (F.col("tile") == F.col("other")).alias("own"), "ids", "copies", "data", "ids_b", "copies_b", "data_b")
+    # Of both orders of two tiles one is taken, by a rule that gives all tasks about as many pairs.
+    others = tiles.select(*[F.col(c).alias(f"{c}_b") for c in tiles.columns])
+    odd = F.xxhash64("tile").bitwiseXOR(F.xxhash64("tile_b")).bitwiseAND(F.lit(1)) == 1
+    once = (F.col("tile") < F.col("tile_b")) == odd
+    # Tasks read their tiles from storage; any other join would first write each tile once per pair.
+    pairs = tiles.join(others.hint("shuffle_replicate_nl"), (F.col("dims") == F.col("dims_b")) & once).select(
+        "dims", "tile", "ids", "copies", "data", "tile_b", "ids_b", "copies_b", "data_b")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def found_rows(*columns: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["id", "links", "root"])
+
+        links, last, left = _Links(), None, None
         for batch in batches:
             for row in range(batch.num_rows):
-                dims, own, *parts = [column[row].as_py() for column in batch.columns]
-                ids_a, copies_a, ids_b, copies_b = (np.frombuffer(parts[k], dtype=np.int64) for k in (0, 1, 3, 4))
-                left = _unit_rows(parts[2], rotations[dims])
-                right = left if own else _unit_rows(parts[5], rotations[dims])
-                linked = linked_pairs(left, right, settings.cosine, settings.step)
-                if own:
-                    np.fill_diagonal(linked, False)
-                roots_a, roots_b = _roots(linked, ids_a, ids_b)
-                sides = [(ids_a, linked @ copies_a if own else linked @ copies_b, roots_a)]
-                if not own:
-                    sides.append((ids_b, copies_a @ linked, roots_b))
-                for ids, links, roots in sides:
-                    some = links > 0
-                    yield pa.RecordBatch.from_arrays([pa.array(x[some].astype(np.int64)) for x in (ids, links, roots)],
-                                                     names=["id", "links", "root"])
-
-    found = scratch.save(pairs.repartition(F.xxhash64("ids", "ids_b")).mapInArrow(compare, "id long, links long, root long"))
+                dims, tile, ids_a, copies_a, data_a, other, ids_b, copies_b, data_b = (c[row] for c in batch.columns)
+                dims, tile, other = dims.as_py(), tile.as_py(), other.as_py()
+                ids_a, copies_a, ids_b, copies_b = (
+                    np.frombuffer(x.as_buffer(), dtype=np.int64) for x in (ids_a, copies_a, ids_b, copies_b))
+                links.add(tile, ids_a.copy())
+                links.add(other, ids_b.copy())
+                if tile != last:
+                    last, left = tile, _unit_rows(data_a.as_buffer(), number, rotations[dims])
+                right = left if tile == other else _unit_rows(data_b.as_buffer(), number, rotations[dims])
+                for a, b in linked_pairs(left, right, settings.cosine, settings.step):
+                    if tile == other:
+                        a, b = a[a != b], b[a != b]
+                    else:
+                        links.count(other, b, copies_a[a])
+                    links.count(tile, a, copies_b[b])
+                    for old, new in links.join(tile, other, a, b):
+                        yield found_rows(old, np.zeros(len(old), dtype=np.int64), new)
+        for ids, count, _ in links.tiles.values():
+            if count.any():
+                yield found_rows(ids[count > 0], count[count > 0], ids[count > 0])
+
+    found = scratch.save(pairs.mapInArrow(compare, "id long, links long, root long"))
+    scratch.drop(tiles)
     classes = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")), scratch)
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
-    known = distinct.select("same", "id", "copies").join(links, "id", "left").join(
-        classes.withColumnRenamed("node", "id"), "id", "left").select(
+    known = keys.where("same IS NOT NULL").groupBy("same").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    known = known.join(links, "id", "left").join(classes.withColumnRenamed("node", "id"), "id", "left").select(
         "same", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("component", "id").alias("component"))
     component = F.coalesce("component", "id")
-    return packed.select("id", "same").join(known, "same", "left").select(
+    return keys.join(known, "same", "left").select(
         F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
         component.alias("component_id"), (F.col("id") == component).alias("kept"))
 

@@ -110,6 +110,19 @@ def test_embedding_links_match_brute_force(frame):
         i: (links.get(i, 0), expected.get(i, i)) for i in range(len(vectors))}
 
 
+def test_tiles_of_embeddings_are_compared_without_a_shuffle(frame, monkeypatch):
+    plans, save = [], Scratch.save
+
+    def noted(scratch, df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return save(scratch, df)
+
+    monkeypatch.setattr(Scratch, "save", noted)
+    near_duplicate_vectors(frame([(1, [1.0, 2.0]), (2, [2.0, 1.0])], "vec_id long, embedding array<double>"))
+    compared = [plan for plan in plans if "data_b" in plan]
+    assert len(compared) == 1 and "Exchange" not in compared[0]  # a shuffle would write every tile once per pair
+
+
 def test_benchmark_passages_with_edits(frame):
     random.seed(3)
     items = [" ".join(random.choices(WORDS, k=k)) for k in (40, 25, 9, 3, 1)]
