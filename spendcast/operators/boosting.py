@@ -5,8 +5,8 @@ task. A category feature offers one split per value, "equals this value or not",
 finds in 0/1 indicator columns, but a row keeps the value's hash instead of the indicators. Memory
 per row is therefore the same for ten categories and for millions.
 
-A tree grows from the top by levels. Tasks sum what is left to explain per (node, feature, value), but only for the
-smaller child of each split; the other child's sums are the parent's less those. Once a node has few
+A tree grows from the top by levels, one job each. Every task sums what is left to explain in all its rows per (node,
+feature, value), and these sums are brought together to find the best splits. Once a node has few
 rows, they are brought together and one task grows everything below it, all such nodes side by side. Only
 splits reach the driver.
 """
@@ -29,6 +29,9 @@ _SPLITS = f"{_SUMS}, gain double"
 _TREES = "array<array<struct<f:int,c:bigint,t:double,l:int,v:double>>>"
 #: Stands for a null category; no split is made for it.
 _MISSING = -(2**63)
+#: Rows are kept in blocks of up to so many, one record each.
+_BLOCK_ROWS = 1 << 17
+_BLOCKS = "features binary, orders binary, rest binary"
 
 
 @dataclass
@@ -44,10 +47,10 @@ class Tree:
     def reached(self, values: np.ndarray, numbers: int, depth: int) -> np.ndarray:
         """The node that each row reaches after at most ``depth`` splits; the first ``numbers`` features are binned."""
         feature, value, left, _ = (np.array(x) for x in zip(*self.nodes))
-        node, every = np.zeros(len(values), dtype=np.int64), np.arange(len(values))
+        node, flat, starts = np.zeros(len(values), dtype=np.int64), values.ravel(), np.arange(len(values)) * values.shape[1]
         for _ in range(depth):
             at = feature[node]
-            found, wanted = values[every, np.maximum(at, 0)], value[node]
+            found, wanted = flat[starts + np.maximum(at, 0)], value[node]
             node = np.where(at < 0, node, left[node] + np.where(at < numbers, found > wanted, found == wanted))
         return node
 
@@ -114,145 +117,149 @@ def _summed(keys: Sequence[np.ndarray], rest: np.ndarray, rows: np.ndarray) -> l
     return [*[k[starts] for k in keys], np.add.reduceat(rest[order], starts), np.add.reduceat(rows[order], starts)]
 
 
-def _node_sums(node: np.ndarray, values: np.ndarray, rest: np.ndarray) -> list[np.ndarray]:
-    """``(node, feature, value, rest, rows)`` summed over rows; missing categories are left out."""
-    found = []
-    for feature, value in enumerate(values.T):
-        some = value != _MISSING
-        if some.any():
-            n, v, r, m = _summed([node[some], value[some]], rest[some], np.ones(some.sum(), dtype=np.int64))
-            found.append([n, np.full(len(n), feature), v, r, m])
-    return [np.concatenate(x) for x in zip(*found)] if found else []
+def _orders(values: np.ndarray) -> np.ndarray:
+    """Per feature, the rows in the order of its values."""
+    return np.argsort(values.T, axis=1, kind="stable").astype(np.int32)
+
+
+def _node_sums(node: np.ndarray, values: np.ndarray, orders: np.ndarray, rest: np.ndarray, use: np.ndarray) -> list[np.ndarray]:
+    """``(node, feature, value, rest, rows)`` summed over the rows that ``use`` marks, in the order of feature, node and
+    value; missing categories are left out."""
+    short, found = node.astype(np.min_scalar_type(node.max())), []  # short numbers are sorted in linear time
+    for feature, order in enumerate(orders):
+        column = values[:, feature]
+        order = order[(use & (column != _MISSING))[order]]
+        if len(order):
+            order = order[np.argsort(short[order], kind="stable")]
+            n, v = node[order], column[order]
+            starts = np.flatnonzero(np.append(True, (n[1:] != n[:-1]) | (v[1:] != v[:-1])))
+            found.append([n[starts], np.full(len(starts), feature), v[starts], np.add.reduceat(rest[order], starts), np.diff(np.append(starts, len(order)))])
+    return [np.concatenate(x) for x in zip(*found)]
 
 
 def _best_splits(sums: Sequence[np.ndarray], totals: dict[int, tuple[float, int]], numbers: int) -> list[np.ndarray]:
-    """The best split of each node among some sums, all values of a number together; ``rest`` and ``rows`` are the right side's."""
-    order = np.lexsort(sums[2::-1])
-    node, feature, value, rest, rows = (x[order] for x in sums)
+    """The best split of each node among some sums; ``rest`` and ``rows`` are the right side's.
+
+    All values of a node's number must follow each other in order.
+    """
+    node, feature, value, rest, rows = sums
     runs = np.flatnonzero(np.append(True, (node[1:] != node[:-1]) | (feature[1:] != feature[:-1])))
     for low, high in zip(runs, np.append(runs[1:], len(node))):
         if feature[low] < numbers:  # everything above a number goes right
             rest[low:high] = rest[low:high].sum() - np.cumsum(rest[low:high])
             rows[low:high] = rows[low:high].sum() - np.cumsum(rows[low:high])
-    all_rest, all_rows = (np.array([totals[n][k] for n in node.tolist()]) for k in (0, 1))
+    nodes, place = np.unique(node, return_inverse=True)
+    all_rest, all_rows = (np.array([totals[n][k] for n in nodes.tolist()])[place] for k in (0, 1))
     others = all_rows - rows
     gain = (rest**2 / np.maximum(rows, 1) + (all_rest - rest)**2 / np.maximum(others, 1) - all_rest**2 / all_rows)
     # A gain within rounding of the sums is none.
     good = np.flatnonzero((rows > 0) & (others > 0) & (gain > 1e-12 * (rest**2 / np.maximum(rows, 1) + 1e-300)))
-    good = good[np.lexsort((value[good], feature[good], -gain[good], node[good]))]
+    most = np.zeros(len(nodes))
+    np.maximum.at(most, place[good], gain[good])
+    good = good[gain[good] == most[place[good]]]
+    good = good[np.lexsort((value[good], feature[good], node[good]))]
     good = good[np.unique(node[good], return_index=True)[1]]
     return [x[good] for x in (node, feature, value, rest, rows, gain)]
 
 
+def _block(values: np.ndarray, rest: np.ndarray) -> pa.RecordBatch:
+    """Rows as one record: feature values, the rows' order by each feature, and what is left to explain."""
+    return pa.RecordBatch.from_arrays([pa.array([part.tobytes()], pa.binary()) for part in (values, _orders(values), rest)],
+                                      names=["features", "orders", "rest"])
+
+
 @dataclass(frozen=True)
 class _Growth:
-    """Work on rows ``(binned numbers..., category hashes..., rest)``."""
+    """Work on blocks of rows ``(binned numbers..., category hashes..., rest)``."""
 
     numbers: int
+    features: int
     depth: int
     rate: float
     #: Nodes of at most so many rows are finished by one task each.
     rows_per_task: int
 
-    def read(self, batch: pa.RecordBatch, grown: list[Tree]) -> tuple[np.ndarray, np.ndarray]:
-        """A batch's feature values, and what the ``grown`` trees leave to explain."""
-        *columns, rest = (column.to_numpy() for column in batch.columns)
-        values = np.stack(columns, axis=1)
-        for tree in grown:
-            rest = rest - self.rate * np.array([n[-1] for n in tree.nodes])[tree.reached(values, self.numbers, self.depth)]
-        return values, rest
+    def read(self, batch: pa.RecordBatch, grown: list[Tree]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Each block's feature values, orders, and what the ``grown`` trees leave to explain."""
+        for row in range(batch.num_rows):
+            values, orders, rest = (np.frombuffer(column[row].as_buffer(), kind) for column, kind in zip(
+                batch.columns, (np.int64, np.int32, np.float64)))
+            values, orders = values.reshape(-1, self.features), orders.reshape(self.features, -1)
+            for tree in grown:
+                rest = rest - self.rate * np.array([n[-1] for n in tree.nodes])[tree.reached(values, self.numbers, self.depth)]
+            yield values, orders, rest
 
     def explained(self, grown: list[Tree]) -> Callable:
         """The rows with the part that ``grown`` explains taken out."""
         def reduce_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                if batch.num_rows:
-                    yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(self.read(batch, grown)[1])], names=batch.schema.names)
+                rest = pa.array([rest.tobytes() for _, _, rest in self.read(batch, grown)], pa.binary())
+                yield pa.RecordBatch.from_arrays([*batch.columns[:-1], rest], names=batch.schema.names)
         return reduce_rows
 
-    def sums(self, rows: DataFrame, grown: list[Tree], tree: Tree, wanted: list[int]) -> DataFrame:
-        """Sums of the ``wanted`` nodes' rows, a part from each task."""
+    def splits(self, rows: DataFrame, grown: list[Tree], tree: Tree, totals: dict[int, tuple[float, int]]) -> list[tuple]:
+        """The best splits of the nodes in ``totals``, a few per node."""
         def sum_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                values, rest = self.read(batch, grown) if batch.num_rows else (np.zeros((0, 1)), np.zeros(0))
-                node = tree.reached(values, self.numbers, self.depth) if len(rest) else np.zeros(0)
-                use = np.isin(node, wanted)
-                found = _node_sums(node[use], values[use], rest[use])
-                if found:
-                    yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(
-                        found, (pa.int32(), pa.int32(), pa.int64(), pa.float64(), pa.int64()))], names=["node", "feature", "value", "rest", "rows"])
-        return rows.mapInArrow(sum_rows, _SUMS)
-
-    def next_sums(self, rows: DataFrame, grown: list[Tree], tree: Tree, before: DataFrame | None, pairs: list[tuple[int, int, int]]) -> DataFrame:
-        """Sums of the open nodes; ``pairs`` holds ``(parent, smaller child, larger child)`` of the last splits."""
-        if before is None:
-            found = self.sums(rows, grown, tree, [0])
-        else:
-            small = self.sums(rows, grown, tree, [s for _, s, _ in pairs])
-            siblings = F.create_map(*[F.lit(x) for _, s, other in pairs for x in (s, other)])
-            children = F.create_map(*[F.lit(x) for parent, _, other in pairs for x in (parent, other)])
-            less = small.select(siblings[F.col("node")].alias("node"), "feature", "value", (-F.col("rest")).alias("rest"), (-F.col("rows")).alias("rows"))
-            parents = before.withColumn("node", children[F.col("node")]).where("node IS NOT NULL")
-            found = small.unionByName(less).unionByName(parents)
-        found = found.groupBy("node", "feature", "value").agg(F.sum("rest").alias("rest"), F.sum("rows").alias("rows"))
-        return found.where("rows > 0").checkpoint()
-
-    def splits(self, sums: DataFrame, totals: dict[int, tuple[float, int]]) -> list[tuple]:
-        """The best splits of the nodes in ``totals``, a few per node."""
+                for values, orders, rest in self.read(batch, grown):
+                    node = tree.reached(values, self.numbers, self.depth)
+                    found = _node_sums(node, values, orders, rest, np.isin(node, list(totals)))
+                    if found:
+                        yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(
+                            found, (pa.int32(), pa.int32(), pa.int64(), pa.float64(), pa.int64()))],
+                            names=["node", "feature", "value", "rest", "rows"])
+
         def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             parts = [b for b in batches if b.num_rows]
             if parts:
-                found = _best_splits([c.to_numpy() for c in pa.Table.from_batches(parts).columns], totals, self.numbers)
+                *keys, rest, count = (c.to_numpy() for c in pa.Table.from_batches(parts).columns)
+                found = _best_splits(_summed(keys, rest, count), totals, self.numbers)
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], names=["node", "feature", "value", "rest", "rows", "gain"])
 
         # A category's splits are spread over tasks; a number's bins need each other.
         spread = F.when(F.col("feature") < self.numbers, 0).otherwise(F.col("value"))
-        wanted = sums.where(F.col("node").isin(list(totals)))
-        return [tuple(r) for r in wanted.repartition("node", "feature", spread).mapInArrow(best, _SPLITS).collect()]
+        sums = rows.mapInArrow(sum_rows, _SUMS).repartition("node", "feature", spread)
+        return [tuple(r) for r in sums.mapInArrow(best, _SPLITS).collect()]
 
     def finish(self, rows: DataFrame, grown: list[Tree], tree: Tree, levels: dict[int, int]) -> None:
         """Grow all below the nodes in ``levels``, each in one task with its rows; ``levels`` says how far down a node is."""
         def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                if batch.num_rows:
-                    values, rest = self.read(batch, grown)
+                for values, _, rest in self.read(batch, grown):
                     node = tree.reached(values, self.numbers, self.depth)
-                    placed = pa.RecordBatch.from_arrays([pa.array(node, pa.int32()), *batch.columns[:-1], pa.array(rest)], names=["node", *batch.schema.names])
-                    yield placed.filter(pa.array(np.isin(node, list(levels))))
+                    use = np.isin(node, list(levels))
+                    yield pa.RecordBatch.from_arrays([pa.array(node[use], pa.int32()), *[pa.array(x) for x in values[use].T.copy()], pa.array(rest[use])],
+                                                     names=["node", *[f"x{k}" for k in range(self.features)], "rest"])
 
         def grow(table: pa.Table) -> pa.Table:
             node, *columns, rest = (column.to_numpy() for column in table.columns)
             values, part = np.stack(columns, axis=1), Tree([(-1, 0, 0, float(rest.mean()))])
             totals = {0: (float(rest.sum()), len(rest))}
-            at = np.zeros(len(rest), dtype=np.int64)
+            at, orders = np.zeros(len(rest), dtype=np.int64), _orders(values)
             for _ in range(self.depth - levels[int(node[0])]):
-                use = np.isin(at, list(totals))
-                sums = _node_sums(at[use], values[use], rest[use])
+                sums = _node_sums(at, values, orders, rest, np.isin(at, list(totals)))
                 if not sums:
                     break
                 totals = part.split(list(zip(*(x.tolist() for x in _best_splits(sums, totals, self.numbers)))), totals)
+                if not totals:
+                    break
                 at = part.reached(values, self.numbers, self.depth)
             return pa.table({"node": node[:1], "tree": [json.dumps(part.nodes)]})
 
-        fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields)
-        parts = rows.mapInArrow(place, f"node int, {fields}").groupBy("node").applyInArrow(grow, "node int, tree string").collect()
+        fields = ", ".join(f"x{k} long" for k in range(self.features))
+        parts = rows.mapInArrow(place, f"node int, {fields}, rest double").groupBy("node").applyInArrow(grow, "node int, tree string").collect()
         for node, nodes in sorted(parts):
             tree.graft(node, [tuple(n) for n in json.loads(nodes)])
 
     def tree(self, rows: DataFrame, count: int, grown: list[Tree]) -> Tree:
         """The next tree. What is left to explain sums to zero before every tree, as each takes out means."""
-        tree, totals, sums, pairs, small = Tree(), {0: (0.0, count)}, None, [], {}
+        tree, totals, small = Tree(), {0: (0.0, count)}, {}
         for level in range(self.depth + 1):
             small |= {n: level for n, (_, size) in totals.items() if size <= self.rows_per_task}
             totals = {n: t for n, t in totals.items() if n not in small}
             if not totals or level == self.depth:
                 break
-            sums = self.next_sums(rows, grown, tree, sums, pairs)
-            opened = tree.split(self.splits(sums, totals), totals)
-            lefts = sorted(opened)[::2]
-            pairs = [(parent, *sorted((left, left + 1), key=lambda n: opened[n][1]))
-                     for left in lefts for parent in [next(i for i, n in enumerate(tree.nodes) if n[0] >= 0 and n[2] == left)]]
-            totals = opened
+            totals = tree.split(self.splits(rows, grown, tree, totals), totals)
         small = {n: level for n, level in small.items() if level < self.depth}
         if small:
             self.finish(rows, grown, tree, small)
@@ -286,12 +293,24 @@ def fit_boosted_trees(rows: DataFrame, label: str, numbers: Sequence[str], categ
             binned = [pa.array(np.searchsorted(t, batch.column(k).to_numpy())) for k, t in enumerate(thresholds)]
             yield pa.RecordBatch.from_arrays([*binned, *batch.columns[len(binned):]], names=batch.schema.names)
 
+    def pack_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts: list[tuple[np.ndarray, np.ndarray]] = []
+        for batch in batches:
+            if batch.num_rows:
+                *columns, rest = (column.to_numpy() for column in batch.columns)
+                parts.append((np.stack(columns, axis=1), rest))
+            if sum(len(rest) for _, rest in parts) >= _BLOCK_ROWS:
+                yield _block(*(np.concatenate(x) for x in zip(*parts)))
+                parts = []
+        if parts:
+            yield _block(*(np.concatenate(x) for x in zip(*parts)))
+
     inputs = [*[F.col(c).cast("double") for c in numbers], *[F.expr(_hash_sql(c)) for c in categories]]
     rows = rows.select(*[x.alias(f"x{k}") for k, x in enumerate(inputs)], (F.col(label).cast("double") - F.lit(base or 0.0)).alias("rest"))
     binned = ", ".join([*[f"x{k} long" for k in range(len(inputs))], "rest double"])
     # Partitions of full size: a level's job is mostly the start of its tasks where there are few rows.
-    rows = rows.mapInArrow(bin_numbers, binned).hint("rebalance").checkpoint()
-    growth, done = _Growth(len(numbers), depth, rate, rows_per_task), []
+    rows = rows.mapInArrow(bin_numbers, binned).hint("rebalance").mapInArrow(pack_rows, _BLOCKS).checkpoint()
+    growth, done = _Growth(len(numbers), len(inputs), depth, rate, rows_per_task), []
     while count and len(done) < trees:
         grown: list[Tree] = []
         for _ in range(min(trees_per_pass, trees - len(done))):
