@@ -5,10 +5,10 @@ task. A category feature offers one split per value, "equals this value or not",
 finds in 0/1 indicator columns, but a row keeps the value's hash instead of the indicators. Memory
 per row is therefore the same for ten categories and for millions.
 
-A tree grows from the top by levels, one job each. Every task sums what is left to explain in all its rows per (node,
-feature, value), and these sums are brought together to find the best splits. Once a node has few
-rows, they are brought together and one task grows everything below it, all such nodes side by side. Only
-splits reach the driver.
+Rows are kept in blocks, in which every feature value is replaced by its place among the block's values, so that
+sums per value are counted up without sorting. A tree grows from the top by levels, one job each. Every task sums what is
+left to explain in its block per (node, feature, value), and these sums are brought together to find the
+best splits. Only splits reach the driver. Where there are too few rows to share out, they are one block and need one job.
 """
 
 from __future__ import annotations
@@ -18,20 +18,25 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import keyword_only
+from pyspark.ml import Transformer
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.param.shared import HasOutputCol
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendcast.sources.tables import ensure_rdd_checkpoint_dir
 
-_SUMS = "node int, feature int, value long, rest double, rows long"
-_SPLITS = f"{_SUMS}, gain double"
+_SPLITS = "node long, feature long, value long, rest double, rows long, gain double"
 _TREES = "array<array<struct<f:int,c:bigint,t:double,l:int,v:double>>>"
 #: Stands for a null category; no split is made for it.
 _MISSING = -(2**63)
-#: Rows are kept in blocks of up to so many, one record each.
-_BLOCK_ROWS = 1 << 17
-_BLOCKS = "features binary, orders binary, rest binary"
+#: A block is one record and the work of one task. It has up to about so many rows, fewer where there are cores for more blocks.
+_BLOCK_ROWS = 1 << 18
+_BLOCKS = "codes binary, keys binary, sizes binary, rest binary"
 
 
 @dataclass
@@ -44,16 +49,30 @@ class Tree:
 
     nodes: list[tuple[int, int, int, float]] = field(default_factory=lambda: [(-1, 0, 0, 0.0)])
 
-    def reached(self, values: np.ndarray, numbers: int, depth: int) -> np.ndarray:
-        """The node that each row reaches after at most ``depth`` splits; the first ``numbers`` features are binned."""
+    def reached(self, values: np.ndarray, numbers: int, depth: int, keys: Sequence[np.ndarray] = ()) -> np.ndarray:
+        """The node that each row reaches after at most ``depth`` splits; the first ``numbers`` features are binned.
+
+        ``values`` has one line per feature. With ``keys``, it holds places among a feature's sorted keys.
+        """
         feature, value, left, _ = (np.array(x) for x in zip(*self.nodes))
-        node, flat, starts = np.zeros(len(values), dtype=np.int64), values.ravel(), np.arange(len(values)) * values.shape[1]
+        binned = feature < numbers
+        low, high = np.where(binned, value + 1, value), np.where(binned, 2**63 - 1, value)
+        for k, known in enumerate(keys):
+            at = feature == k
+            low[at], high[at] = np.searchsorted(known, low[at]), np.searchsorted(known, high[at], side="right") - 1
+        # A leaf's rows stay where they are: nothing lies between 1 and 0.
+        leaf = feature < 0
+        feature[leaf], low[leaf], high[leaf], left[leaf] = 0, 1, 0, np.flatnonzero(leaf)
+        rows = values.shape[1]
+        node, flat, place, starts = np.zeros(rows, dtype=np.int64), values.ravel(), np.arange(rows), feature * rows
         for _ in range(depth):
-            at = feature[node]
-            found, wanted = flat[starts + np.maximum(at, 0)], value[node]
-            node = np.where(at < 0, node, left[node] + np.where(at < numbers, found > wanted, found == wanted))
+            found = flat[starts[node] + place]
+            node = left[node] + ((found >= low[node]) & (found <= high[node]))
         return node
 
+    def means(self) -> np.ndarray:
+        return np.array([mean for *_, mean in self.nodes])
+
     def split(self, splits: list[tuple], totals: dict[int, tuple[float, int]]) -> dict[int, tuple[float, int]]:
         """Apply each open node's best split; returns the sum and number of rows of the new open nodes."""
         opened = {}
@@ -68,13 +87,6 @@ class Tree:
                 self.nodes.append((-1, 0, 0, child_rest / child_rows))
         return opened
 
-    def graft(self, node: int, nodes: list[tuple[int, int, int, float]]) -> None:
-        """Put a tree grown for ``node``'s rows in its place."""
-        shift = len(self.nodes) - 1
-        moved = [(f, v, left + shift if f >= 0 else 0, mean) for f, v, left, mean in nodes]
-        self.nodes[node] = moved[0]
-        self.nodes += moved[1:]
-
 
 @dataclass(frozen=True)
 class BoostedTrees:
@@ -104,6 +116,42 @@ class BoostedTrees:
                 f"aggregate(from_json('{trees}', '{_TREES}'), CAST({self.base!r} AS DOUBLE), "
                 f"(total, tree) -> total + tree[{leaf}].v)), 1)")
 
+    def prediction(self) -> Column:
+        """The prediction as a column, computed for many rows at a time."""
+        def predict(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
+            for batch in batches:
+                columns = [c.to_numpy() for c in batch]
+                values = np.stack([*[np.searchsorted(t, c) for t, c in zip(self.bins, columns)], *columns[len(self.bins):]])
+                total = np.full(values.shape[1], self.base)
+                for tree in self.trees:
+                    total += self.rate * tree.means()[tree.reached(values, len(self.bins), self.depth)]
+                yield pd.Series(total)
+
+        inputs = [*[F.col(c).cast("double") for c in self.numbers], *[F.expr(_hash_sql(c)) for c in self.categories]]
+        return F.pandas_udf(predict, "double")(*inputs)
+
+    def to_json(self) -> str:
+        return json.dumps(vars(self) | {"bins": [t.tolist() for t in self.bins], "trees": [tree.nodes for tree in self.trees]})
+
+    @classmethod
+    def from_json(cls, text: str) -> BoostedTrees:
+        found = json.loads(text)
+        return cls(**found | {"bins": [np.array(t) for t in found["bins"]], "trees": [Tree([tuple(n) for n in nodes]) for nodes in found["trees"]]})
+
+
+class BoostedTreesStage(Transformer, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
+    """A pipeline stage that adds the prediction of fitted trees; it is saved and loaded with its pipeline."""
+
+    model = Param(Params._dummy(), "model", "fitted trees as JSON", typeConverter=TypeConverters.toString)
+
+    @keyword_only
+    def __init__(self, *, model: str | None = None, outputCol: str = "prediction") -> None:
+        super().__init__()
+        self._set(**self._input_kwargs)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return dataset.withColumn(self.getOutputCol(), BoostedTrees.from_json(self.getOrDefault(self.model)).prediction())
+
 
 def _hash_sql(column: str) -> str:
     return f"IF(`{column}` IS NULL, {_MISSING + 1} - 1, xxhash64(`{column}`))"
@@ -117,26 +165,6 @@ def _summed(keys: Sequence[np.ndarray], rest: np.ndarray, rows: np.ndarray) -> l
     return [*[k[starts] for k in keys], np.add.reduceat(rest[order], starts), np.add.reduceat(rows[order], starts)]
 
 
-def _orders(values: np.ndarray) -> np.ndarray:
-    """Per feature, the rows in the order of its values."""
-    return np.argsort(values.T, axis=1, kind="stable").astype(np.int32)
-
-
-def _node_sums(node: np.ndarray, values: np.ndarray, orders: np.ndarray, rest: np.ndarray, use: np.ndarray) -> list[np.ndarray]:
-    """``(node, feature, value, rest, rows)`` summed over the rows that ``use`` marks, in the order of feature, node and
-    value; missing categories are left out."""
-    short, found = node.astype(np.min_scalar_type(node.max())), []  # short numbers are sorted in linear time
-    for feature, order in enumerate(orders):
-        column = values[:, feature]
-        order = order[(use & (column != _MISSING))[order]]
-        if len(order):
-            order = order[np.argsort(short[order], kind="stable")]
-            n, v = node[order], column[order]
-            starts = np.flatnonzero(np.append(True, (n[1:] != n[:-1]) | (v[1:] != v[:-1])))
-            found.append([n[starts], np.full(len(starts), feature), v[starts], np.add.reduceat(rest[order], starts), np.diff(np.append(starts, len(order)))])
-    return [np.concatenate(x) for x in zip(*found)]
-
-
 def _best_splits(sums: Sequence[np.ndarray], totals: dict[int, tuple[float, int]], numbers: int) -> list[np.ndarray]:
     """The best split of each node among some sums; ``rest`` and ``rows`` are the right side's.
 
@@ -162,109 +190,113 @@ def _best_splits(sums: Sequence[np.ndarray], totals: dict[int, tuple[float, int]
     return [x[good] for x in (node, feature, value, rest, rows, gain)]
 
 
-def _block(values: np.ndarray, rest: np.ndarray) -> pa.RecordBatch:
-    """Rows as one record: feature values, the rows' order by each feature, and what is left to explain."""
-    return pa.RecordBatch.from_arrays([pa.array([part.tobytes()], pa.binary()) for part in (values, _orders(values), rest)],
-                                      names=["features", "orders", "rest"])
+@dataclass(frozen=True)
+class _Block:
+    """Rows as places among each feature's ``keys``, its sorted values in this block, and what is left to explain."""
+
+    codes: np.ndarray
+    keys: list[np.ndarray]
+    rest: np.ndarray
+
+    @classmethod
+    def of(cls, columns: Sequence[np.ndarray], rest: np.ndarray) -> _Block:
+        keys, codes = zip(*(np.unique(c, return_inverse=True) for c in columns))
+        return cls(np.stack(codes).astype(np.int32), list(keys), rest)
+
+    @classmethod
+    def read(cls, batches: Iterator[pa.RecordBatch]) -> Iterator[_Block]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                codes, keys, sizes, rest = (np.frombuffer(column[row].as_buffer(), kind) for column, kind in zip(
+                    batch.columns, (np.int32, np.int64, np.int64, np.float64)))
+                yield cls(codes.reshape(len(sizes), -1), np.split(keys, np.cumsum(sizes)[:-1]), rest)
+
+    def record(self) -> pa.RecordBatch:
+        parts = (self.codes, np.concatenate(self.keys), np.array([len(k) for k in self.keys]), self.rest)
+        return pa.RecordBatch.from_arrays([pa.array([part.tobytes()], pa.binary()) for part in parts], names=["codes", "keys", "sizes", "rest"])
+
+    def sums(self, node: np.ndarray, wanted: Sequence[int]) -> list[np.ndarray]:
+        """``(node, feature, value, rest, rows)`` summed over the rows in ``wanted`` nodes, in the order of feature, node and
+        value; missing categories are left out."""
+        wanted = np.sort(wanted)
+        slots = np.full(max(node.max(), wanted[-1]) + 1, -1)
+        slots[wanted] = np.arange(len(wanted))
+        slot = slots[node]
+        use = np.flatnonzero(slot >= 0)
+        slot, rest, found = slot[use], self.rest[use], []
+        for feature, keys in enumerate(self.keys):
+            place = slot * len(keys) + self.codes[feature][use]
+            rows = np.bincount(place)
+            some = np.flatnonzero(rows)
+            some = some[keys[some % len(keys)] != _MISSING]
+            found.append([wanted[some // len(keys)], np.full(len(some), feature), keys[some % len(keys)],
+                          np.bincount(place, rest)[some], rows[some]])
+        return [np.concatenate(x) for x in zip(*found)]
 
 
 @dataclass(frozen=True)
 class _Growth:
-    """Work on blocks of rows ``(binned numbers..., category hashes..., rest)``."""
+    """How trees grow on blocks of rows."""
 
     numbers: int
-    features: int
     depth: int
     rate: float
-    #: Nodes of at most so many rows are finished by one task each.
-    rows_per_task: int
-
-    def read(self, batch: pa.RecordBatch, grown: list[Tree]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Each block's feature values, orders, and what the ``grown`` trees leave to explain."""
-        for row in range(batch.num_rows):
-            values, orders, rest = (np.frombuffer(column[row].as_buffer(), kind) for column, kind in zip(
-                batch.columns, (np.int64, np.int32, np.float64)))
-            values, orders = values.reshape(-1, self.features), orders.reshape(self.features, -1)
-            for tree in grown:
-                rest = rest - self.rate * np.array([n[-1] for n in tree.nodes])[tree.reached(values, self.numbers, self.depth)]
-            yield values, orders, rest
-
-    def explained(self, grown: list[Tree]) -> Callable:
-        """The rows with the part that ``grown`` explains taken out."""
-        def reduce_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                rest = pa.array([rest.tobytes() for _, _, rest in self.read(batch, grown)], pa.binary())
-                yield pa.RecordBatch.from_arrays([*batch.columns[:-1], rest], names=batch.schema.names)
-        return reduce_rows
 
-    def splits(self, rows: DataFrame, grown: list[Tree], tree: Tree, totals: dict[int, tuple[float, int]]) -> list[tuple]:
+    def reached(self, block: _Block, tree: Tree) -> np.ndarray:
+        return tree.reached(block.codes, self.numbers, self.depth, block.keys)
+
+    def explained(self, block: _Block, grown: Sequence[Tree]) -> _Block:
+        """The block with the part that ``grown`` explains taken out."""
+        rest = block.rest
+        for tree in grown:
+            rest = rest - self.rate * tree.means()[self.reached(block, tree)]
+        return _Block(block.codes, block.keys, rest)
+
+    def tree(self, count: int, splits: Callable[[Tree, dict], list[tuple]]) -> Tree:
+        """The next tree, by levels. What is left to explain sums to zero before every tree, as each takes out means."""
+        tree, totals = Tree(), {0: (0.0, count)}
+        for _ in range(self.depth):
+            totals = tree.split(splits(tree, totals), totals)
+            if not totals:
+                break
+        return tree
+
+    def trees_of_block(self, block: _Block, trees: int) -> list[Tree]:
+        """All trees for rows that are one block."""
+        def splits(tree: Tree, totals: dict[int, tuple[float, int]]) -> list[tuple]:
+            found = _best_splits(block.sums(self.reached(block, tree), list(totals)), totals, self.numbers)
+            return list(zip(*(x.tolist() for x in found)))
+
+        grown = []
+        for _ in range(trees):
+            grown.append(self.tree(len(block.rest), splits))
+            block = self.explained(block, grown[-1:])
+        return grown
+
+    def splits(self, rows: DataFrame, parts: int, grown: list[Tree], tree: Tree, totals: dict[int, tuple[float, int]]) -> list[tuple]:
         """The best splits of the nodes in ``totals``, a few per node."""
         def sum_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for values, orders, rest in self.read(batch, grown):
-                    node = tree.reached(values, self.numbers, self.depth)
-                    found = _node_sums(node, values, orders, rest, np.isin(node, list(totals)))
-                    if found:
-                        yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(
-                            found, (pa.int32(), pa.int32(), pa.int64(), pa.float64(), pa.int64()))],
-                            names=["node", "feature", "value", "rest", "rows"])
+            for block in _Block.read(batches):
+                block = self.explained(block, grown)
+                node, feature, value, rest, count = block.sums(self.reached(block, tree), list(totals))
+                # A category's splits are spread over tasks; a number's bins need each other.
+                part = np.where(feature < self.numbers, feature, value) % parts
+                order = np.argsort(part, kind="stable")
+                sums = np.stack([node, feature, value, rest.view(np.int64), count])[:, order]
+                found, starts = np.unique(part[order], return_index=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), pa.array([x.tobytes() for x in np.split(
+                    sums, starts[1:], axis=1)][:len(found)], pa.binary())], names=["part", "sums"])
 
         def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            parts = [b for b in batches if b.num_rows]
-            if parts:
-                *keys, rest, count = (c.to_numpy() for c in pa.Table.from_batches(parts).columns)
-                found = _best_splits(_summed(keys, rest, count), totals, self.numbers)
+            sums = [np.frombuffer(x.as_buffer(), np.int64).reshape(5, -1) for batch in batches for x in batch.column(1)]
+            if sums:
+                *keys, rest, count = np.concatenate(sums, axis=1)
+                found = _best_splits(_summed(keys, rest.view(np.float64), count), totals, self.numbers)
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], names=["node", "feature", "value", "rest", "rows", "gain"])
 
-        # A category's splits are spread over tasks; a number's bins need each other.
-        spread = F.when(F.col("feature") < self.numbers, 0).otherwise(F.col("value"))
-        sums = rows.mapInArrow(sum_rows, _SUMS).repartition("node", "feature", spread)
+        sums = rows.mapInArrow(sum_rows, "part long, sums binary").repartition("part")
         return [tuple(r) for r in sums.mapInArrow(best, _SPLITS).collect()]
 
-    def finish(self, rows: DataFrame, grown: list[Tree], tree: Tree, levels: dict[int, int]) -> None:
-        """Grow all below the nodes in ``levels``, each in one task with its rows; ``levels`` says how far down a node is."""
-        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for values, _, rest in self.read(batch, grown):
-                    node = tree.reached(values, self.numbers, self.depth)
-                    use = np.isin(node, list(levels))
-                    yield pa.RecordBatch.from_arrays([pa.array(node[use], pa.int32()), *[pa.array(x) for x in values[use].T.copy()], pa.array(rest[use])],
-                                                     names=["node", *[f"x{k}" for k in range(self.features)], "rest"])
-
-        def grow(table: pa.Table) -> pa.Table:
-            node, *columns, rest = (column.to_numpy() for column in table.columns)
-            values, part = np.stack(columns, axis=1), Tree([(-1, 0, 0, float(rest.mean()))])
-            totals = {0: (float(rest.sum()), len(rest))}
-            at, orders = np.zeros(len(rest), dtype=np.int64), _orders(values)
-            for _ in range(self.depth - levels[int(node[0])]):
-                sums = _node_sums(at, values, orders, rest, np.isin(at, list(totals)))
-                if not sums:
-                    break
-                totals = part.split(list(zip(*(x.tolist() for x in _best_splits(sums, totals, self.numbers)))), totals)
-                if not totals:
-                    break
-                at = part.reached(values, self.numbers, self.depth)
-            return pa.table({"node": node[:1], "tree": [json.dumps(part.nodes)]})
-
-        fields = ", ".join(f"x{k} long" for k in range(self.features))
-        parts = rows.mapInArrow(place, f"node int, {fields}, rest double").groupBy("node").applyInArrow(grow, "node int, tree string").collect()
-        for node, nodes in sorted(parts):
-            tree.graft(node, [tuple(n) for n in json.loads(nodes)])
-
-    def tree(self, rows: DataFrame, count: int, grown: list[Tree]) -> Tree:
-        """The next tree. What is left to explain sums to zero before every tree, as each takes out means."""
-        tree, totals, small = Tree(), {0: (0.0, count)}, {}
-        for level in range(self.depth + 1):
-            small |= {n: level for n, (_, size) in totals.items() if size <= self.rows_per_task}
-            totals = {n: t for n, t in totals.items() if n not in small}
-            if not totals or level == self.depth:
-                break
-            totals = tree.split(self.splits(rows, grown, tree, totals), totals)
-        small = {n: level for n, level in small.items() if level < self.depth}
-        if small:
-            self.finish(rows, grown, tree, small)
-        return tree
-
 
 def quantile_bins(rows: DataFrame, numbers: Sequence[str], bins: int) -> list[np.ndarray]:
     """Up to ``bins`` thresholds per number, at its quantiles; every value of a number with few values is one."""
@@ -279,43 +311,40 @@ def fit_boosted_trees(rows: DataFrame, label: str, numbers: Sequence[str], categ
                       rate: float, bins: int = 256, rows_per_task: int = 1 << 18, trees_per_pass: int = 10) -> BoostedTrees:
     """Fit squared-error boosted trees on all ``rows`` that have a label.
 
-    ``numbers`` must have no nulls. Null categories equal no value. Where a node's rows are summed does not change its
-    splits but for rounding, so ``rows_per_task`` sets the memory of a task and not the model. Every ``trees_per_pass`` trees the
-    rows are checkpointed with what is left to explain, so that a job walks few trees.
+    ``numbers`` must have no nulls. Null categories equal no value. Where rows are summed does not change the
+    splits but for rounding: up to ``rows_per_task`` rows are one task's work, as sharing them out would take longer, and more rows
+    are shared out. Every ``trees_per_pass`` trees these are checkpointed with what is left to explain, so that a job walks few trees.
     """
     ensure_rdd_checkpoint_dir(rows.sparkSession)
     rows = rows.where(F.col(label).isNotNull())
     base, count = rows.agg(F.avg(F.col(label).cast("double")), F.count(F.lit(1))).first()
     thresholds = quantile_bins(rows, numbers, bins)
-
-    def bin_numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            binned = [pa.array(np.searchsorted(t, batch.column(k).to_numpy())) for k, t in enumerate(thresholds)]
-            yield pa.RecordBatch.from_arrays([*binned, *batch.columns[len(binned):]], names=batch.schema.names)
+    growth, done = _Growth(len(numbers), depth, rate), []
 
     def pack_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts: list[tuple[np.ndarray, np.ndarray]] = []
-        for batch in batches:
-            if batch.num_rows:
-                *columns, rest = (column.to_numpy() for column in batch.columns)
-                parts.append((np.stack(columns, axis=1), rest))
-            if sum(len(rest) for _, rest in parts) >= _BLOCK_ROWS:
-                yield _block(*(np.concatenate(x) for x in zip(*parts)))
-                parts = []
-        if parts:
-            yield _block(*(np.concatenate(x) for x in zip(*parts)))
+        found = [batch for batch in batches if batch.num_rows]
+        if found:
+            *columns, rest = (column.to_numpy() for column in pa.Table.from_batches(found).columns)
+            yield _Block.of([*[np.searchsorted(t, c) for t, c in zip(thresholds, columns)], *columns[len(thresholds):]], rest).record()
+
+    def grow_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _Block.read(batches):
+            found = [json.dumps(tree.nodes) for tree in growth.trees_of_block(block, trees)]
+            yield pa.RecordBatch.from_arrays([pa.array(range(trees), pa.int32()), pa.array(found, pa.string())], names=["place", "nodes"])
 
     inputs = [*[F.col(c).cast("double") for c in numbers], *[F.expr(_hash_sql(c)) for c in categories]]
     rows = rows.select(*[x.alias(f"x{k}") for k, x in enumerate(inputs)], (F.col(label).cast("double") - F.lit(base or 0.0)).alias("rest"))
-    binned = ", ".join([*[f"x{k} long" for k in range(len(inputs))], "rest double"])
-    # Partitions of full size: a level's job is mostly the start of its tasks where there are few rows.
-    rows = rows.mapInArrow(bin_numbers, binned).hint("rebalance").mapInArrow(pack_rows, _BLOCKS).checkpoint()
-    growth, done = _Growth(len(numbers), len(inputs), depth, rate, rows_per_task), []
-    while count and len(done) < trees:
-        grown: list[Tree] = []
-        for _ in range(min(trees_per_pass, trees - len(done))):
-            grown.append(growth.tree(rows, count, grown))
-        done += grown
-        if len(done) < trees:
-            rows = rows.mapInArrow(growth.explained(grown), rows.schema).checkpoint()
+    if count <= rows_per_task:
+        grown = rows.repartition(1).mapInArrow(pack_rows, _BLOCKS).mapInArrow(grow_all, "place int, nodes string").collect()
+        done = [Tree([tuple(n) for n in json.loads(nodes)]) for _, nodes in sorted(grown)]
+    else:
+        parts = max(2, rows.sparkSession.sparkContext.defaultParallelism, -(-count // _BLOCK_ROWS))
+        rows = rows.repartition(parts).mapInArrow(pack_rows, _BLOCKS).checkpoint()
+        while len(done) < trees:
+            grown = []
+            for _ in range(min(trees_per_pass, trees - len(done))):
+                grown.append(growth.tree(count, lambda tree, totals: growth.splits(rows, parts, grown, tree, totals)))
+            done += grown
+            if len(done) < trees:
+                rows = rows.mapInArrow(lambda batches: (growth.explained(b, grown).record() for b in _Block.read(batches)), _BLOCKS).checkpoint()
     return BoostedTrees(list(numbers), list(categories), thresholds, base or 0.0, rate, depth, done)

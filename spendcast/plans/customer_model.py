@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendcast.functions.columns import seeded_unit
-from spendcast.operators.boosting import fit_boosted_trees
+from spendcast.operators.boosting import BoostedTreesStage, fit_boosted_trees
 from spendcast.operators.joins import broadcast_if_small
 from spendcast.operators.profile import exact_medians
 from spendcast.operators.ranking import sorted_positions
@@ -146,7 +146,7 @@ def fit_customer_value(train: DataFrame, settings: BoostingSettings) -> Pipeline
     prepare = SQLTransformer(statement=imputation_sql(numeric_statistics(train), scale=True))
     model = fit_boosted_trees(prepare.transform(train), "label", list(SCALED_NAMES.values()), CATEGORICAL_FEATURES,
                               trees=settings.trees, depth=settings.depth, rate=settings.learning_rate)
-    return PipelineModel(stages=[prepare, SQLTransformer(statement=f"SELECT *, {model.sql()} AS prediction FROM __THIS__")])
+    return PipelineModel(stages=[prepare, BoostedTreesStage(model=model.to_json(), outputCol="prediction")])
 
 
 def _error_report(scored: DataFrame, train_mean: float) -> dict:

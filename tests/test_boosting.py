@@ -4,9 +4,10 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from spendcast.operators.boosting import fit_boosted_trees, quantile_bins
+from spendcast.operators.boosting import BoostedTreesStage, fit_boosted_trees, quantile_bins
 
 
 def _brute_force(numbers, categories, labels, trees, depth, rate):
@@ -67,3 +68,23 @@ def test_numbers_with_very_many_values(spark):
     model = fit_boosted_trees(df, "y", ["x"], ["c"], trees=4, depth=4, rate=0.9, rows_per_task=100_000)
     # The step at 0 lies inside one of 256 bins, whose rows (a 256th) are off by at most 3.
     assert df.select(F.avg((F.expr(model.sql()) - F.col("y"))**2)).first()[0] < 9 / 256 + 0.005
+
+
+def test_few_rows_take_as_many_jobs_for_many_trees(spark):
+    df = spark.range(500).select((F.col("id") % 7).alias("x"), F.lit("same").alias("c"), (F.col("id") % 11).alias("y"))
+    context, jobs = spark.sparkContext, []
+    for trees in (1, 8):
+        context.setJobGroup(f"{trees} trees", "")
+        fit_boosted_trees(df, "y", ["x"], ["c"], trees=trees, depth=3, rate=0.3)
+        jobs.append(len(context.statusTracker().getJobIdsForGroup(f"{trees} trees")))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[0] == jobs[1] > 0
+
+
+def test_a_saved_stage_predicts_as_the_sql_expression(spark, tmp_path):
+    df = spark.range(900).select((F.col("id") % 13 / 3).alias("x"), F.when(F.col("id") % 5 > 0, (F.col("id") % 5).cast("string")).alias("c"),
+                                 (F.col("id") % 13 + F.col("id") % 5 * 4).alias("y"))
+    model = fit_boosted_trees(df, "y", ["x"], ["c"], trees=6, depth=4, rate=0.3)
+    PipelineModel([BoostedTreesStage(model=model.to_json(), outputCol="p")]).write().overwrite().save(f"{tmp_path}/model")
+    rows = PipelineModel.load(f"{tmp_path}/model").transform(df.withColumn("expected", F.expr(model.sql()))).collect()
+    assert [r.p for r in rows] == pytest.approx([r.expected for r in rows]) and len({r.p for r in rows}) > 10
