@@ -14,8 +14,9 @@ all-string table with the columns of its header; no sheet needs a job of its own
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from itertools import groupby
+from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from itertools import groupby, islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -153,17 +154,24 @@ def define_sheets(head: DataFrame, table: str, suffix: str = "") -> None:
     """Define ``sheet_<id><suffix>`` over the stored cells of ``table`` for every sheet of ``head``.
 
     ``stored_in`` of ``head`` names the column of ``table`` that holds a sheet column's cells. Headers
-    are read a partition at a time, and a definition runs no job.
+    are read a partition at a time. A definition runs no job but waits for the catalog, so several are made at once.
     """
     spark = head.sparkSession
     ordered = head.where(F.col("sheet_id").isNotNull()).orderBy("sheet_id", "col_pos")
-    for sheet_id, columns in groupby(ordered.toLocalIterator(), key=lambda r: r.sheet_id):
-        columns = list(columns)
-        quoted = [name.replace("`", "``") for name in column_names(c.col_name for c in columns)]
-        cells = ", ".join(f"max(CASE WHEN col_pos = {c.col_pos} THEN {c.stored_in} END) AS `{name}`"
-                          for c, name in zip(columns, quoted))
-        spark.sql(f"CREATE OR REPLACE VIEW sheet_{sheet_id}{suffix} AS SELECT {cells} FROM {table} "
-                  f"WHERE sheet_id = {sheet_id} GROUP BY paste_id, line_no")
+
+    def definitions() -> Iterator[str]:
+        for sheet_id, columns in groupby(ordered.toLocalIterator(), key=lambda r: r.sheet_id):
+            columns = list(columns)
+            quoted = [name.replace("`", "``") for name in column_names(c.col_name for c in columns)]
+            cells = ", ".join(f"max(CASE WHEN col_pos = {c.col_pos} THEN {c.stored_in} END) AS `{name}`"
+                              for c, name in zip(columns, quoted))
+            yield (f"CREATE OR REPLACE VIEW sheet_{sheet_id}{suffix} AS SELECT {cells} FROM {table} "
+                   f"WHERE sheet_id = {sheet_id} GROUP BY paste_id, line_no")
+
+    waiting = definitions()
+    with ThreadPoolExecutor(8) as pool:
+        while some := list(islice(waiting, 1000)):
+            list(pool.map(spark.sql, some))  # the list raises what a definition raised
 
 
 def _cells_location(spark: SparkSession, source_dir: str, table: str) -> str:

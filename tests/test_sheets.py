@@ -1,6 +1,7 @@
 """Pasted sheets against expected-result SQL, and hand-made edge cases."""
 
 import datetime as dt
+import threading
 
 import pytest
 from support import assert_same_rows, data_dir, duck_rows
@@ -90,3 +91,17 @@ def test_one_word_makes_a_column_text(spark):
     rows = {(r.line_no, r.col_name): (r.number_value, r.text_value) for r in typed.collect()}
     assert len(rows) == 9 and rows[1, "n"] == (1234.5, None) and rows[4, "n"] == (None, None)
     assert rows[2, "code"] == (None, "007") and rows[2, "none"] == (None, " ")
+
+
+def test_several_sheets_are_defined_at_once(spark, monkeypatch):
+    head = spark.createDataFrame([(n, 1, f"name {n}", "value") for n in (701, 702)], "sheet_id long, col_pos int, col_name string, stored_in string")
+    spark.createDataFrame([(701, 1, 1, 1, "x")], "sheet_id long, paste_id long, line_no int, col_pos int, value string").createOrReplaceTempView("some_cells")
+    run, both = spark.sql, threading.Barrier(2, timeout=30)
+
+    def sql(text):
+        both.wait()  # passes only if a second definition is under way
+        return run(text.replace("OR REPLACE VIEW", "OR REPLACE TEMP VIEW"))
+
+    monkeypatch.setattr(spark, "sql", sql)
+    sheets.define_sheets(head, "some_cells")
+    assert spark.table("sheet_701").columns == ["name 701"] and spark.table("sheet_702").count() == 0
