items_bought_together: shuffle sales lines by basket only once

Symptom: Finding pairs moved far more data through shuffles than the sales tables hold: 191 MB written and 240 MB read for 0.09 GB of input.
Evidence: Lines were shuffled to drop repeats, to count baskets, to filter rare items, and once more to join the baskets with themselves.
Fix: Rare items are blanked first, then each basket is gathered into one row and its pairs are made within that row. The item list is broadcast only up to a measured size limit; a larger one is joined by a shuffle.
Effect: at 1 GB of input CPU 784 -> 291 s, shuffle 1.93 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.22 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 573 -> 36 MB; at 6 GB of input CPU 3450 -> 985 s, shuffle 12.29 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 1.33 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 671 -> 40 MB; with hot keys, at 1 GB of input CPU 819 -> 378 s, shuffle 1.92 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.22 GB, longest task 22 -> 11 s, peak JVM execution memory of a task 573 -> 36 MB.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendcast.operators.clusters import group_around_means, nearest_centre, standard_scores
+from spendcast.operators.joins import broadcast_if_small
 from spendcast.plans.customer_value import sales_lines
 from spendcast.sources.tables import ensure_rdd_checkpoint_dir
 
@@ -66,16 +67,19 @@ FROM pairs JOIN items x ON x.item = item_a JOIN items y ON y.item = item_b
 def pairs_in_baskets(lines: DataFrame, *, min_baskets: int = 10) -> DataFrame:
     """Pairs of items that share at least ``min_baskets`` baskets, and how far that exceeds chance (``lift``).
 
-    A basket is one order of one channel. Items in fewer baskets can't reach the limit, so they are dropped before
-    baskets are paired with themselves.
+    A basket is one order of one channel. Items with fewer lines can't reach the limit, so they are blanked before the
+    lines are gathered into one row per basket; a basket left without items still counts. Pairs are then made within each
+    row, so lines are shuffled by basket once. The item list is broadcast only while it is measured to be small.
     """
-    baskets = lines.select("channel", F.col("order_number").alias("basket"), F.col("item_sk").alias("item")).distinct().checkpoint()
-    total = F.lit(float(baskets.select("channel", "basket").distinct().count()))
-    items = baskets.groupBy("item").agg(F.count("*").alias("n")).where(F.col("n") >= min_baskets).checkpoint()
-    frequent = baskets.join(items.select("item"), "item", "left_semi")
-    pairs = (frequent.withColumnRenamed("item", "item_a").join(frequent.withColumnRenamed("item", "item_b"), ["channel", "basket"])
-             .where("item_a < item_b").groupBy("item_a", "item_b").agg(F.count("*").alias("baskets_together"))
-             .where(F.col("baskets_together") >= min_baskets))
+    often = (lines.groupBy("item_sk").agg(F.count("*").alias("lines")).where(F.col("lines") >= min_baskets)
+             .select("item_sk", F.col("item_sk").alias("item")).checkpoint())
+    baskets = (lines.join(broadcast_if_small(often), "item_sk", "left").groupBy("channel", "order_number")
+               .agg(F.collect_set("item").alias("items")).checkpoint())
+    total = F.lit(float(baskets.count()))
+    items = baskets.select(F.explode("items").alias("item")).groupBy("item").agg(F.count("*").alias("n"))
+    pairs = (baskets.where("channel IS NOT NULL AND order_number IS NOT NULL").select("items", F.explode("items").alias("item_a"))
+             .select("item_a", F.explode("items").alias("item_b")).where("item_a < item_b")
+             .groupBy("item_a", "item_b").agg(F.count("*").alias("baskets_together")).where(F.col("baskets_together") >= min_baskets))
     for side in "ab":
         pairs = pairs.join(items.select(F.col("item").alias(f"item_{side}"), F.col("n").alias(f"baskets_{side}")), f"item_{side}")
     lift = F.col("baskets_together") * total / (F.col("baskets_a").cast("double") * F.col("baskets_b"))

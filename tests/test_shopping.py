@@ -1,10 +1,13 @@
 """Customer segments against their laws, and item pairs against expected-result SQL."""
 
+import re
+
 import numpy as np
 import pytest
 from support import assert_same_rows, data_dir, duck_rows
 
 from spendcast.plans import shopping
+from spendcast.sources.tables import ensure_rdd_checkpoint_dir
 
 HABITS_SQL = """
 WITH lines AS (
@@ -55,3 +58,27 @@ def test_pairs_match_expected_sql(spark, scale):
     source = data_dir(scale)
     cols, rows = duck_rows(source, shopping.ITEMS_BOUGHT_TOGETHER_SQL)
     assert_same_rows(shopping.items_bought_together(spark, source), cols, rows)
+
+
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_pairs_with_missing_keys_and_repeated_lines(spark, monkeypatch, broadcast):
+    if not broadcast:
+        monkeypatch.setattr(shopping, "broadcast_if_small", lambda df: df)
+    ensure_rdd_checkpoint_dir(spark)
+    lines = [("store", 1, 10), ("store", 1, 20), ("store", 1, 20), ("web", 1, 10), ("web", 1, 20), ("web", 1, None),
+             ("store", 2, 10), ("store", 2, 30), ("store", 2, 30), ("store", None, 10), ("store", None, 20), ("store", 3, None), ("store", 4, 40)]
+    got = shopping.pairs_in_baskets(spark.createDataFrame(lines, "channel string, order_number long, item_sk long"), min_baskets=2)
+    # Six baskets: the lines without an order count as one, but make no pair.
+    assert [tuple(r) for r in got.collect()] == [(10, 20, 2, 4, 3, 2 * 6 / (4 * 3))]
+    assert shopping.pairs_in_baskets(spark.createDataFrame([], "channel string, order_number long, item_sk long")).collect() == []
+
+
+def test_pairs_are_made_without_shuffling_baskets_again(spark, sf001):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # plans joins as for large tables
+    try:
+        plan = shopping.items_bought_together(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    keys = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
+    assert keys and not any("channel" in k for k in keys)
